@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.session import checkpoint_root
+
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -38,6 +40,7 @@ def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "id") ->
     the numbering see the same partitions; the offsets table has one row per
     partition, which bounds what is broadcast.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = (
         df.orderBy(*order).withColumn("_seq_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     )
@@ -46,7 +49,7 @@ def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "id") ->
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_seq_part", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_off"))
     numbered = sorted_rows.join(F.broadcast(offsets), part == F.col("_seq_part"))
-    position = F.col("_seq_off") + F.bitwise_and(F.col("_seq_mid"), F.lit(_ROW_MASK)) + 1
+    position = F.col("_seq_off") + F.col("_seq_mid").bitwiseAND(F.lit(_ROW_MASK)) + 1
     return numbered.select(*df.columns, position.cast("bigint").alias(name))
 
 
