@@ -85,13 +85,6 @@ SELECT review_id, CAST(generate_subscripts(words, 1) AS INTEGER) AS position, un
 FROM pieces
 """
 
-WORD_COUNT_SQL = r"""
-SELECT word, count(*) AS count FROM (
-  SELECT unnest(regexp_split_to_array(text, '[ \t\n\r\f]+')) AS word FROM reviews
-) WHERE word <> '' GROUP BY word
-"""
-
-
 # Builders ---------------------------------------------------------------------
 
 

@@ -9,8 +9,25 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(38,18)": T.DecimalType(38, 18),
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A StructType from ``"name type, name type, ..."`` (types as in _TYPES)."""
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.split(" ")
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Review domain -------------------------------------------------------------
