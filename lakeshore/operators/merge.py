@@ -66,7 +66,8 @@ def merge_into(
     staged = staged.withColumn(BUCKET, bucket_of(keys, buckets))
     columns = staged.columns
 
-    if table_exists(spark, table_path):
+    existing = table_exists(spark, table_path)
+    if existing:
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         stored = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched))
         if version is None:
@@ -76,9 +77,10 @@ def merge_into(
         merged = staged
     if version is None:
         merged = merged.drop(_UPDATE_RANK)
-    checkpoint_root(spark)
-    # Materialize the merged buckets before they overwrite the files they were read from.
-    merged = merged.checkpoint(eager=True)
+    if existing:
+        checkpoint_root(spark)
+        # Materialize the merged buckets before they overwrite the files they were read from.
+        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
