@@ -21,9 +21,9 @@ def latest_by_key(
     df: DataFrame,
     keys: str | Sequence[str],
     version: str = "dt_current_timestamp",
-    tiebreak_smallest: Sequence[str] = (),
+    tiebreak_smallest: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """One row per key: the greatest ``version``; ties go to the smallest tiebreak columns.
+    """One row per key: the greatest ``version``; ties go to the smallest tiebreak values.
 
     Rows that tie on everything are exact copies, so any of them may win.
     Column order of ``df`` is kept.
@@ -31,7 +31,8 @@ def latest_by_key(
     key_cols = _as_list(keys)
     others = [c for c in df.columns if c not in key_cols]
     preference = F.struct(
-        (-F.col(version)).alias("v"), *[F.col(c).alias(f"t{i}") for i, c in enumerate(tiebreak_smallest)]
+        (-F.col(version)).alias("v"),
+        *[(F.col(c) if isinstance(c, str) else c).alias(f"t{i}") for i, c in enumerate(tiebreak_smallest)],
     )
     picked = df.groupBy(*key_cols).agg(F.min_by(F.struct(*others), preference).alias("_row"))
     return picked.select(*key_cols, "_row.*").select(*df.columns)

@@ -23,7 +23,7 @@ VALID_RATING_SQL = "rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 TITLE_RATINGS_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM ratings),
 m AS (SELECT * FROM movies
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt_current_timestamp DESC) = 1),
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt_current_timestamp DESC, vote_count DESC, title ASC) = 1),
 movie AS (
   SELECT 'movie' AS catalogue, m.id AS title_id, m.title AS title,
          count(*) AS ratings, avg(r.rating) AS avg_rating
@@ -88,6 +88,14 @@ FROM pieces
 # Builders ---------------------------------------------------------------------
 
 
+def current_movies(movies: DataFrame) -> DataFrame:
+    """(id, title) of the latest version of each movie; versions landing at the
+    same time are resolved by the larger vote count, then the smaller title."""
+    versions = movies.select("id", "title", "vote_count", "dt_current_timestamp")
+    latest = latest_by_key(versions, "id", tiebreak_smallest=(-F.col("vote_count"), F.col("title")))
+    return latest.select("id", "title")
+
+
 def build_explode_keywords(keywords: DataFrame) -> DataFrame:
     """One row per keyword entry of each distinct keyword row; '[]' and
     unparseable lists give none."""
@@ -125,7 +133,7 @@ def build_title_ratings(ratings: DataFrame, movies: DataFrame, activity: DataFra
         .groupBy("movieid")
         .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
     )
-    catalogue = latest_by_key(movies.select("id", "title", "dt_current_timestamp"), "id")
+    catalogue = current_movies(movies)
     movie_rows = movie_scores.join(catalogue, movie_scores["movieid"] == catalogue["id"]).select(
         F.lit("movie").alias("catalogue"),
         F.col("id").alias("title_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lakeshore.functions import hour_start_from_millis, is_valid_rating
 from lakeshore.operators.merge import merge_into, read_table
-from lakeshore.operators.versions import latest_by_key
+from lakeshore.plans.catalogue import current_movies
 from lakeshore.schemas import RATINGS
 from lakeshore.session import checkpoint_root, join_path
 from lakeshore.streaming.ingest import landing_stream, record_schema
@@ -28,7 +28,7 @@ TITLE_RATINGS_STREAM_SQL = """
 WITH r AS (SELECT DISTINCT * FROM ratings
            WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)),
 m AS (SELECT * FROM movies
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt_current_timestamp DESC) = 1)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt_current_timestamp DESC, vote_count DESC, title ASC) = 1)
 SELECT m.id AS movie_id, m.title, count(*) AS ratings, avg(r.rating) AS avg_rating
 FROM r JOIN m ON r.movieid = m.id
 GROUP BY m.id, m.title
@@ -58,11 +58,7 @@ def title_ratings_stream_job(
 ) -> None:
     """Keeps (movie_id, title, ratings, avg_rating) current as rating files land."""
     checkpoint_root(spark)
-    catalogue = (
-        latest_by_key(movies.select("id", "title", "dt_current_timestamp"), "id")
-        .select(F.col("id").alias("movie_id"), "title")
-        .checkpoint(eager=True)
-    )
+    catalogue = current_movies(movies).select(F.col("id").alias("movie_id"), "title").checkpoint(eager=True)
     ratings = landing_stream(spark, landing_path, record_schema(RATINGS), max_files_per_trigger)
     totals = (
         ratings.filter(is_valid_rating("rating"))

@@ -57,9 +57,7 @@ def root() -> str:
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir(), "odd")
-    ) else os.path.join(data_dir(), "odd")
+    return os.path.join(data_dir(), "odd")
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
