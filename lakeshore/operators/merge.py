@@ -87,3 +87,21 @@ def merge_into(
         .partitionBy(BUCKET)
         .parquet(table_path)
     )
+
+
+BATCH = "batch_id"
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows as partition ``batch_id`` of the table.
+
+    Only that partition is replaced, so replaying a batch after a failure
+    rewrites the same rows instead of adding them twice.
+    """
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )

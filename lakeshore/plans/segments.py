@@ -150,8 +150,9 @@ def build_top_services(links: DataFrame) -> DataFrame:
     At most one row per linked service survives the aggregation, so the
     ranking window sees a handful of rows.
     """
+    # Links are unique per (subscription, service), so rows count subscriptions.
     per_service = links.groupBy("service").agg(
-        F.count_distinct("subscription_id").alias("subscriptions"),
+        F.count(F.lit(1)).alias("subscriptions"),
         F.count_distinct("user_id").alias("users"),
     )
     w = Window.orderBy(F.col("subscriptions").desc(), F.col("service").asc())
@@ -268,8 +269,9 @@ def build_dessert_best_sellers(desserts: DataFrame) -> DataFrame:
     orders = one_per_key(desserts.select("uid", "variety", "flavor", "user_id"), "uid").select(
         "uid", F.lower(F.trim("variety")).alias("variety"), "flavor", "user_id"
     )
+    # One row per uid already, so rows count orders.
     per_variety = orders.groupBy("variety").agg(
-        F.count_distinct("uid").alias("orders"), F.count_distinct("user_id").alias("buyers")
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("buyers")
     )
     flavors = modal_value(orders, ["variety"], F.col("flavor"), "top_flavor")
     joined = per_variety.join(flavors, "variety", "left")

@@ -4,8 +4,9 @@ Rating statistics use Spark's stateful streaming aggregation (one state
 row per movie, no watermark needed because totals are all-time); each
 micro-batch upserts the changed movies' absolute totals, so replays cannot
 double count. Landing counts need exact distinct counts, which streaming
-aggregation lacks, so each micro-batch merges the distinct facts (files,
-users per hour) into keyed tables and the counts are aggregated from them.
+aggregation lacks, so each micro-batch stores its distinct facts (records
+per file, users per hour) in its own batch partition and the counts are
+aggregated from those facts when read.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions import hour_start_from_millis, is_valid_rating
-from lakeshore.operators.merge import merge_into, read_table
+from lakeshore.operators.merge import BATCH, merge_into, read_table, write_batch_partition
 from lakeshore.plans.catalogue import current_movies
 from lakeshore.schemas import RATINGS
 from lakeshore.session import checkpoint_root, join_path
@@ -102,15 +103,14 @@ def ingest_window_counts_job(
     feeds: Mapping[str, tuple[str, T.StructType]],
     state_path: str,
     checkpoint_path: str,
-    buckets: int = 16,
 ) -> None:
     """Maintains per-hour landing facts for every feed as files arrive.
 
     ``feeds`` maps a feed name to (landing folder, table schema). A file is
     read whole within one micro-batch and all its rows share one landing
-    time, so its distinct-record count is final when first seen; a late
-    file simply lands in its (older) hour. Both fact tables are upserted by
-    key, so replays change nothing.
+    time, so its distinct-record count is final when first seen and a late
+    file simply adds to its (older) hour. Each batch's facts go to their own
+    batch partition, so a replayed batch rewrites rather than adds.
     """
     streams = [
         _feed_facts(landing_stream(spark, path, record_schema(schema)), feed)
@@ -119,23 +119,22 @@ def ingest_window_counts_job(
     facts = reduce(DataFrame.unionByName, streams)
     files_path, users_path = join_path(state_path, "files"), join_path(state_path, "users")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
         per_file = batch.groupBy("feed", "landing_file").agg(
             F.max("dt_current_timestamp").alias("dt_current_timestamp"),
             F.count_distinct("record").alias("records"),
         )
-        merge_into(session, per_file, files_path, ["feed", "landing_file"], buckets=buckets)
+        write_batch_partition(per_file, files_path, batch_id)
         users = (
             batch.filter(F.col("user_id").isNotNull())
             .select("feed", hour_start_from_millis("dt_current_timestamp").alias("window_start"), "user_id")
             .distinct()
         )
-        merge_into(session, users, users_path, ["feed", "window_start", "user_id"], buckets=buckets)
+        write_batch_partition(users, users_path, batch_id)
 
     query = (
         facts.writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(merge_batch)
+        .foreachBatch(store_batch)
         .trigger(availableNow=True)
         .start()
     )
@@ -143,13 +142,20 @@ def ingest_window_counts_job(
 
 
 def read_window_counts(spark: SparkSession, state_path: str) -> DataFrame:
-    """(feed, window_start, records, files, users) from the maintained facts."""
-    files = read_table(spark, join_path(state_path, "files"))
+    """(feed, window_start, records, files, users) from the stored facts."""
+    files = (
+        spark.read.parquet(join_path(state_path, "files"))
+        .drop(BATCH)
+        .groupBy("feed", "landing_file")
+        .agg(F.max("dt_current_timestamp").alias("dt_current_timestamp"), F.max("records").alias("records"))
+    )
     per_window = files.groupBy("feed", hour_start_from_millis("dt_current_timestamp").alias("window_start")).agg(
         F.sum("records").cast("bigint").alias("records"), F.count(F.lit(1)).alias("files")
     )
     users = (
-        read_table(spark, join_path(state_path, "users"))
+        spark.read.parquet(join_path(state_path, "users"))
+        .select("feed", "window_start", "user_id")
+        .distinct()
         .groupBy("feed", "window_start")
         .agg(F.count(F.lit(1)).alias("users"))
     )

@@ -124,3 +124,5 @@ def test_window_counts_include_late_files(spark, tmp_path):
     }
     assert got == {hour: (3, 2, 2), hour + 3_600_000: (2, 1, 1)}
     assert spark.read.parquet(state + "/files").filter(F.col("feed") == "ratings").count() == 3
+    # A replayed batch rewrites its own partition instead of adding rows.
+    assert spark.read.parquet(state + "/files").select("batch_id").distinct().count() == 2
