@@ -13,12 +13,11 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.joins import enrich_reviews, movie_ratings
 from lakeshore.operators.merge import merge_into, read_table, table_exists
-from lakeshore.operators.ranking import sequence_number
 from lakeshore.operators.relational import project_business
 from lakeshore.operators.words import word_count as count_words
 from lakeshore.plans.quality import build_profile
@@ -136,18 +135,17 @@ def _blank_to_null(column: str):
 def curate_business_rows(businesses: DataFrame, cap: int = 5000) -> DataFrame:
     """The first ``cap`` business rows in landing order, numbered 1.. densely.
 
-    Rows are numbered by a distributed sort (no single-task window or
-    limit), then the first ``cap`` are kept.
+    The first rows are found by a partial top-k in every task and a merge of
+    at most ``cap`` rows per task; only those rows are then numbered. The
+    cap bounds what one task holds, as it bounds the single curated file.
     """
     order = [F.col(c).asc_nulls_last() for c in ("dt_current_timestamp", "line_no", "landing_file", "business_id")]
-    numbered = sequence_number(
-        businesses.select("business_id", "name", "city", "state", "stars", "review_count",
-                          "dt_current_timestamp", "line_no", "landing_file"),
-        order,
-        "id",
-    )
-    kept = numbered.filter(F.col("id") <= cap)
-    return kept.select(
+    first = businesses.select(
+        "business_id", "name", "city", "state", "stars", "review_count", "dt_current_timestamp", "line_no",
+        "landing_file",
+    ).orderBy(*order).limit(cap)
+    numbered = first.withColumn("id", F.row_number().over(Window.orderBy(*order)))
+    return numbered.select(
         F.col("id").cast("bigint").alias("id"),
         "business_id",
         _blank_to_null("name").alias("name"),

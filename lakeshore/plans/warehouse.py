@@ -384,8 +384,15 @@ def gold_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
-    """The ten stores most reviewed by rockstar reviewers, from the gold rows."""
-    return rank_stores(gold_reviews(spark, root))
+    """The ten stores most reviewed by rockstar reviewers.
+
+    Equal to ``rank_stores`` over the gold rows (use that over published
+    gold files). Built from the raw tables, the gold rows of rockstar
+    reviewers are counted per business before the store join, so a hot
+    store is one row per partition instead of a skewed join key.
+    """
+    ranked = rank_stores_star(*star_schema(spark, root), user_key="user_id")
+    return ranked.select(F.col("name").alias("store_name"), F.col("city").alias("store_city"), "q")
 
 
 def top_stores_star(spark: SparkSession, root: str) -> DataFrame:

@@ -103,6 +103,17 @@ RAW_TABLES: dict[str, T.StructType] = {
     "activity": ACTIVITY,
 }
 
+# Columns that identify a row completely: rows equal in them are exact
+# copies (a file read or landed twice). Grouping by these instead of by the
+# whole row keeps long text out of the shuffle.
+COPY_KEYS: dict[str, tuple[str, ...]] = {
+    "reviewers": ("user_id",),
+    "businesses": ("business_id", "dt_current_timestamp"),
+    "reviews": ("review_id", "dt_current_timestamp"),
+    "desserts": ("uid",),
+    "subscriptions": ("id",),
+}
+
 # Landing feeds whose files carry a landing time, in the order jobs list them.
 LANDING_FEEDS = (
     "ratings",
