@@ -5,7 +5,7 @@ from lakeshore.functions.epochs import epoch_millis_to_timestamp, epoch_seconds_
 from lakeshore.functions.keywords import KEYWORD_ENTRY, keyword_entries
 from lakeshore.functions.ratings import VALID_RATINGS, is_valid_rating
 from lakeshore.functions.text import first_category, split_words, subcategories, trim_spaces, trim_whitespace
-from lakeshore.functions.tiers import ROCKSTAR_THRESHOLD, importance
+from lakeshore.functions.tiers import ROCKSTAR_THRESHOLD, importance, in_tier
 
 __all__ = [
     "KEYWORD_ENTRY",
@@ -17,6 +17,7 @@ __all__ = [
     "first_category",
     "hour_start_from_millis",
     "importance",
+    "in_tier",
     "is_valid_datetime_text",
     "is_valid_rating",
     "keyword_entries",

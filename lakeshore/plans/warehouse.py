@@ -16,7 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions import date_from_text, first_category, importance, subcategories, timestamp_from_text
+from lakeshore.functions import (
+    date_from_text,
+    first_category,
+    importance,
+    in_tier,
+    subcategories,
+    timestamp_from_text,
+)
 from lakeshore.operators.ranking import top_k
 from lakeshore.operators.relational import filter_importance, group_count, row_count
 from lakeshore.operators.versions import latest_by_key
@@ -289,21 +296,24 @@ def rank_stores_star(
     warehouse query is written; ``user_key="user_id"`` joins on the review's
     user. Either way the counts are aggregated before any join that could
     fan out: reviews per business first (map-side combined, so a hot store
-    costs one row per partition), then per (name, city).
+    costs one row per partition), then per (name, city). ``dim_users`` needs
+    user_id, name and review_count (or importance).
     """
-    users = dim_users.filter(F.col("importance") == F.lit(tier))
+    if "review_count" in dim_users.columns:
+        users = dim_users.filter(in_tier(tier, "review_count"))
+    else:
+        users = dim_users.filter(F.col("importance") == F.lit(tier))
+    stores = dim_business.select("business_id", "name", "city")
     if user_key == "user_id":
-        reviews = fact.join(users.select("user_id"), "user_id", "left_semi")
+        reviews = fact.select("business_id", "user_id").join(users.select("user_id"), "user_id", "left_semi")
         per_business = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
         per_store = (
-            per_business.join(dim_business.select("business_id", "name", "city"), "business_id")
-            .groupBy("name", "city")
-            .agg(F.sum("n").alias("q"))
+            per_business.join(stores, "business_id").groupBy("name", "city").agg(F.sum("n").alias("q"))
         )
     elif user_key == "name":
         per_business = fact.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
         per_store = (
-            per_business.join(dim_business.select("business_id", "name", "city"), "business_id")
+            per_business.join(stores, "business_id")
             .filter(F.col("name").isNotNull())
             .groupBy("name", "city")
             .agg(F.sum("n").alias("n"))
@@ -318,11 +328,30 @@ def rank_stores_star(
     return top_k(ranked, k, store_order("name", "city"))
 
 
+def ranking_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Narrow current versions for the rankings and the star join:
+    (review_id, business_id, user_id), (business_id, name, city) and
+    (user_id, name, review_count). Versions are picked over just these
+    columns, so the scans read nothing else."""
+    fact = current_reviews(
+        raw.reviews(spark, root).select("review_id", "business_id", "user_id", "dt_current_timestamp")
+    ).drop("dt_current_timestamp")
+    stores = current_businesses(
+        raw.businesses(spark, root).select("business_id", "name", "city", "dt_current_timestamp")
+    ).drop("dt_current_timestamp")
+    users = current_reviewers(raw.reviewers(spark, root).select("user_id", "name", "review_count"))
+    return fact, stores, users
+
+
 def build_star_join(fact: DataFrame, dim_business: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Every (review, user) pair where the review's business name equals the user's name."""
+    """Every (review, user) pair where the review's business name equals the user's name.
+
+    ``dim_users`` needs user_id, name and review_count (or importance).
+    """
     f = fact.select("review_id", "business_id")
     b = dim_business.select("business_id", "name", "city").filter(F.col("name").isNotNull())
-    u = dim_users.select(F.col("name").alias("user_name"), "user_id", "importance").filter(
+    tier = importance("review_count") if "review_count" in dim_users.columns else F.col("importance")
+    u = dim_users.select(F.col("name").alias("user_name"), "user_id", tier.alias("importance")).filter(
         F.col("user_name").isNotNull()
     )
     joined = f.join(b, "business_id").join(u, F.col("name") == F.col("user_name"))
@@ -391,23 +420,23 @@ def top_stores(spark: SparkSession, root: str) -> DataFrame:
     reviewers are counted per business before the store join, so a hot
     store is one row per partition instead of a skewed join key.
     """
-    ranked = rank_stores_star(*star_schema(spark, root), user_key="user_id")
+    ranked = rank_stores_star(*ranking_inputs(spark, root), user_key="user_id")
     return ranked.select(F.col("name").alias("store_name"), F.col("city").alias("store_city"), "q")
 
 
 def top_stores_star(spark: SparkSession, root: str) -> DataFrame:
     """Top ten over the star schema with users joined by name, as written."""
-    return rank_stores_star(*star_schema(spark, root), user_key="name")
+    return rank_stores_star(*ranking_inputs(spark, root), user_key="name")
 
 
 def top_stores_by_user_id(spark: SparkSession, root: str) -> DataFrame:
     """Top ten over the star schema with users joined on the review's user_id."""
-    return rank_stores_star(*star_schema(spark, root), user_key="user_id")
+    return rank_stores_star(*ranking_inputs(spark, root), user_key="user_id")
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the star join where business name equals user name."""
-    return build_star_join(*star_schema(spark, root))
+    return build_star_join(*ranking_inputs(spark, root))
 
 
 def business_review_rollup(spark: SparkSession, root: str) -> DataFrame:
