@@ -164,7 +164,10 @@ def build_top_services(links: DataFrame) -> DataFrame:
 def build_product_buyers(activity: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase with its buyer's member details."""
     purchases = distinct_rows(activity.filter(F.col("kind").isin(*PRODUCT_KINDS)))
-    buyers = current_members(members).select("user_id", "first_name", "last_name", "email", "city", "country")
+    details = members.select(
+        "user_id", "uid", "first_name", "last_name", "email", "city", "country", "dt_current_timestamp"
+    )
+    buyers = current_members(details).select("user_id", "first_name", "last_name", "email", "city", "country")
     return purchases.join(buyers, "user_id").select(
         "kind",
         "item_id",

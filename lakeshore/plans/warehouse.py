@@ -407,9 +407,28 @@ def fact_reviews(spark: SparkSession, root: str) -> DataFrame:
     return build_fact_reviews(raw.reviews(spark, root))
 
 
+def gold_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Current reviews, stores and reviewers with just the gold columns, so
+    version picking and de-duplication carry nothing the gold table drops."""
+    fact = current_reviews(
+        raw.reviews(spark, root).select("review_id", "business_id", "user_id", "stars", "useful", "dt_current_timestamp")
+    )
+    stores = current_businesses(
+        raw.businesses(spark, root).select(
+            "business_id", "name", "city", "state", "categories", "review_count", "stars", "dt_current_timestamp"
+        )
+    ).select(
+        "business_id", "name", "city", "state", first_category("categories").alias("category"), "review_count", "stars"
+    )
+    users = current_reviewers(
+        raw.reviewers(spark, root).select("user_id", "name", "average_stars", "review_count")
+    ).select("user_id", "name", "average_stars", importance("review_count").alias("importance"))
+    return fact, stores, users
+
+
 def gold_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Wide gold table: each review with its store and reviewer attributes."""
-    return build_gold_reviews(*star_schema(spark, root))
+    return build_gold_reviews(*gold_inputs(spark, root))
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
