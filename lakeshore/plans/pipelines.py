@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.joins import enrich_reviews, movie_ratings
 from lakeshore.operators.merge import merge_into, read_table, table_exists
-from lakeshore.operators.relational import project_business
+from lakeshore.operators.relational import project_business, row_count
 from lakeshore.operators.words import word_count as count_words
 from lakeshore.plans.quality import build_profile
 from lakeshore.schemas import BUSINESSES, ENRICHED_REVIEWS, MEMBERS, MOVIES, RATINGS, REVIEWERS, REVIEWS
@@ -38,6 +38,8 @@ JOIN businesses b ON r.business_id = b.business_id
 JOIN reviewers u ON r.user_id = u.user_id
 """
 
+ENRICHED_REVIEW_COUNT_SQL = f"SELECT count(*) AS q FROM ({ENRICHED_REVIEWS_SQL})"
+
 BUSINESS_TO_LAKEHOUSE_SQL = "SELECT business_id, name, city, state, stars, review_count FROM businesses"
 
 WORD_COUNT_SQL = r"""
@@ -103,6 +105,19 @@ def review_elt(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ENRICHED_REVIEWS).parquet(out)
 
 
+def enriched_review_count(spark: SparkSession, root: str) -> DataFrame:
+    """COUNT(*) of the enriched review join, which the review job reports
+    after joining; computed without materializing the 15 columns."""
+    result = review_elt_job(
+        spark,
+        raw.table_path(root, "reviews"),
+        raw.table_path(root, "businesses"),
+        raw.table_path(root, "reviewers"),
+        input_format="parquet",
+    )
+    return row_count(result.enriched, "q")
+
+
 def enriched_reviews_to_database_job(
     spark: SparkSession, enriched: DataFrame, url: str, table: str = "fact_reviews", properties=None
 ) -> DataFrame:

@@ -11,11 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeshore.functions import epoch_millis_to_timestamp, epoch_seconds_to_timestamp
 from lakeshore.schemas import RATINGS
 
 
+def run_stream(writer: DataStreamWriter, every: str | None = None, path: str | None = None) -> StreamingQuery:
+    """Starts a stream.
+
+    ``every=None`` processes every file landed so far, commits and returns
+    (run it again, or on a schedule, for new files); an interval such as
+    ``"1 minute"`` starts a continuously running query and returns its
+    handle without waiting.
+    """
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    query = writer.start(path) if path is not None else writer.start()
+    if every is None:
+        query.awaitTermination()
+    return query
+
+
 def record_schema(table_schema: T.StructType, drop: tuple[str, ...] = ("landing_file",)) -> T.StructType:
     """The schema of records inside landing files (the file name is not a field)."""
     return T.StructType([f for f in table_schema.fields if f.name not in drop])
@@ -53,18 +69,13 @@ def landing_stream_ingest_job(
     output_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Appends every not-yet-ingested rating file to the raw Parquet table and stops.
+    every: str | None = None,
+) -> StreamingQuery:
+    """Appends every not-yet-ingested rating file to the raw Parquet table.
 
-    Runs as an available-now trigger: it processes what has landed, commits,
-    and returns; run it again (or on a schedule) to pick up new files.
+    The Parquet sink's metadata log commits each micro-batch once, so a
+    restart from the checkpoint neither loses nor repeats files.
     """
     stream = typed_ratings(landing_stream(spark, landing_path, record_schema(RATINGS), max_files_per_trigger))
-    query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(output_path)
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
+    return run_stream(writer, every, output_path)

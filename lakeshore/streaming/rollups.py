@@ -17,13 +17,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions import hour_start_from_millis, is_valid_rating
 from lakeshore.operators.merge import BATCH, merge_into, read_table, write_batch_partition
 from lakeshore.plans.catalogue import current_movies
 from lakeshore.schemas import RATINGS
 from lakeshore.session import checkpoint_root, join_path
-from lakeshore.streaming.ingest import landing_stream, record_schema
+from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
 
 TITLE_RATINGS_STREAM_SQL = """
 WITH r AS (SELECT DISTINCT * FROM ratings
@@ -56,7 +57,8 @@ def title_ratings_stream_job(
     checkpoint_path: str,
     buckets: int = 16,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Keeps (movie_id, title, ratings, avg_rating) current as rating files land."""
     checkpoint_root(spark)
     catalogue = current_movies(movies).select(F.col("id").alias("movie_id"), "title").checkpoint(eager=True)
@@ -73,14 +75,10 @@ def title_ratings_stream_job(
         )
         merge_into(changed.sparkSession, rows, table_path, ["movie_id"], buckets=buckets)
 
-    query = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(upsert_changed)
-        .trigger(availableNow=True)
-        .start()
+    writer = (
+        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(upsert_changed)
     )
-    query.awaitTermination()
+    return run_stream(writer, every)
 
 
 def read_title_ratings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -103,7 +101,8 @@ def ingest_window_counts_job(
     feeds: Mapping[str, tuple[str, T.StructType]],
     state_path: str,
     checkpoint_path: str,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Maintains per-hour landing facts for every feed as files arrive.
 
     ``feeds`` maps a feed name to (landing folder, table schema). A file is
@@ -132,13 +131,7 @@ def ingest_window_counts_job(
         )
         write_batch_partition(users, users_path, batch_id)
 
-    query = (
-        facts.writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(store_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    return run_stream(facts.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(store_batch), every)
 
 
 def read_window_counts(spark: SparkSession, state_path: str) -> DataFrame:

@@ -11,24 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.operators.merge import merge_into, read_table
 from lakeshore.operators.versions import latest_by_key
 from lakeshore.schemas import GOLD_REVIEWS, REVIEWS
 from lakeshore.session import checkpoint_root
-from lakeshore.streaming.ingest import landing_stream, record_schema
+from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
 
 GOLD_LIVE = "in_gold"
 
 
-def _run_available_now(stream: DataFrame, checkpoint_path: str, handler) -> None:
-    query = (
-        stream.writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def _run(stream: DataFrame, checkpoint_path: str, handler, every: str | None) -> StreamingQuery:
+    return run_stream(stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(handler), every)
 
 
 def review_stream_upsert_job(
@@ -38,7 +33,8 @@ def review_stream_upsert_job(
     checkpoint_path: str,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Merges every newly landed review file into the curated review table."""
     stream = landing_stream(spark, landing_path, record_schema(REVIEWS), max_files_per_trigger)
 
@@ -46,7 +42,7 @@ def review_stream_upsert_job(
         merge_into(batch.sparkSession, batch.select(*REVIEWS.fieldNames()), table_path, ["review_id"],
                    "dt_current_timestamp", buckets=buckets)
 
-    _run_available_now(stream, checkpoint_path, merge_batch)
+    return _run(stream, checkpoint_path, merge_batch, every)
 
 
 def read_curated_reviews(spark: SparkSession, table_path: str) -> DataFrame:
@@ -103,7 +99,8 @@ def gold_reviews_stream_job(
     checkpoint_path: str,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Keeps the gold table current as review files land.
 
     The dimensions are materialized once (checkpointed) for the run, so a
@@ -118,7 +115,7 @@ def gold_reviews_stream_job(
         rows = gold_rows_for(batch, businesses, users)
         merge_into(batch.sparkSession, rows, table_path, ["review_id"], "dt_current_timestamp", buckets=buckets)
 
-    _run_available_now(stream, checkpoint_path, merge_batch)
+    return _run(stream, checkpoint_path, merge_batch, every)
 
 
 def read_gold(spark: SparkSession, table_path: str) -> DataFrame:

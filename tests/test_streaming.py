@@ -126,3 +126,15 @@ def test_window_counts_include_late_files(spark, tmp_path):
     assert spark.read.parquet(state + "/files").filter(F.col("feed") == "ratings").count() == 3
     # A replayed batch rewrites its own partition instead of adding rows.
     assert spark.read.parquet(state + "/files").select("batch_id").distinct().count() == 2
+
+
+def test_continuous_trigger_returns_a_running_query(spark, tmp_path):
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    _land_array(landing, "ratings_1.json", [_rating(1, 10, 4.5, 900000000, 1622505600000)])
+    query = ingest.landing_stream_ingest_job(spark, str(landing), out, ckpt, every="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(out).count() == 1
