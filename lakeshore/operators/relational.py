@@ -39,3 +39,14 @@ def row_count(df: DataFrame, name: str = "q") -> DataFrame:
 def first_n(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows in an explicit order; DataFrames have no file order."""
     return df.orderBy(*order_by).limit(n)
+
+
+def sql_over_views(spark, sql: str, **frames: DataFrame) -> DataFrame:
+    """Names DataFrames as session views and runs ``sql`` over them.
+
+    The views are plain names for the DataFrames' plans, so the SQL is
+    optimized together with them (pushdown and pruning reach the scans).
+    """
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

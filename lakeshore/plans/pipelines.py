@@ -16,12 +16,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators.conform import conform_to, require_conforming
 from lakeshore.operators.joins import enrich_reviews, movie_ratings
 from lakeshore.operators.merge import merge_into, read_table, table_exists
 from lakeshore.operators.relational import project_business, row_count
 from lakeshore.operators.words import word_count as count_words
 from lakeshore.plans.quality import build_profile
-from lakeshore.schemas import BUSINESSES, ENRICHED_REVIEWS, MEMBERS, MOVIES, RATINGS, REVIEWERS, REVIEWS
+from lakeshore.schemas import (
+    BUSINESSES,
+    ENRICHED_REVIEWS,
+    MEMBERS,
+    MOVIES,
+    RATINGS,
+    REVIEWERS,
+    REVIEWS,
+    SERVING_BUSINESS,
+)
 from lakeshore.session import fresh_dir, join_path
 from lakeshore.sinks import jdbc
 from lakeshore.sinks.files import write_counts, write_csv, write_table_files
@@ -160,15 +170,18 @@ def curate_business_rows(businesses: DataFrame, cap: int = 5000) -> DataFrame:
         "landing_file",
     ).orderBy(*order).limit(cap)
     numbered = first.withColumn("id", F.row_number().over(Window.orderBy(*order)))
-    return numbered.select(
+    projected = numbered.select(
         F.col("id").cast("bigint").alias("id"),
         "business_id",
         _blank_to_null("name").alias("name"),
         _blank_to_null("city").alias("city"),
         _blank_to_null("state").alias("state"),
-        F.col("stars").cast("decimal(38,18)").alias("stars"),
-        F.col("review_count").cast("int").alias("review_count"),
+        "stars",
+        "review_count",
     )
+    # The serving table's types and NOT NULL key: a row that does not fit
+    # fails the load, as the database insert would.
+    return require_conforming(conform_to(projected, SERVING_BUSINESS, not_null=("id", "business_id")))
 
 
 def serving_business_ddl(url: str, table: str) -> list[str]:
@@ -214,7 +227,7 @@ def business_to_database_job(
     landed = read_json_lines(spark, landing_path, BUSINESSES, source_column="source_file")
     curated = curate_business_rows(landed, cap)
     write_csv(curated, curated_csv_path, header=True, single_file=True)
-    from_file = read_csv(spark, curated_csv_path, schema=_serving_schema())
+    from_file = read_csv(spark, curated_csv_path, schema=SERVING_BUSINESS)
     jdbc.execute_statements(spark, url, serving_business_ddl(url, table), properties)
     jdbc.jdbc_append(from_file, url, table, properties, batch_size=batch_size)
     source_rows = from_file.count()
@@ -225,16 +238,10 @@ def business_to_database_job(
     if retire and ledger_path is not None:
         retired = record_retired(spark, landed.select(F.col("source_file").alias("file")), ledger_path, "business_to_database")
     served = jdbc.read_jdbc(spark, url, table, SERVING_COLUMNS, properties)
-    served = served.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _serving_schema().fields])
+    served = served.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SERVING_BUSINESS.fields])
     return BusinessLoad(curated_csv_path, served, source_rows, target_rows, retired)
 
 
-def _serving_schema():
-    from lakeshore.schemas import SERVING_BUSINESS
-
-    return SERVING_BUSINESS
-
-
 def record_retired(spark: SparkSession, files: DataFrame, ledger_path: str, job: str) -> DataFrame:
     """Appends the files a job consumed to its ledger as retired."""
     entries = files.distinct().select(
@@ -250,7 +257,7 @@ def reconcile_counts_of(spark: SparkSession, curated_csv_path: str, url: str, ta
     Both counts are single-row aggregates; they are combined by a
     conditional sum over their union, not a join.
     """
-    source = read_csv(spark, curated_csv_path, schema=_serving_schema()).agg(F.count(F.lit(1)).alias("n"))
+    source = read_csv(spark, curated_csv_path, schema=SERVING_BUSINESS).agg(F.count(F.lit(1)).alias("n"))
     target = jdbc.jdbc_row_count(spark, url, table, properties)
     tagged = source.select(F.lit("source").alias("side"), "n").unionByName(
         target.select(F.lit("target").alias("side"), "n")

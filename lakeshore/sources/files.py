@@ -105,12 +105,14 @@ def read_business_landing(spark: SparkSession, path: str) -> DataFrame:
     return read_json_lines(spark, path, BUSINESSES, source_column="source_file")
 
 
-def file_manifest(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+def file_manifest(
+    spark: SparkSession, path: str, glob: str = "*", rows_format: str | None = None
+) -> DataFrame:
     """The files below ``path`` matching ``glob``: path, name, bytes, modified.
 
     Lists through Spark's file index (``binaryFile`` without reading
-    contents), so listing is distributed and nothing but names reaches the
-    driver.
+    contents). With ``rows_format`` (for example 'json') the files are also
+    read in that format and a ``rows`` column counts the records of each.
     """
     listing = (
         spark.read.format("binaryFile")
@@ -119,9 +121,21 @@ def file_manifest(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
         .load(path)
         .select("path", "length", "modificationTime")
     )
-    return listing.select(
+    files = listing.select(
         F.col("path"),
         F.element_at(F.split("path", "/"), -1).alias("name"),
         F.col("length").alias("bytes"),
         F.col("modificationTime").alias("modified"),
     )
+    if rows_format is None:
+        return files
+    records = (
+        spark.read.format(rows_format)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .groupBy(F.col("_metadata.file_path").alias("path"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    counted = files.join(records, "path", "left")
+    return counted.select("path", "name", "bytes", "modified", F.coalesce("rows", F.lit(0)).alias("rows"))

@@ -105,3 +105,10 @@ def test_serving_table_constraints_are_enforced(spark):
                                 "stars decimal(38,18), review_count int")
     with pytest.raises(Exception):
         jdbc.jdbc_append(bad, url, "business")
+
+
+def test_file_manifest_counts_records_per_file(spark, tmp_path):
+    (tmp_path / "r_1.json").write_text('[{"a": 1}, {"a": 2}]')
+    (tmp_path / "r_2.json").write_text("[]")
+    listed = {r["name"]: r["rows"] for r in file_manifest(spark, str(tmp_path), "*.json", "json").collect()}
+    assert listed == {"r_1.json": 2, "r_2.json": 0}
