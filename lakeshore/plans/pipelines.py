@@ -87,15 +87,20 @@ def review_elt_job(
     output_path: str | None = None,
     input_format: str = "json",
     output_format: str = "parquet",
+    profile_path: str | None = None,
 ) -> ReviewEltResult:
     """Reads the three review-domain datasets with declared schemas, profiles
     them, and (when ``output_path`` is given) replaces the enriched reviews
-    there. Each input is scanned once for the profile and once for the join."""
+    there. With ``profile_path`` the profile (dataset, column, position,
+    type, rows) is written there too, replacing an earlier one. The profile
+    costs one count per input, which Parquet answers from file footers."""
     reviews = _read(spark, reviews_path, REVIEWS, input_format)
     businesses = _read(spark, businesses_path, BUSINESSES, input_format)
     reviewers = _read(spark, reviewers_path, REVIEWERS, input_format)
     profile = build_profile({"reviewers": reviewers, "businesses": businesses, "reviews": reviews})
     enriched = enrich_reviews(reviews, businesses, reviewers)
+    if profile_path is not None:
+        profile.write.mode("overwrite").parquet(profile_path)
     if output_path is not None:
         write_table_files(enriched, output_path, output_format)
     return ReviewEltResult(profile, enriched)
@@ -109,10 +114,11 @@ def review_elt(spark: SparkSession, root: str) -> DataFrame:
         raw.table_path(root, "reviews"),
         raw.table_path(root, "businesses"),
         raw.table_path(root, "reviewers"),
-        output_path=out,
+        output_path=join_path(out, "enriched_reviews"),
         input_format="parquet",
+        profile_path=join_path(out, "input_profile"),
     )
-    return spark.read.schema(ENRICHED_REVIEWS).parquet(out)
+    return spark.read.schema(ENRICHED_REVIEWS).parquet(join_path(out, "enriched_reviews"))
 
 
 def enriched_review_count(spark: SparkSession, root: str) -> DataFrame:
@@ -363,13 +369,16 @@ def promote_zone_job(
     processing_path: str,
     ledger_path: str,
     buckets: int = 16,
+    retire: bool = False,
+    retired_path: str | None = None,
 ) -> int:
     """Carries newly landed business files to the processing zone.
 
     Lines are keyed by (landing_file, line_no), so a line read twice is
     promoted once and re-promoting a file after a crash rewrites the same
-    rows. Promoted files are recorded in the ledger after the write. Returns
-    the number of files promoted.
+    rows. Promoted files are recorded in the ledger after the write; with
+    ``retire`` they are also recorded as retired in ``retired_path``, again
+    only after the write. Returns the number of files promoted.
     """
     new_files = pending_files(spark, landing_path, ledger_path)
     if not new_files:
@@ -380,6 +389,10 @@ def promote_zone_job(
     files.select("file", F.lit("zone_promotion").alias("job"), F.current_timestamp().alias("promoted_at")).write.mode(
         "append"
     ).parquet(ledger_path)
+    if retire:
+        if retired_path is None:
+            raise ValueError("retire=True needs retired_path")
+        record_retired(spark, files, retired_path, "zone_promotion")
     return len(new_files)
 
 

@@ -26,14 +26,17 @@ def read_json_lines(
     path: str,
     schema: T.StructType | None = None,
     source_column: str | None = "source_file",
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """JSON Lines files below ``path`` (recursively), one row per line.
 
     With ``schema`` the fields are typed as declared and missing fields are
     NULL; without it Spark infers a schema merged across all files. Either
-    way ``source_column`` names the file each line came from.
+    way ``source_column`` names the file each line came from. ``mode`` is
+    Spark's parse mode: PERMISSIVE (a malformed line becomes a row of
+    NULLs), DROPMALFORMED or FAILFAST.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("mode", mode)
     if schema is not None:
         reader = reader.schema(schema)
     return _with_source(reader.json(path), source_column)
@@ -44,13 +47,16 @@ def read_json_batches(
     path: str,
     schema: T.StructType,
     source_column: str | None = "landing_file",
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Landing files that each hold one JSON array; one row per element.
 
     A single-line array needs no multi-line parsing, so the files stay
-    splittable and an empty array simply yields no rows.
+    splittable and an empty array simply yields no rows. A file whose array
+    does not parse yields NULL rows (PERMISSIVE), no rows (DROPMALFORMED)
+    or an error (FAILFAST).
     """
-    df = spark.read.option("recursiveFileLookup", "true").schema(schema).json(path)
+    df = spark.read.option("recursiveFileLookup", "true").option("mode", mode).schema(schema).json(path)
     return _with_source(df, source_column)
 
 

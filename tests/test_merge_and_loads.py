@@ -87,3 +87,35 @@ def test_retired_files_are_recorded_not_deleted(spark, tmp_path):
     recorded = pipelines.record_retired(spark, files, ledger, "test")
     assert [r["file"] for r in recorded.collect()] == ["a.json"]
     assert (landing / "a.json").exists()
+
+
+def test_promotion_skips_promoted_files_and_retires_after_writing(spark, tmp_path):
+    import json
+
+    from lakeshore.schemas import BUSINESSES
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def land(name, lines):
+        # Made-up business lines for the test.
+        records = [
+            {f: None for f in BUSINESSES.fieldNames()}
+            | {"business_id": b, "name": n, "landing_file": name, "line_no": i, "dt_current_timestamp": 1,
+               "is_open": 1, "latitude": 0.0, "longitude": 0.0, "stars": 4.0, "review_count": 1}
+            for i, (b, n) in enumerate(lines, start=1)
+        ]
+        (landing / name).write_text("".join(json.dumps(r) + "\n" for r in records + records[:1]))
+
+    paths = [str(tmp_path / p) for p in ("processing", "ledger", "retired")]
+    land("business_1.json", [("b1", "One"), ("b2", "Two")])
+    assert pipelines.promote_zone_job(spark, str(landing), paths[0], paths[1], retire=True, retired_path=paths[2]) == 1
+    land("business_2.json", [("b3", "Three")])
+    assert pipelines.promote_zone_job(spark, str(landing), paths[0], paths[1], retire=True, retired_path=paths[2]) == 1
+    assert pipelines.promote_zone_job(spark, str(landing), paths[0], paths[1]) == 0
+    promoted = read_table(spark, paths[0]).select("landing_file", "line_no", "business_id").collect()
+    assert sorted(tuple(r) for r in promoted) == [
+        ("business_1.json", 1, "b1"), ("business_1.json", 2, "b2"), ("business_2.json", 1, "b3")
+    ]
+    assert sorted(r["file"] for r in spark.read.parquet(paths[2]).collect()) == ["business_1.json", "business_2.json"]
+    assert (landing / "business_1.json").exists()

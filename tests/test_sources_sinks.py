@@ -112,3 +112,20 @@ def test_file_manifest_counts_records_per_file(spark, tmp_path):
     (tmp_path / "r_2.json").write_text("[]")
     listed = {r["name"]: r["rows"] for r in file_manifest(spark, str(tmp_path), "*.json", "json").collect()}
     assert listed == {"r_1.json": 2, "r_2.json": 0}
+
+
+def test_malformed_records_by_mode(spark, tmp_path):
+    # Made-up landing files for the test; the second line is deliberately broken.
+    (tmp_path / "a.json").write_text('{"user_id": "u1"}\n{"user_id": \n')
+    schema = T.StructType([T.StructField("user_id", T.StringType())])
+    dropped = read_json_lines(spark, str(tmp_path), schema, mode="DROPMALFORMED")
+    assert [r["user_id"] for r in dropped.collect()] == ["u1"]
+    with pytest.raises(Exception):
+        read_json_lines(spark, str(tmp_path), schema, mode="FAILFAST").collect()
+
+
+def test_csv_empty_text_reads_back_as_null(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
+    out = str(tmp_path / "empty")
+    write_csv(spark.createDataFrame([("a", ""), ("b", None)], schema), out)
+    assert sorted(tuple(r) for r in read_csv(spark, out, schema=schema).collect()) == [("a", None), ("b", None)]
