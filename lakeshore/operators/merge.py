@@ -140,3 +140,25 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy(BATCH)
         .parquet(path)
     )
+
+
+def compact_buckets(spark: SparkSession, table_path: str, max_files: int = 8) -> int:
+    """Rewrites every bucket holding more than ``max_files`` files as one file.
+
+    Appends leave a small file per bucket per micro-batch; compaction keeps
+    reads fast. File counts come from the table's own file index, the
+    bucket numbers reaching the driver are bounded by the bucket count, and
+    the rewritten buckets are checkpointed before they replace their files.
+    Returns the number of buckets rewritten.
+    """
+    files = spark.read.parquet(table_path).select(BUCKET, F.col("_metadata.file_path").alias("file")).distinct()
+    crowded = [
+        r[0]
+        for r in files.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_files).collect()
+    ]
+    if not crowded:
+        return 0
+    checkpoint_root(spark)
+    rows = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(crowded)).checkpoint(eager=True)
+    _write_buckets(rows, table_path, "overwrite")
+    return len(crowded)

@@ -119,3 +119,18 @@ def test_promotion_skips_promoted_files_and_retires_after_writing(spark, tmp_pat
     ]
     assert sorted(r["file"] for r in spark.read.parquet(paths[2]).collect()) == ["business_1.json", "business_2.json"]
     assert (landing / "business_1.json").exists()
+
+
+def test_compaction_keeps_rows_and_shrinks_files(spark, tmp_path):
+    from lakeshore.operators.merge import compact_buckets
+
+    table = str(tmp_path / "many_files")
+    for i in range(6):
+        batch = spark.createDataFrame([(f"k{i}-{j}", i, "x", i) for j in range(20)], SCHEMA)
+        merge_into(spark, batch, table, ["key"], "dt_current_timestamp", buckets=2)
+    before = sorted(rows_of(read_table(spark, table)))
+    files = spark.read.parquet(table).select(F.col("_metadata.file_path")).distinct().count()
+    assert files > 2
+    assert compact_buckets(spark, table, max_files=1) == 2
+    assert sorted(rows_of(read_table(spark, table))) == before
+    assert spark.read.parquet(table).select(F.col("_metadata.file_path")).distinct().count() == 2
