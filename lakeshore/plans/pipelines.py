@@ -135,11 +135,23 @@ def enriched_review_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_reviews_to_database_job(
-    spark: SparkSession, enriched: DataFrame, url: str, table: str = "fact_reviews", properties=None
+    spark: SparkSession,
+    enriched: DataFrame,
+    url: str,
+    table: str = "fact_reviews",
+    properties=None,
+    read_partitions: int = 8,
 ) -> DataFrame:
-    """Replaces the database table with the enriched reviews and reads it back."""
+    """Replaces the database table with the enriched reviews and reads it back.
+
+    The read-back is split by ``user_review_count`` modulo
+    ``read_partitions`` so it runs as that many parallel tasks.
+    """
     jdbc.jdbc_overwrite(enriched, url, table, properties)
-    back = jdbc.read_jdbc(spark, url, table, ENRICHED_REVIEWS.fieldNames(), properties)
+    back = jdbc.read_jdbc(
+        spark, url, table, ENRICHED_REVIEWS.fieldNames(), properties,
+        predicates=jdbc.modulo_predicates("user_review_count", read_partitions),
+    )
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENRICHED_REVIEWS.fields])
 
 
@@ -223,6 +235,7 @@ def business_to_database_job(
     ledger_path: str | None = None,
     retire: bool = False,
     properties=None,
+    read_partitions: int = 8,
 ) -> BusinessLoad:
     """Landing JSON -> capped projection -> one headered CSV -> recreated table.
 
@@ -243,7 +256,11 @@ def business_to_database_job(
     retired = None
     if retire and ledger_path is not None:
         retired = record_retired(spark, landed.select(F.col("source_file").alias("file")), ledger_path, "business_to_database")
-    served = jdbc.read_jdbc(spark, url, table, SERVING_COLUMNS, properties)
+    served = jdbc.read_jdbc(
+        spark, url, table, SERVING_COLUMNS, properties,
+        partition_column="id", lower_bound=1, upper_bound=max(target_rows, 1) + 1,
+        num_partitions=max(1, min(read_partitions, target_rows)),
+    )
     served = served.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SERVING_BUSINESS.fields])
     return BusinessLoad(curated_csv_path, served, source_rows, target_rows, retired)
 

@@ -129,3 +129,16 @@ def test_csv_empty_text_reads_back_as_null(spark, tmp_path):
     out = str(tmp_path / "empty")
     write_csv(spark.createDataFrame([("a", ""), ("b", None)], schema), out)
     assert sorted(tuple(r) for r in read_csv(spark, out, schema=schema).collect()) == [("a", None), ("b", None)]
+
+
+def test_partitioned_jdbc_reads_cover_every_row_once(spark):
+    url = jdbc.embedded_derby_url("lakeshore_test_partitioned")
+    rows = [(i, None if i % 7 == 0 else i * 3 - 20) for i in range(1, 101)]
+    df = spark.createDataFrame(rows, "id long, n long")
+    jdbc.jdbc_overwrite(df, url, "t")
+    by_range = jdbc.read_jdbc(spark, url, "t", ["id", "n"], partition_column="id", lower_bound=1,
+                              upper_bound=101, num_partitions=4)
+    by_modulo = jdbc.read_jdbc(spark, url, "t", ["id", "n"], predicates=jdbc.modulo_predicates("n", 5))
+    assert by_range.rdd.getNumPartitions() == 4 and by_modulo.rdd.getNumPartitions() == 5
+    for back in (by_range, by_modulo):
+        assert sorted(tuple(r) for r in back.collect()) == rows
