@@ -1,25 +1,35 @@
 """Streams that keep keyed curated tables current: reviews and the gold table.
 
-Each micro-batch is merged into a bucketed Parquet table with the "newest
-version wins" rule (``operators.merge``). That rule makes the sink
-idempotent, so Spark's at-least-once replay of a batch after a failure, a
-restart from the checkpoint, or an old file arriving late all leave the
-table as if every file had been merged exactly once.
+Both use "newest version wins", which makes the sink idempotent: Spark's
+at-least-once replay of a batch after a failure, a restart from the
+checkpoint, or an old file arriving late all leave the current table as if
+every file had been applied exactly once. Two layouts are offered:
+
+- ``table=<catalog name>``: an append-only versioned table bucketed by
+  review_id (``operators.versioned``). A micro-batch appends its versions
+  and never rewrites stored data; reads pick the newest version without a
+  shuffle, and ``compact_versions`` drops superseded versions. This suits
+  tables the size of the review feed.
+- no ``table``: a bucketed Parquet table at ``table_path`` merged in place
+  (``operators.merge``), which stores exactly one row per key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.operators.merge import merge_into, read_table
+from lakeshore.operators.versioned import append_versions, current_versions, declare_versioned_table
 from lakeshore.operators.versions import latest_by_key
 from lakeshore.schemas import GOLD_REVIEWS, REVIEWS
 from lakeshore.session import checkpoint_root
 from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
 
 GOLD_LIVE = "in_gold"
+REVIEW_KEY = ["review_id"]
 
 
 def _run(stream: DataFrame, checkpoint_path: str, handler, every: str | None) -> StreamingQuery:
@@ -34,21 +44,36 @@ def review_stream_upsert_job(
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Merges every newly landed review file into the curated review table."""
+    """Applies every newly landed review file to the curated review table."""
     stream = landing_stream(spark, landing_path, record_schema(REVIEWS), max_files_per_trigger)
+    if table is not None:
+        declare_versioned_table(spark, table, table_path, REVIEWS, REVIEW_KEY, buckets)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, batch.select(*REVIEWS.fieldNames()), table_path, ["review_id"],
-                   "dt_current_timestamp", buckets=buckets)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*REVIEWS.fieldNames())
+        if table is not None:
+            append_versions(rows, table, REVIEW_KEY)
+        else:
+            merge_into(batch.sparkSession, rows, table_path, REVIEW_KEY, "dt_current_timestamp", buckets=buckets)
 
-    return _run(stream, checkpoint_path, merge_batch, every)
+    return _run(stream, checkpoint_path, apply_batch, every)
 
 
-def read_curated_reviews(spark: SparkSession, table_path: str) -> DataFrame:
+def read_curated_reviews(spark: SparkSession, table_path: str, table: str | None = None) -> DataFrame:
+    """The current version of every review."""
+    if table is not None:
+        return current_versions(spark, table, REVIEW_KEY).select(*REVIEWS.fieldNames())
     return read_table(spark, table_path).select(*REVIEWS.fieldNames())
 
 
+GOLD_VERSIONS = T.StructType(
+    GOLD_REVIEWS.fields
+    + [T.StructField("dt_current_timestamp", T.LongType()), T.StructField(GOLD_LIVE, T.BooleanType())]
+)
+
+
 def gold_rows_for(reviews: DataFrame, dim_business: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Gold rows of the latest version of each review in ``reviews``.
 
@@ -100,24 +125,34 @@ def gold_reviews_stream_job(
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    table: str | None = None,
 ) -> StreamingQuery:
     """Keeps the gold table current as review files land.
 
     The dimensions are materialized once (checkpointed) for the run, so a
     micro-batch joins against stored rows instead of re-deriving them.
+    Each stored row carries its review version and whether it is live
+    (both dimensions matched), so a newer version that loses its store or
+    reviewer hides the older gold row.
     """
     checkpoint_root(spark)
     businesses = dim_business.checkpoint(eager=True)
     users = dim_users.checkpoint(eager=True)
     stream = landing_stream(spark, landing_path, record_schema(REVIEWS), max_files_per_trigger)
+    if table is not None:
+        declare_versioned_table(spark, table, table_path, GOLD_VERSIONS, REVIEW_KEY, buckets)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = gold_rows_for(batch, businesses, users)
-        merge_into(batch.sparkSession, rows, table_path, ["review_id"], "dt_current_timestamp", buckets=buckets)
+        if table is not None:
+            append_versions(rows, table, REVIEW_KEY)
+        else:
+            merge_into(batch.sparkSession, rows, table_path, REVIEW_KEY, "dt_current_timestamp", buckets=buckets)
 
-    return _run(stream, checkpoint_path, merge_batch, every)
+    return _run(stream, checkpoint_path, apply_batch, every)
 
 
-def read_gold(spark: SparkSession, table_path: str) -> DataFrame:
+def read_gold(spark: SparkSession, table_path: str, table: str | None = None) -> DataFrame:
     """The gold rows currently live in the streamed gold table."""
-    return read_table(spark, table_path).filter(F.col(GOLD_LIVE)).select(*GOLD_REVIEWS.fieldNames())
+    stored = current_versions(spark, table, REVIEW_KEY) if table is not None else read_table(spark, table_path)
+    return stored.filter(F.col(GOLD_LIVE)).select(*GOLD_REVIEWS.fieldNames())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans.catalogue import build_title_ratings
@@ -49,21 +51,26 @@ def _review(rid, business, user, stars, landed, text="ok"):
             "cool": 0, "text": text, "date": "2020-01-01", "dt_current_timestamp": landed}
 
 
-def test_review_upsert_keeps_newest_version_whatever_the_arrival(spark, tmp_path):
+@pytest.mark.parametrize("versioned", [False, True], ids=["merged", "versioned"])
+def test_review_upsert_keeps_newest_version_whatever_the_arrival(spark, tmp_path, versioned):
     landing, table, ckpt = tmp_path / "landing", str(tmp_path / "reviews"), str(tmp_path / "ckpt")
+    name = f"reviews_{uuid.uuid4().hex[:8]}" if versioned else None
     _land_lines(landing, "review_2.json", [_review("r1", "b1", "u1", 5, 200, "new"), _review("r2", "b1", "u2", 3, 200)])
-    upserts.review_stream_upsert_job(spark, str(landing), table, ckpt, buckets=4)
+    upserts.review_stream_upsert_job(spark, str(landing), table, ckpt, buckets=4, table=name)
     _land_lines(landing, "review_1.json", [_review("r1", "b1", "u1", 1, 100, "old"), _review("r3", "b2", None, 4, 100)])
-    upserts.review_stream_upsert_job(spark, str(landing), table, ckpt, buckets=4)
-    upserts.review_stream_upsert_job(spark, str(landing), table, ckpt, buckets=4)
-    got = {r["review_id"]: r for r in upserts.read_curated_reviews(spark, table).collect()}
+    upserts.review_stream_upsert_job(spark, str(landing), table, ckpt, buckets=4, table=name)
+    upserts.review_stream_upsert_job(spark, str(landing), table, ckpt, buckets=4, table=name)
+    current = upserts.read_curated_reviews(spark, table, name)
+    got = {r["review_id"]: r for r in current.collect()}
     assert set(got) == {"r1", "r2", "r3"}
     assert got["r1"]["text"] == "new" and got["r1"]["landing_file"] == "review_2.json"
-    assert upserts.read_curated_reviews(spark, table).columns == REVIEWS.fieldNames()
+    assert current.columns == REVIEWS.fieldNames()
 
 
-def test_gold_stream_hides_a_review_whose_newest_version_loses_its_store(spark, tmp_path):
+@pytest.mark.parametrize("versioned", [False, True], ids=["merged", "versioned"])
+def test_gold_stream_hides_a_review_whose_newest_version_loses_its_store(spark, tmp_path, versioned):
     landing, table, ckpt = tmp_path / "landing", str(tmp_path / "gold"), str(tmp_path / "ckpt")
+    name = f"gold_{uuid.uuid4().hex[:8]}" if versioned else None
     business = spark.createDataFrame(
         [("b1", "Shop", "Town", "ST", "Food", None, 10, 4.0)],
         "business_id string, name string, city string, state string, category string, subcategories string, "
@@ -75,10 +82,10 @@ def test_gold_stream_hides_a_review_whose_newest_version_loses_its_store(spark,
         "importance string, yelping_since timestamp_ntz",
     )
     _land_lines(landing, "review_1.json", [_review("r1", "b1", "u1", 5, 100), _review("r2", "b1", "u1", 4, 100)])
-    upserts.gold_reviews_stream_job(spark, str(landing), business, users, table, ckpt, buckets=4)
+    upserts.gold_reviews_stream_job(spark, str(landing), business, users, table, ckpt, buckets=4, table=name)
     _land_lines(landing, "review_2.json", [_review("r2", "b-unknown", "u1", 4, 200)])
-    upserts.gold_reviews_stream_job(spark, str(landing), business, users, table, ckpt, buckets=4)
-    gold = upserts.read_gold(spark, table).collect()
+    upserts.gold_reviews_stream_job(spark, str(landing), business, users, table, ckpt, buckets=4, table=name)
+    gold = upserts.read_gold(spark, table, name).collect()
     assert [(r["review_id"], r["store_name"], r["user_importance"]) for r in gold] == [("r1", "Shop", "rockstar")]
 
 
