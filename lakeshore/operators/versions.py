@@ -46,7 +46,3 @@ def one_per_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats (a file that landed twice) count once."""
     return df.distinct()
-
-
-def count_col(name: str = "rows") -> Column:
-    return F.count(F.lit(1)).alias(name)

@@ -6,8 +6,6 @@ so a hot title never fans out through a join.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -233,7 +231,3 @@ def tokenize(spark: SparkSession, root: str) -> DataFrame:
     """Words of each current review text with their positions."""
     current = current_reviews(raw.reviews(spark, root).select("review_id", "text", "dt_current_timestamp"))
     return tokenize_text(current, "text", ("review_id",))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -58,7 +58,6 @@ SELECT word, count(*) AS count FROM (
 ) WHERE word <> '' GROUP BY word
 """
 
-WORD_COUNT_COLUMNS = ("word", "count")
 SERVING_COLUMNS = ("id", "business_id", "name", "city", "state", "stars", "review_count")
 
 

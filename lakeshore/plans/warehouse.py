@@ -25,7 +25,7 @@ from lakeshore.functions import (
     timestamp_from_text,
 )
 from lakeshore.operators.ranking import top_k
-from lakeshore.operators.relational import filter_importance, group_count, row_count
+from lakeshore.operators.relational import filter_importance, group_count
 from lakeshore.operators.versions import latest_by_key
 from lakeshore.sources import raw
 
@@ -383,15 +383,6 @@ def build_business_review_rollup(businesses: DataFrame, reviews: DataFrame) -> D
 # Jobs over the raw tables -----------------------------------------------------
 
 
-def star_schema(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(fact_reviews, dim_business, dim_users) built from the raw tables."""
-    return (
-        build_fact_reviews(raw.reviews(spark, root)),
-        build_dim_business(raw.businesses(spark, root)),
-        build_dim_users(raw.reviewers(spark, root)),
-    )
-
-
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
     """User dimension: one row per reviewer, parsed member-since time, importance tier."""
     return build_dim_users(raw.reviewers(spark, root))
@@ -461,7 +452,3 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 def business_review_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Each business's declared review count and stars against its reviews."""
     return build_business_review_rollup(raw.businesses(spark, root), raw.reviews(spark, root))
-
-
-def gold_row_count_of(gold: DataFrame) -> DataFrame:
-    return row_count(gold, "q")

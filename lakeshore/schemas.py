@@ -114,17 +114,6 @@ COPY_KEYS: dict[str, tuple[str, ...]] = {
     "subscriptions": ("id",),
 }
 
-# Landing feeds whose files carry a landing time, in the order jobs list them.
-LANDING_FEEDS = (
-    "ratings",
-    "movies",
-    "keywords",
-    "desserts",
-    "subscriptions",
-    "members",
-    "activity",
-)
-
 # Published tables ----------------------------------------------------------
 
 DIM_USERS = _struct(

@@ -9,7 +9,6 @@ share one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,21 +48,3 @@ def join_path(base: str, *parts: str) -> str:
     for part in parts:
         out = f"{out}/{part.strip('/')}"
     return out
-
-
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI, or the path itself."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

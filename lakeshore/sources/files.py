@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.schemas import BUSINESSES
-
 
 def _with_source(df: DataFrame, column: str | None) -> DataFrame:
     if column is None:
@@ -106,11 +104,6 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_business_landing(spark: SparkSession, path: str) -> DataFrame:
-    """All landed business files (JSON Lines) with the declared business schema."""
-    return read_json_lines(spark, path, BUSINESSES, source_column="source_file")
-
-
 def file_manifest(
     spark: SparkSession, path: str, glob: str = "*", rows_format: str | None = None
 ) -> DataFrame:

@@ -142,3 +142,28 @@ def test_partitioned_jdbc_reads_cover_every_row_once(spark):
     assert by_range.rdd.getNumPartitions() == 4 and by_modulo.rdd.getNumPartitions() == 5
     for back in (by_range, by_modulo):
         assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_parquet_and_orc_round_trip(spark, tmp_path):
+    from lakeshore.sinks.files import write_orc, write_parquet
+    from lakeshore.sources.files import read_orc, read_parquet
+
+    df = spark.createDataFrame([(1, "a", "x"), (2, "b", None)], "id long, k string, part string")
+    write_parquet(df, str(tmp_path / "p"), partition_by=["part"])
+    write_parquet(df, str(tmp_path / "p"), partition_by=["part"])
+    write_orc(df, str(tmp_path / "o"))
+    assert sorted(tuple(r) for r in read_parquet(spark, str(tmp_path / "p")).select("id", "k", "part").collect()) == [
+        (1, "a", "x"), (2, "b", None)
+    ]
+    assert read_orc(spark, str(tmp_path / "o")).count() == 2
+
+
+def test_first_n_and_renaming(spark):
+    from pyspark.sql import functions as F
+
+    from lakeshore.operators.relational import first_n, project_renamed
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "n long, s string")
+    assert [r["n"] for r in first_n(df, 2, [F.col("n")]).collect()] == [1, 2]
+    renamed = project_renamed(df, {"number": "n", "upper": F.upper("s")})
+    assert renamed.columns == ["number", "upper"] and sorted(r["upper"] for r in renamed.collect()) == ["A", "B", "C"]
