@@ -1,6 +1,6 @@
 """Command line: run a report over the raw tables and store its result.
 
-    spark-submit --py-files lakeshore.zip -m lakeshore run top_stores \\
+    spark-submit --py-files lakeshore.zip lakeshore/__main__.py run top_stores \\
         --root s3a://lake/raw --output s3a://lake/reports/top_stores
 
 ``list`` prints the report names. Session settings (memory, shuffle sizes,
