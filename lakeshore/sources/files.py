@@ -76,12 +76,15 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     header: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Curated CSV with a header; quoted commas, quotes and line breaks intact.
 
     Without a schema the types are inferred (an extra pass over the data).
+    ``multi_line`` allows line breaks inside quoted fields; it makes each
+    file one task, so turn it off for large files known to have none.
     """
-    options = dict(CSV_OPTIONS, header=str(header).lower(), multiLine="true")
+    options = dict(CSV_OPTIONS, header=str(header).lower(), multiLine=str(multi_line).lower())
     reader = spark.read.options(**options)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
