@@ -1,9 +1,11 @@
 """Decoding of the keyword lists embedded in the movie keyword feed.
 
 Each value is a Python-literal list such as ``[{'id': 7, 'name': 'x'}]``.
-Spark's JSON parser already accepts single-quoted strings; the only Python
-escapes it lacks are ``\\xNN``, which are rewritten to the JSON form
-``\\u00NN`` unless the backslash is itself escaped.
+Spark's JSON parser accepts single-quoted strings. Of the escapes Python
+writes, ``\\xNN`` is rewritten to the JSON form ``\\u00NN`` (unless the
+backslash is itself escaped), and an escaped quote (``\\'``, written when a
+name holds both kinds of quote) is accepted by letting a backslash escape
+any character.
 """
 
 from __future__ import annotations
@@ -24,4 +26,5 @@ def keyword_entries(c: str | Column = "keywords") -> Column:
     """array<struct<id bigint, name string>>; NULL when the list cannot be parsed."""
     text = F.col(c) if isinstance(c, str) else c
     as_json = F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00$2")
-    return F.from_json(as_json, KEYWORD_ENTRY, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE"}
+    return F.from_json(as_json, KEYWORD_ENTRY, options)

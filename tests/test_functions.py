@@ -111,6 +111,7 @@ KEYWORD_LISTS = [
     "[{'id': 370, 'name': \"l'amour fou\"}, {'id': 518, 'name': 'rock \\\\ roll'}]",
     "[{'id': 444, 'name': 'caf\\xa0noir'}, {'id': 7, 'name': 'x\\\\xa0y'}]",
     "[{'id': 1, 'name': 'Café UPPER  two'}]",
+    "[{'id': 5, 'name': 'it\\'s \"quoted\"'}, {'id': 6, 'name': 'tab\\there'}]",
     "not a list",
 ]
 
