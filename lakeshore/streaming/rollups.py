@@ -58,10 +58,18 @@ def title_ratings_stream_job(
     buckets: int = 16,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    materialize_catalogue: bool = True,
 ) -> StreamingQuery:
-    """Keeps (movie_id, title, ratings, avg_rating) current as rating files land."""
-    checkpoint_root(spark)
-    catalogue = current_movies(movies).select(F.col("id").alias("movie_id"), "title").checkpoint(eager=True)
+    """Keeps (movie_id, title, ratings, avg_rating) current as rating files land.
+
+    The current movie catalogue is materialized once for the run (pass
+    ``materialize_catalogue=False`` when ``movies`` is already a stored
+    current catalogue), so micro-batches do not re-derive it.
+    """
+    catalogue = current_movies(movies).select(F.col("id").alias("movie_id"), "title")
+    if materialize_catalogue:
+        checkpoint_root(spark)
+        catalogue = catalogue.checkpoint(eager=True)
     ratings = landing_stream(spark, landing_path, record_schema(RATINGS), max_files_per_trigger)
     totals = (
         ratings.filter(is_valid_rating("rating"))

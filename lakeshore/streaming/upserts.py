@@ -126,18 +126,21 @@ def gold_reviews_stream_job(
     max_files_per_trigger: int | None = None,
     every: str | None = None,
     table: str | None = None,
+    materialize_dimensions: bool = True,
 ) -> StreamingQuery:
     """Keeps the gold table current as review files land.
 
     The dimensions are materialized once (checkpointed) for the run, so a
-    micro-batch joins against stored rows instead of re-deriving them.
+    micro-batch joins against stored rows instead of re-deriving them; pass
+    ``materialize_dimensions=False`` when they are already stored tables.
     Each stored row carries its review version and whether it is live
     (both dimensions matched), so a newer version that loses its store or
     reviewer hides the older gold row.
     """
-    checkpoint_root(spark)
-    businesses = dim_business.checkpoint(eager=True)
-    users = dim_users.checkpoint(eager=True)
+    businesses, users = dim_business, dim_users
+    if materialize_dimensions:
+        checkpoint_root(spark)
+        businesses, users = dim_business.checkpoint(eager=True), dim_users.checkpoint(eager=True)
     stream = landing_stream(spark, landing_path, record_schema(REVIEWS), max_files_per_trigger)
     if table is not None:
         declare_versioned_table(spark, table, table_path, GOLD_VERSIONS, REVIEW_KEY, buckets)
