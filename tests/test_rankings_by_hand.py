@@ -72,3 +72,24 @@ def test_reconcile_reports_a_mismatch(spark, tmp_path):
     jdbc.jdbc_append(df.limit(1), url, "business")
     got = pipelines.reconcile_counts_of(spark, csv, url, "business").collect()[0]
     assert (got["source_rows"], got["target_rows"], got["matched"]) == (2, 1, False)
+
+
+def test_star_ranking_by_user_id_equals_the_flagship(spark, root, odd_root):
+    from lakeshore.plans import warehouse
+
+    for folder in (root, odd_root):
+        flagship = [tuple(r) for r in warehouse.top_stores(spark, folder).collect()]
+        by_user = [tuple(r) for r in warehouse.top_stores_by_user_id(spark, folder).collect()]
+        assert flagship == by_user and flagship
+
+
+def test_valid_plus_quarantined_equals_input(spark, odd_root):
+    from lakeshore.plans import conform
+    from lakeshore.sources import raw
+
+    checked = conform.reviews_conform(spark, odd_root)
+    valid = checked.filter("reason IS NULL").count()
+    rejected = checked.filter("reason IS NOT NULL").count()
+    assert valid + rejected == raw.reviews(spark, odd_root).count() and rejected > 0
+    ratings = conform.ratings_conform(spark, odd_root)
+    assert ratings.count() == raw.ratings(spark, odd_root).distinct().count()
