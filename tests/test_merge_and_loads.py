@@ -134,3 +134,22 @@ def test_compaction_keeps_rows_and_shrinks_files(spark, tmp_path):
     assert compact_buckets(spark, table, max_files=1) == 2
     assert sorted(rows_of(read_table(spark, table))) == before
     assert spark.read.parquet(table).select(F.col("_metadata.file_path")).distinct().count() == 2
+
+
+def test_review_elt_reads_json_lines_like_parquet(spark, root, tmp_path):
+    inputs = {}
+    for name in ("reviews", "businesses", "reviewers"):
+        path = str(tmp_path / f"{name}_json")
+        spark.read.parquet(f"{root}/{name}.parquet").write.json(path)
+        inputs[name] = path
+    from_json = pipelines.review_elt_job(
+        spark, inputs["reviews"], inputs["businesses"], inputs["reviewers"],
+        profile_path=str(tmp_path / "profile"),
+    )
+    from_parquet = pipelines.review_elt_job(
+        spark, f"{root}/reviews.parquet", f"{root}/businesses.parquet", f"{root}/reviewers.parquet",
+        input_format="parquet",
+    )
+    assert sorted(rows_of(from_json.enriched), key=repr) == sorted(rows_of(from_parquet.enriched), key=repr)
+    profile = spark.read.parquet(str(tmp_path / "profile"))
+    assert profile.select("dataset").distinct().count() == 3
