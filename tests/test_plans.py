@@ -95,3 +95,10 @@ def test_hot_store_partition_is_split_by_adaptive_execution(spark, root):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in final
+
+
+def test_flagship_from_raw_tables_pushes_the_tier_and_prunes(spark, root):
+    plan = plan_of(warehouse.top_stores(spark, root))
+    assert "GreaterThanOrEqual(review_count,500)" in plan
+    assert "ReadSchema: struct<review_id:string,user_id:string,business_id:string,dt_current_timestamp:bigint>" in plan
+    assert "ReadSchema: struct<business_id:string,name:string,city:string,dt_current_timestamp:bigint>" in plan
