@@ -32,7 +32,8 @@ def timestamp_from_text(c: str | Column) -> Column:
     parsed = F.try_make_timestamp_ntz(
         part(1), part(2), part(3), hour, minute, second.cast("decimal(16,6)")
     )
-    return F.when(s.rlike(DATETIME_TEXT), parsed)
+    # Spark rolls second 60 over into the next minute; as text it names no real time.
+    return F.when(s.rlike(DATETIME_TEXT) & (second < 60), parsed)
 
 
 def date_from_text(c: str | Column) -> Column:

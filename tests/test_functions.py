@@ -33,6 +33,7 @@ def test_date_texts(spark):
         "2020-1-01",
         "20200-01-01",
         "2021-04-25 00:00:00",
+        "2020-01-01 00:00:60",
     ]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = df.select("s", timestamp_from_text("s").alias("ts"), date_from_text("s").alias("d")).collect()
@@ -41,7 +42,7 @@ def test_date_texts(spark):
     assert by_text["2015-10-20"] == (dt.datetime(2015, 10, 20), dt.date(2015, 10, 20))
     assert by_text["2021-04-25 00:00:00"][1] == dt.date(2021, 4, 25)
     for bad in ["2016-02-30 12:00:00", "2019-13-01", "", None, "2020-01-01 25:00:00", " 2020-01-01", "2020-1-01",
-                "20200-01-01"]:
+                "20200-01-01", "2020-01-01 00:00:60"]:
         assert by_text[bad] == (None, None), bad
     assert dict(df.select(timestamp_from_text("s")).dtypes).popitem()[1] == "timestamp_ntz"
 

@@ -1,4 +1,8 @@
-"""Property checks of the text and date functions against plain Python."""
+"""Property checks of the text and date functions against plain Python.
+
+Each example is a batch of values checked in one Spark call, so examples
+are few but large.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,7 @@ SEPARATORS = re.compile("[ \t\n\r\f]+")
 TEXT = st.lists(st.sampled_from(list("ab Éé.,'\t\n\r\f\x0b\xa0-") + ["\r\n", "  "]), max_size=40).map("".join)
 
 
-@settings(max_examples=3, suppress_health_check=[HealthCheck.function_scoped_fixture], deadline=None)
+@settings(max_examples=3, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.large_base_example, HealthCheck.data_too_large], deadline=None)
 @given(st.lists(TEXT, min_size=50, max_size=50))
 def test_split_words_matches_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
@@ -42,8 +46,8 @@ DATE_TEXT = st.builds(
 )
 
 
-@settings(max_examples=3, suppress_health_check=[HealthCheck.function_scoped_fixture], deadline=None)
-@given(st.lists(st.one_of(DATE_TEXT, st.none(), st.just("")), min_size=200, max_size=200))
+@settings(max_examples=5, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.large_base_example, HealthCheck.data_too_large], deadline=None)
+@given(st.lists(st.one_of(DATE_TEXT, st.none(), st.just("")), min_size=500, max_size=500))
 def test_date_texts_match_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["ts"] for r in df.select("i", timestamp_from_text("t").alias("ts")).collect()}
