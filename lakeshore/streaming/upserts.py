@@ -30,6 +30,21 @@ from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
 
 GOLD_LIVE = "in_gold"
 REVIEW_KEY = ["review_id"]
+# Most distinct keys of one micro-batch that are broadcast to prune a dimension.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def rows_for_keys(dimension: DataFrame, keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The dimension rows whose ``key`` occurs in ``keys``.
+
+    A micro-batch names few keys, so they are counted and, within
+    ``max_keys``, broadcast to a semi-join that scans the dimension without
+    shuffling it; beyond the bound the dimension is joined as it is.
+    """
+    wanted = keys.select(key).filter(F.col(key).isNotNull()).distinct()
+    if wanted.count() <= max_keys:
+        return dimension.join(F.broadcast(wanted), key, "left_semi")
+    return dimension
 
 
 def _run(stream: DataFrame, checkpoint_path: str, handler, every: str | None) -> StreamingQuery:
@@ -78,12 +93,16 @@ def gold_rows_for(reviews: DataFrame, dim_business: DataFrame, dim_users: DataFr
     """Gold rows of the latest version of each review in ``reviews``.
 
     Dimensions are left-joined so that a newer version whose store or
-    reviewer is unknown still replaces (and hides) an older gold row.
+    reviewer is unknown still replaces (and hides) an older gold row. They
+    are first cut down to the keys the reviews name (``rows_for_keys``), so
+    the outer joins meet small inputs.
     """
     latest = latest_by_key(
         reviews.select("review_id", "business_id", "user_id", "stars", "useful", "dt_current_timestamp"),
         "review_id",
     )
+    dim_business = rows_for_keys(dim_business, latest, "business_id")
+    dim_users = rows_for_keys(dim_users, latest, "user_id")
     b = dim_business.select(
         "business_id",
         F.col("name").alias("store_name"),

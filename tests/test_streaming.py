@@ -145,3 +145,16 @@ def test_continuous_trigger_returns_a_running_query(spark, tmp_path):
     finally:
         query.stop()
     assert spark.read.parquet(out).count() == 1
+
+
+def test_gold_batch_prunes_dimensions_with_a_broadcast_of_its_keys(spark, root):
+    from lakeshore.plans.warehouse import build_dim_business, build_dim_users
+
+    # A small batch of reviews stands in for one micro-batch.
+    batch = spark.read.parquet(f"{root}/reviews.parquet").limit(20)
+    businesses = build_dim_business(spark.read.parquet(f"{root}/businesses.parquet"))
+    users = build_dim_users(spark.read.parquet(f"{root}/reviewers.parquet"))
+    rows = upserts.gold_rows_for(batch, businesses, users)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("LeftSemi") == 2 and "BroadcastExchange" in plan
+    assert rows.count() == 20
