@@ -157,4 +157,4 @@ def test_gold_batch_prunes_dimensions_with_a_broadcast_of_its_keys(spark, root):
     rows = upserts.gold_rows_for(batch, businesses, users)
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("LeftSemi") == 2 and "BroadcastExchange" in plan
-    assert rows.count() == 20
+    assert rows.count() == batch.select("review_id").distinct().count()
