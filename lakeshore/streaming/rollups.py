@@ -25,6 +25,7 @@ from lakeshore.plans.catalogue import current_movies
 from lakeshore.schemas import RATINGS
 from lakeshore.session import checkpoint_root, join_path
 from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
+from lakeshore.streaming.upserts import rows_for_keys
 
 TITLE_RATINGS_STREAM_SQL = """
 WITH r AS (SELECT DISTINCT * FROM ratings
@@ -78,7 +79,8 @@ def title_ratings_stream_job(
     )
 
     def upsert_changed(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.join(catalogue, "movie_id").select(
+        titles = rows_for_keys(catalogue, changed, "movie_id")
+        rows = changed.join(titles, "movie_id").select(
             "movie_id", "title", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("avg_rating")
         )
         merge_into(changed.sparkSession, rows, table_path, ["movie_id"], buckets=buckets)
