@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions import hour_start_from_millis, is_valid_rating
+from lakeshore.operators.joins import rows_for_keys
 from lakeshore.operators.merge import BATCH, merge_into, read_table, write_batch_partition
 from lakeshore.plans.catalogue import current_movies
 from lakeshore.schemas import RATINGS
 from lakeshore.session import checkpoint_root, join_path
 from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
-from lakeshore.streaming.upserts import rows_for_keys
 
 TITLE_RATINGS_STREAM_SQL = """
 WITH r AS (SELECT DISTINCT * FROM ratings

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshore.operators.joins import rows_for_keys
 from lakeshore.operators.merge import merge_into, read_table
 from lakeshore.operators.versioned import append_versions, current_versions, declare_versioned_table
 from lakeshore.operators.versions import latest_by_key
@@ -30,21 +31,6 @@ from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
 
 GOLD_LIVE = "in_gold"
 REVIEW_KEY = ["review_id"]
-# Most distinct keys of one micro-batch that are broadcast to prune a dimension.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def rows_for_keys(dimension: DataFrame, keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The dimension rows whose ``key`` occurs in ``keys``.
-
-    A micro-batch names few keys, so they are counted and, within
-    ``max_keys``, broadcast to a semi-join that scans the dimension without
-    shuffling it; beyond the bound the dimension is joined as it is.
-    """
-    wanted = keys.select(key).filter(F.col(key).isNotNull()).distinct()
-    if wanted.count() <= max_keys:
-        return dimension.join(F.broadcast(wanted), key, "left_semi")
-    return dimension
 
 
 def _run(stream: DataFrame, checkpoint_path: str, handler, every: str | None) -> StreamingQuery:
