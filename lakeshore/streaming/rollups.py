@@ -129,17 +129,22 @@ def ingest_window_counts_job(
     files_path, users_path = join_path(state_path, "files"), join_path(state_path, "users")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        per_file = batch.groupBy("feed", "landing_file").agg(
-            F.max("dt_current_timestamp").alias("dt_current_timestamp"),
-            F.count_distinct("record").alias("records"),
-        )
-        write_batch_partition(per_file, files_path, batch_id)
-        users = (
-            batch.filter(F.col("user_id").isNotNull())
-            .select("feed", hour_start_from_millis("dt_current_timestamp").alias("window_start"), "user_id")
-            .distinct()
-        )
-        write_batch_partition(users, users_path, batch_id)
+        # Two writes read the batch; keep it for this handler only.
+        batch.persist()
+        try:
+            per_file = batch.groupBy("feed", "landing_file").agg(
+                F.max("dt_current_timestamp").alias("dt_current_timestamp"),
+                F.count_distinct("record").alias("records"),
+            )
+            write_batch_partition(per_file, files_path, batch_id)
+            users = (
+                batch.filter(F.col("user_id").isNotNull())
+                .select("feed", hour_start_from_millis("dt_current_timestamp").alias("window_start"), "user_id")
+                .distinct()
+            )
+            write_batch_partition(users, users_path, batch_id)
+        finally:
+            batch.unpersist()
 
     return run_stream(facts.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(store_batch), every)
 

@@ -151,11 +151,16 @@ def gold_reviews_stream_job(
         declare_versioned_table(spark, table, table_path, GOLD_VERSIONS, REVIEW_KEY, buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = gold_rows_for(batch, businesses, users)
-        if table is not None:
-            append_versions(rows, table, REVIEW_KEY)
-        else:
-            merge_into(batch.sparkSession, rows, table_path, REVIEW_KEY, "dt_current_timestamp", buckets=buckets)
+        # Several actions read the batch (key counts, the write); keep it for this handler only.
+        batch.persist()
+        try:
+            rows = gold_rows_for(batch, businesses, users)
+            if table is not None:
+                append_versions(rows, table, REVIEW_KEY)
+            else:
+                merge_into(batch.sparkSession, rows, table_path, REVIEW_KEY, "dt_current_timestamp", buckets=buckets)
+        finally:
+            batch.unpersist()
 
     return _run(stream, checkpoint_path, apply_batch, every)
 
