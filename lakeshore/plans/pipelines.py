@@ -9,6 +9,7 @@ them, so a job never removes data it did not create.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.conform import conform_to, require_conforming
-from lakeshore.operators.joins import enrich_reviews, movie_ratings
+from lakeshore.operators.joins import enrich_reviews, movie_ratings, rows_for_keys
 from lakeshore.operators.merge import merge_into, read_table, table_exists
 from lakeshore.operators.relational import project_business, row_count
 from lakeshore.operators.words import word_count as count_words
@@ -379,32 +380,39 @@ def pending_files(spark: SparkSession, landing_path: str, ledger_path: str, glob
     return [r["path"] for r in landed.select("path").collect()]
 
 
+RUN = "run_id"
+
+
 def promote_zone_job(
     spark: SparkSession,
     landing_path: str,
     processing_path: str,
     ledger_path: str,
-    buckets: int = 16,
     retire: bool = False,
     retired_path: str | None = None,
 ) -> int:
     """Carries newly landed business files to the processing zone.
 
-    Lines are keyed by (landing_file, line_no), so a line read twice is
-    promoted once and re-promoting a file after a crash rewrites the same
-    rows. Promoted files are recorded in the ledger after the write; with
-    ``retire`` they are also recorded as retired in ``retired_path``, again
-    only after the write. Returns the number of files promoted.
+    Only files missing from the ledger are read, so a run costs the size of
+    what is new. A line read twice is promoted once. The run's rows are
+    appended under their own ``run_id`` partition, and the ledger entries
+    naming the run are written afterwards: they are the commit. A crash
+    before the commit leaves rows that readers (``read_promoted``) ignore,
+    and the next run promotes those files again. With ``retire`` the files
+    are also recorded as retired in ``retired_path`` after the commit.
+    Returns the number of files promoted.
     """
     new_files = pending_files(spark, landing_path, ledger_path)
     if not new_files:
         return 0
-    landed = read_json_lines(spark, new_files, BUSINESSES, source_column="_source_file")
-    merge_into(spark, landed.drop("_source_file"), processing_path, PROMOTION_KEY, buckets=buckets)
-    files = landed.select(F.col("_source_file").alias("file")).distinct()
-    files.select("file", F.lit("zone_promotion").alias("job"), F.current_timestamp().alias("promoted_at")).write.mode(
-        "append"
-    ).parquet(ledger_path)
+    run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    landed = read_json_lines(spark, new_files, BUSINESSES, source_column=None)
+    lines = landed.dropDuplicates(list(PROMOTION_KEY)).withColumn(RUN, F.lit(run_id))
+    lines.write.mode("append").partitionBy(RUN).parquet(processing_path)
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in new_files]
+    files = spark.createDataFrame([(n,) for n in names], "file string")
+    files.select("file", F.lit("zone_promotion").alias("job"), F.current_timestamp().alias("promoted_at"),
+                 F.lit(run_id).alias(RUN)).write.mode("append").parquet(ledger_path)
     if retire:
         if retired_path is None:
             raise ValueError("retire=True needs retired_path")
@@ -412,6 +420,17 @@ def promote_zone_job(
     return len(new_files)
 
 
+def read_promoted(spark: SparkSession, processing_path: str, ledger_path: str) -> DataFrame:
+    """The processing zone's committed lines (runs recorded in the ledger).
+
+    The committed run ids are few; they are broadcast after a count check,
+    which also lets Spark prune the uncommitted run partitions.
+    """
+    committed = spark.read.parquet(ledger_path).select(RUN).distinct()
+    rows = spark.read.parquet(processing_path)
+    return rows_for_keys(rows, committed, RUN).select(*BUSINESSES.fieldNames())
+
+
 def upsert_landed_files_job(
     spark: SparkSession,
     files: Sequence[str] | str,

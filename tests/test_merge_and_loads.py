@@ -113,7 +113,7 @@ def test_promotion_skips_promoted_files_and_retires_after_writing(spark, tmp_pat
     land("business_2.json", [("b3", "Three")])
     assert pipelines.promote_zone_job(spark, str(landing), paths[0], paths[1], retire=True, retired_path=paths[2]) == 1
     assert pipelines.promote_zone_job(spark, str(landing), paths[0], paths[1]) == 0
-    promoted = read_table(spark, paths[0]).select("landing_file", "line_no", "business_id").collect()
+    promoted = pipelines.read_promoted(spark, paths[0], paths[1]).select("landing_file", "line_no", "business_id").collect()
     assert sorted(tuple(r) for r in promoted) == [
         ("business_1.json", 1, "b1"), ("business_1.json", 2, "b2"), ("business_2.json", 1, "b3")
     ]
@@ -153,3 +153,25 @@ def test_review_elt_reads_json_lines_like_parquet(spark, root, tmp_path):
     assert sorted(rows_of(from_json.enriched), key=repr) == sorted(rows_of(from_parquet.enriched), key=repr)
     profile = spark.read.parquet(str(tmp_path / "profile"))
     assert profile.select("dataset").distinct().count() == 3
+
+
+
+def test_uncommitted_promotion_rows_stay_invisible(spark, tmp_path):
+    import json
+
+    from lakeshore.schemas import BUSINESSES
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A made-up business line for the test.
+    record = {f: None for f in BUSINESSES.fieldNames()} | {
+        "business_id": "b1", "landing_file": "business_9.json", "line_no": 1, "dt_current_timestamp": 1,
+        "is_open": 1, "latitude": 0.0, "longitude": 0.0, "stars": 4.0, "review_count": 1, "name": "N",
+    }
+    (landing / "business_9.json").write_text(json.dumps(record) + "\n")
+    processing, ledger = str(tmp_path / "processing"), str(tmp_path / "ledger")
+    # Rows of a run that crashed before its ledger entry was written.
+    rows = spark.read.schema(BUSINESSES).json(str(landing)).withColumn("run_id", F.lit("crashed-run"))
+    rows.write.partitionBy("run_id").parquet(processing)
+    assert pipelines.promote_zone_job(spark, str(landing), processing, ledger) == 1
+    assert pipelines.read_promoted(spark, processing, ledger).count() == 1
