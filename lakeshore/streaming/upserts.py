@@ -87,8 +87,11 @@ def gold_rows_for(reviews: DataFrame, dim_business: DataFrame, dim_users: DataFr
         reviews.select("review_id", "business_id", "user_id", "stars", "useful", "dt_current_timestamp"),
         "review_id",
     )
-    dim_business = rows_for_keys(dim_business, latest, "business_id")
-    dim_users = rows_for_keys(dim_users, latest, "user_id")
+    business_keys, user_keys = latest.agg(
+        F.count_distinct("business_id"), F.count_distinct("user_id")
+    ).first()
+    dim_business = rows_for_keys(dim_business, latest, "business_id", key_count=business_keys)
+    dim_users = rows_for_keys(dim_users, latest, "user_id", key_count=user_keys)
     b = dim_business.select(
         "business_id",
         F.col("name").alias("store_name"),
