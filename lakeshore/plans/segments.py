@@ -198,7 +198,10 @@ def build_best_sellers(activity: DataFrame, k: int = 10) -> DataFrame:
         [F.col("units").desc(), F.col("sales").desc(), F.col("item_id").asc()],
         k,
     )
-    names = modal_value(sales, ["item_id"], trim_spaces("item_name"), "name")
+    # At most k items per product line are ranked, so their ids are a
+    # bounded broadcast; names are only worked out for those items.
+    top_sales = sales.join(F.broadcast(ranked.select("item_id").distinct()), "item_id", "left_semi")
+    names = modal_value(top_sales, ["item_id"], trim_spaces("item_name"), "name")
     return ranked.join(names, "item_id", "left").select(
         "kind",
         F.col("rank").cast("int").alias("rank"),
@@ -237,34 +240,41 @@ def build_favorite_company(activity: DataFrame, members: DataFrame) -> DataFrame
     )
 
 
-def _rated_items(activity: DataFrame, kind: str) -> DataFrame:
+def _top_rated_items(activity: DataFrame, kind: str, k: int, order: list, min_votes: int = 1) -> DataFrame:
+    """The k best items of ``kind`` by ``order`` with their ranks and modal names.
+
+    Ratings are aggregated per item, the top k are picked by a partial
+    top-k, and names are worked out only for those k items (a bounded
+    broadcast of their ids). The final window sees at most k rows.
+    """
     rows = distinct_rows(activity.filter(F.col("kind") == kind))
     scores = (
         rows.filter(is_valid_rating("rating"))
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
+        .filter(F.col("ratings") >= min_votes)
     )
-    names = modal_value(rows, ["item_id"], trim_spaces("item_name"), "name")
-    return scores.join(names, "item_id", "left")
-
-
-def _rank_rows(top: DataFrame, order: list) -> DataFrame:
-    # ``top`` holds at most k rows, so this window is bounded by k.
-    w = Window.orderBy(*order)
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "item_id", "name", "ratings", "avg_rating"
+    top = top_k(scores, k, order)
+    top_rows = rows.join(F.broadcast(top.select("item_id")), "item_id", "left_semi")
+    names = modal_value(top_rows, ["item_id"], trim_spaces("item_name"), "name")
+    named = top.join(names, "item_id", "left")
+    return named.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "item_id",
+        "name",
+        "ratings",
+        "avg_rating",
     )
 
 
 def build_most_rated_restaurants(activity: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("ratings").desc(), F.col("avg_rating").desc(), F.col("item_id").asc()]
-    return _rank_rows(top_k(_rated_items(activity, "restaurant"), k, order), order)
+    return _top_rated_items(activity, "restaurant", k, order)
 
 
 def build_best_companies(activity: DataFrame, k: int = 10, min_votes: int = 5) -> DataFrame:
     order = [F.col("avg_rating").desc(), F.col("ratings").desc(), F.col("item_id").asc()]
-    eligible = _rated_items(activity, "company").filter(F.col("ratings") >= min_votes)
-    return _rank_rows(top_k(eligible, k, order), order)
+    return _top_rated_items(activity, "company", k, order, min_votes)
 
 
 def build_dessert_best_sellers(desserts: DataFrame) -> DataFrame:
