@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import is_valid_rating, keyword_entries, trim_spaces
+from lakeshore.operators.distinct import approx_distinct
 from lakeshore.operators.ranking import modal_value, sequence_number, top_k_per_group
 from lakeshore.operators.versions import distinct_rows, latest_by_key
 from lakeshore.operators.words import tokenize as tokenize_text
@@ -183,12 +184,14 @@ def build_best_worst_titles(title_ratings: DataFrame, k: int = 10, min_votes: in
 
 
 def build_title_audience(activity: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Distinct users (and, when exact, distinct events) per song and movie."""
+    """Distinct users (and, when exact, distinct events) per song and movie.
+
+    The approximate variant keeps HyperLogLog++ sketches per title and counts
+    only small audiences exactly (``operators.distinct``).
+    """
     consumed = distinct_rows(activity.filter(F.col("kind").isin("music", "movie")))
     if approximate:
-        return consumed.groupBy("kind", "item_id").agg(
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("users")
-        )
+        return approx_distinct(consumed, ["kind", "item_id"], "user_id", "users", rsd)
     return consumed.groupBy("kind", "item_id").agg(
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("events")
     )

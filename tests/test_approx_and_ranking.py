@@ -68,3 +68,21 @@ def test_modal_value_ties_go_to_smallest(spark):
     df = spark.createDataFrame(rows, "k long, v string")
     got = dict(tuple(r) for r in modal_value(df, ["k"], F.col("v"), "m").collect())
     assert got == {1: "a", 2: "z"}
+
+
+def test_approx_distinct_is_exact_for_small_groups_and_close_for_large(spark):
+    from lakeshore.operators.distinct import approx_distinct
+
+    small = spark.range(0, 3000).select((F.col("id") % 100).alias("g"), (F.col("id") % 37).alias("v"))
+    large = spark.range(0, 300_000).select(F.lit(1000).cast("long").alias("g"), F.col("id").alias("v"))
+    nulls = spark.createDataFrame([(None, 1), (None, 2), (None, None)], "g long, v long")
+    df = small.unionByName(large).unionByName(nulls)
+    got = {r["g"]: r["n"] for r in approx_distinct(df, ["g"], "v", "n").collect()}
+    exact = {r["g"]: r["n"] for r in df.groupBy("g").agg(F.count_distinct("v").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    for g, n in exact.items():
+        if n < 256:
+            assert got[g] == n, g
+        else:
+            assert abs(got[g] - n) <= 0.05 * n, g
+    assert got[None] == 2
