@@ -441,11 +441,20 @@ def upsert_landed_files_job(
     tiebreak_smallest: Sequence[str] = (),
     drop: Sequence[str] = (),
     buckets: int = 16,
-) -> None:
+    ledger_path: str | None = None,
+) -> int:
     """Merges landed files into a curated table keyed by ``key``; newest wins.
 
     ``layout`` is 'lines' (JSON Lines) or 'array' (one JSON array per file).
+    With ``ledger_path``, ``files`` names a landing folder and only files not
+    yet in the ledger are merged; they are recorded after the merge, and a
+    crash in between only means they are merged again, which changes
+    nothing. Returns the number of files merged (or -1 without a ledger).
     """
+    if ledger_path is not None:
+        files = pending_files(spark, files, ledger_path)
+        if not files:
+            return 0
     if layout == "array":
         df = read_json_batches(spark, files, schema, source_column=None)
     else:
@@ -453,14 +462,27 @@ def upsert_landed_files_job(
     if drop:
         df = df.drop(*drop)
     merge_into(spark, df, table_path, key, "dt_current_timestamp", tiebreak_smallest, buckets)
+    if ledger_path is None:
+        return -1
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in files]
+    spark.createDataFrame([(n,) for n in names], "file string").select(
+        "file", F.lit("upsert").alias("job"), F.current_timestamp().alias("merged_at")
+    ).write.mode("append").parquet(ledger_path)
+    return len(names)
+
+
+def business_upsert_job(spark: SparkSession, files, table_path: str, ledger_path: str | None = None) -> int:
+    """Latest version of every business, merged from landed JSON Lines files."""
+    return upsert_landed_files_job(
+        spark, files, table_path, BUSINESSES, ["business_id"], "lines", drop=("line_no",), ledger_path=ledger_path
+    )
 
 
-def business_upsert_job(spark: SparkSession, files, table_path: str) -> None:
-    upsert_landed_files_job(spark, files, table_path, BUSINESSES, ["business_id"], "lines", drop=("line_no",))
-
-
-def members_upsert_job(spark: SparkSession, files, table_path: str) -> None:
-    upsert_landed_files_job(spark, files, table_path, MEMBERS, ["user_id"], "array", tiebreak_smallest=("uid",))
+def members_upsert_job(spark: SparkSession, files, table_path: str, ledger_path: str | None = None) -> int:
+    """Latest record of every member (ties to the smallest uid), from landed JSON arrays."""
+    return upsert_landed_files_job(
+        spark, files, table_path, MEMBERS, ["user_id"], "array", tiebreak_smallest=("uid",), ledger_path=ledger_path
+    )
 
 
 def read_curated(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:

@@ -175,3 +175,28 @@ def test_uncommitted_promotion_rows_stay_invisible(spark, tmp_path):
     rows.write.partitionBy("run_id").parquet(processing)
     assert pipelines.promote_zone_job(spark, str(landing), processing, ledger) == 1
     assert pipelines.read_promoted(spark, processing, ledger).count() == 1
+
+
+def test_upsert_with_a_ledger_merges_only_new_files(spark, tmp_path):
+    import json
+
+    from lakeshore.schemas import MEMBERS
+
+    landing = tmp_path / "members"
+    landing.mkdir()
+
+    def member(user, uid, ts, email):
+        # Made-up member records for the test.
+        return {f: None for f in MEMBERS.fieldNames()} | {
+            "user_id": user, "uid": uid, "dt_current_timestamp": ts, "email": email, "first_name": "F",
+        }
+
+    (landing / "members_2.json").write_text(json.dumps([member(1, "b", 20, "new@example.com")]))
+    table, ledger = str(tmp_path / "curated"), str(tmp_path / "ledger")
+    assert pipelines.members_upsert_job(spark, str(landing), table, ledger) == 1
+    (landing / "members_1.json").write_text(json.dumps([member(1, "a", 10, "old@example.com"),
+                                                         member(2, "c", 10, "two@example.com")]))
+    assert pipelines.members_upsert_job(spark, str(landing), table, ledger) == 1
+    assert pipelines.members_upsert_job(spark, str(landing), table, ledger) == 0
+    got = {r["user_id"]: r["email"] for r in read_table(spark, table).collect()}
+    assert got == {1: "new@example.com", 2: "two@example.com"}
