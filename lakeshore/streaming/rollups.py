@@ -112,6 +112,7 @@ def ingest_window_counts_job(
     state_path: str,
     checkpoint_path: str,
     every: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintains per-hour landing facts for every feed as files arrive.
 
@@ -122,7 +123,7 @@ def ingest_window_counts_job(
     batch partition, so a replayed batch rewrites rather than adds.
     """
     streams = [
-        _feed_facts(landing_stream(spark, path, record_schema(schema)), feed)
+        _feed_facts(landing_stream(spark, path, record_schema(schema), max_files_per_trigger), feed)
         for feed, (path, schema) in feeds.items()
     ]
     facts = reduce(DataFrame.unionByName, streams)
