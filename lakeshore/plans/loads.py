@@ -112,8 +112,18 @@ def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_gold_files(gold: DataFrame, path: str) -> None:
-    """Replaces the gold Parquet files at ``path``."""
-    gold.select(*GOLD_REVIEWS.fieldNames()).write.mode("overwrite").parquet(path)
+    """Replaces the gold Parquet files at ``path``.
+
+    Rows are sorted within each file by tier and store (no extra shuffle),
+    so row-group statistics let a reader filtering on ``user_importance``
+    skip the row groups of other tiers.
+    """
+    (
+        gold.select(*GOLD_REVIEWS.fieldNames())
+        .sortWithinPartitions("user_importance", "store_name", "store_city")
+        .write.mode("overwrite")
+        .parquet(path)
+    )
 
 
 def gold_reviews_load_job(
