@@ -16,3 +16,10 @@ def test_run_writes_the_report(spark, root, tmp_path):
 def test_list_names_every_report(capsys):
     assert cli.main(["list"]) == 0
     assert set(capsys.readouterr().out.split()) == set(cli.REPORTS)
+
+
+def test_run_writes_csv_with_a_header(spark, root, tmp_path):
+    out = str(tmp_path / "counts")
+    assert cli.main(["run", "row_counts", "--root", root, "--output", out, "--format", "csv"], spark=spark) == 0
+    back = spark.read.option("header", "true").csv(out)
+    assert back.columns == ["table", "rows"] and back.count() == 10

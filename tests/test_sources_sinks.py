@@ -167,3 +167,8 @@ def test_first_n_and_renaming(spark):
     assert [r["n"] for r in first_n(df, 2, [F.col("n")]).collect()] == [1, 2]
     renamed = project_renamed(df, {"number": "n", "upper": F.upper("s")})
     assert renamed.columns == ["number", "upper"] and sorted(r["upper"] for r in renamed.collect()) == ["A", "B", "C"]
+
+
+def test_file_manifest_with_no_matching_file_is_empty(spark, tmp_path):
+    (tmp_path / "only.csv").write_text("a\n")
+    assert file_manifest(spark, str(tmp_path), "*.json").count() == 0
