@@ -1,0 +1 @@
+"""Jobs over the raw lake tables: warehouse models, reports, pipelines and loads."""

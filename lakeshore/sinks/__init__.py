@@ -1,0 +1 @@
+"""Writers: files, sorted text, JDBC databases and catalog tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing folders: ingestion, upserts and rollups."""
