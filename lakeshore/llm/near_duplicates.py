@@ -6,14 +6,16 @@ from the start, so later work is done once per class. Of every class:
 1. 128 minima of hashed shingles give 32 band keys, and their two lowest bits,
    packed into four integers, a signature.
 2. Classes that share a band key are candidates. Within a bucket all are
-   compared with its smallest id, never with each other.
+   compared with its smallest id, and then with the document closest to that
+   one, never all with each other.
 3. The number of equal bit pairs, corrected for chance matches, estimates the
    similarity; pairs that stay six standard errors below the threshold go.
 4. The shingle sets of the rest are compared in full, and links joined into
    components.
 5. Where a bucket still holds several components, members outside the largest
    one are compared with the members of the others, so that no link is missed
-   because a bucket's first document was unlike both ends.
+   because a bucket's first document was unlike both ends. Longer signatures
+   spare most of these pairs the full comparison.
 
 Two texts at the threshold share no band with a chance below 1 in 10 million.
 """
@@ -36,23 +38,32 @@ from lakeshore.llm.words import WordHashes, mix, shingles, texts
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 SIMILARITY = 80  # percent
-_MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+# Minima of the longer signatures, for documents that resemble many others without being copies.
+LONG_HASHES = 1024
+_MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, LONG_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _EVEN_BITS = 0x5555555555555555
-_SIGNATURE = ["s0", "s1", "s2", "s3"]
+_SIGNATURE = [f"s{k}" for k in range(HASHES // 32)]
+_LONG_SIGNATURE = [f"l{k}" for k in range(LONG_HASHES // 32)]
 
 
-def _minima(sets: np.ndarray) -> np.ndarray:
+def _minima(sets: np.ndarray, hashes: int) -> np.ndarray:
     """The smallest value of each hash function over a set of hashed shingles."""
-    least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(sets), 2048):
-        np.minimum(least, (_MULTIPLIERS[:, None] * sets[None, start : start + 2048]).min(axis=1), out=least)
+    least = np.full(hashes, np.iinfo(np.uint64).max, np.uint64)
+    step = (1 << 18) // hashes
+    for start in range(0, len(sets), step):
+        np.minimum(least, (_MULTIPLIERS[:hashes, None] * sets[None, start : start + step]).min(axis=1), out=least)
     return least >> np.uint64(20)
 
 
+def _low_bits(minima: np.ndarray) -> np.ndarray:
+    """The two lowest bits of all minima, 32 pairs to an integer."""
+    pairs = (minima & np.uint64(3)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
+    return np.bitwise_or.reduce(pairs, axis=1).view(np.int64)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        places = np.arange(0, 64, 2, dtype=np.uint64)
         for batch in batches:
             counts, digests, bands, packed = [], [], [], []
             for text in texts(batch.column(1)):
@@ -63,13 +74,12 @@ def _signatures(size: int):
                     bands.append([])
                     packed.append(np.zeros(4, np.int64))
                     continue
-                minima = _minima(own)
+                minima = _minima(own, HASHES)
                 keys = np.arange(BANDS, dtype=np.uint64)
                 for column in minima.reshape(BANDS, ROWS).T:
                     keys = mix(keys, column)
                 bands.append(keys.view(np.int64))
-                pairs = (minima & np.uint64(3)).reshape(4, 32) << places
-                packed.append(np.bitwise_or.reduce(pairs, axis=1).view(np.int64))
+                packed.append(_low_bits(minima))
             signature = np.array(packed, np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary())]
@@ -81,35 +91,58 @@ def _signatures(size: int):
     return run
 
 
-def _alike(a: str, b: str, similarity: int) -> Column:
-    """Whether the signatures of ``a`` and ``b`` allow for the wanted similarity."""
+def _long_signatures(texts_of: DataFrame, size: int) -> DataFrame:
+    """Column ``node`` and the long signature of each text in ``id``, ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [_low_bits(_minima(shingles(hashes.of(t.lower().split()), size), LONG_HASHES)) for t in texts(batch.column(1))]
+            bits = np.array(found, np.int64).reshape(-1, len(_LONG_SIGNATURE))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(column) for column in bits.T)], ["node", *_LONG_SIGNATURE]
+            )
+
+    kind = texts_of.schema["id"].dataType.simpleString()
+    return texts_of.mapInArrow(run, f"node {kind}, " + ", ".join(f"{name} long" for name in _LONG_SIGNATURE))
+
+
+def _alike(a: str, b: str, similarity: int, names: list[str] = _SIGNATURE, errors: int = 6) -> Column:
+    """Whether the signatures of ``a`` and ``b`` allow for the wanted similarity.
+
+    ``errors``: standard errors that an estimate may lie below it.
+    """
+    hashes = 32 * len(names)
     different = sum(
         F.bit_count(
             F.expr(f"({a}.{s} ^ {b}.{s}) | shiftrightunsigned({a}.{s} ^ {b}.{s}, 1)").bitwiseAND(F.lit(_EVEN_BITS))
         )
-        for s in _SIGNATURE
+        for s in names
     )
     chance = 0.25  # that two unequal minima agree in two bits
     wanted = chance + (1 - chance) * similarity / 100
-    least = wanted - 6 * math.sqrt(wanted * (1 - wanted) / HASHES)
-    return F.lit(HASHES) - different >= F.lit(math.floor(least * HASHES))
+    least = wanted - errors * math.sqrt(wanted * (1 - wanted) / hashes)
+    return F.lit(hashes) - different >= F.lit(math.floor(least * hashes))
 
 
 def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, similarity: int) -> DataFrame:
-    """The pairs (u, v) whose full shingle sets are similar enough."""
+    """The pairs (u, v) whose full shingle sets are similar enough, with the ``share`` they have in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         last, kept = None, None
         for batch in batches:
-            good = []
+            shares = []
             for u_text, v_text in zip(texts(batch.column(2)), texts(batch.column(3)), strict=True):
                 if v_text != last:  # rows of one v mostly follow each other
                     last, kept = v_text, shingles(hashes.of(v_text.lower().split()), size)
                 own = shingles(hashes.of(u_text.lower().split()), size)
                 common = len(own) + len(kept) - len(np.union1d(own, kept))
-                good.append(100 * common >= similarity * (len(own) + len(kept) - common) and common > 0)
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
+                either = len(own) + len(kept) - common
+                shares.append(common / either if common and 100 * common >= similarity * either else None)
+            yield batch.select([0, 1]).append_column("share", pa.array(shares, pa.float64())).filter(
+                pa.array([share is not None for share in shares], pa.bool_())
+            )
 
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     content = stored(rows.join(wanted, "id", "left_semi"), "candidate-texts")
@@ -117,7 +150,7 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, similarity: int) ->
         content.select(F.col("id").alias("v"), F.col("text").alias("v_text")), "v"
     )
     kind = rows.schema["id"].dataType.simpleString()
-    found = both.select("u", "v", "u_text", "v_text").mapInArrow(run, f"u {kind}, v {kind}")
+    found = both.select("u", "v", "u_text", "v_text").mapInArrow(run, f"u {kind}, v {kind}, share double")
     return stored(found, "links")
 
 
@@ -159,7 +192,12 @@ def classes(
         .filter(_alike("a", "b", similarity))
         .select("u", "v")
     )
-    links = _confirmed(stored(first, "pairs"), rows, shingle_words, similarity)
+    first = stored(first, "pairs")
+    links = _confirmed(first, rows, shingle_words, similarity)
+    # Edited copies are closer to what they were copied from than to each other.
+    centres = links.groupBy("v").agg(F.max_by("u", F.struct("share", "u")).alias("centre"))
+    second = first.join(centres, "v").filter("u != centre").select("u", F.col("centre").alias("v")).distinct()
+    links = links.unionByName(_confirmed(second, rows, shingle_words, similarity))
     found = connected_components(links)
 
     # Buckets of three or more that hold several components.
@@ -174,17 +212,21 @@ def classes(
     )
     mixed = placed.join(mixed.filter("parts > 1"), "band").join(signatures, "node")
     mixed = stored(mixed, "mixed-buckets")
+    named = mixed.select(F.col("node").alias("id")).distinct()
+    longer = _long_signatures(rows.join(named, "id", "left_semi").dropDuplicates(["id"]), shingle_words)
+    mixed = mixed.join(stored(longer, "long-signatures"), "node")
     a, b = mixed.filter("component != largest").alias("a"), mixed.alias("b")
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
-    second = a.join(
+    third = a.join(
         b,
         (F.col("a.band") == F.col("b.band"))
         & (F.col("a.component") != F.col("b.component"))
         & once
-        & _alike("a", "b", similarity),
+        & _alike("a", "b", similarity)
+        & _alike("a", "b", similarity, _LONG_SIGNATURE, 5),
     ).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
-    more = _confirmed(stored(second.distinct(), "pairs"), rows, shingle_words, similarity)
-    found = connected_components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more))
+    more = _confirmed(stored(third.distinct(), "pairs"), rows, shingle_words, similarity)
+    found = connected_components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.drop("share")))
 
     named = same.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
