@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 # Splits text before merging: English clitics, words, numbers and other
 # characters with the space before them, then white space.
@@ -194,7 +195,7 @@ def decoded(rows: DataFrame, ranks_path: str) -> DataFrame:
             ]
             yield batch.append_column("text_bytes", pa.array(found, pa.binary()))
 
-    schema = rows.schema.add("text_bytes", "binary")
+    schema = StructType([*rows.schema.fields, StructField("text_bytes", BinaryType())])
     return rows.mapInArrow(run, schema)
 
 

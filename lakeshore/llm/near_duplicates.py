@@ -180,7 +180,7 @@ def classes(
         "node", "bands", *_SIGNATURE
     )
     nodes = stored(nodes.dropDuplicates(["node"]), "nodes")
-    signatures = nodes.drop("bands")
+    signatures = nodes.select("node", *_SIGNATURE)
     members = nodes.select("node", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = stored(members.join(buckets, "band"), "buckets")
@@ -210,22 +210,25 @@ def classes(
     mixed = parts.groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
     )
-    mixed = placed.join(mixed.filter("parts > 1"), "band").join(signatures, "node")
+    mixed = placed.join(mixed.filter("parts > 1"), "band").join(nodes, "node")
     mixed = stored(mixed, "mixed-buckets")
     named = mixed.select(F.col("node").alias("id")).distinct()
     longer = _long_signatures(rows.join(named, "id", "left_semi").dropDuplicates(["id"]), shingle_words)
     mixed = mixed.join(stored(longer, "long-signatures"), "node")
     a, b = mixed.filter("component != largest").alias("a"), mixed.alias("b")
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
+    # Of the buckets that two documents share, the first one names the pair.
+    named_here = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
     third = a.join(
         b,
         (F.col("a.band") == F.col("b.band"))
         & (F.col("a.component") != F.col("b.component"))
         & once
         & _alike("a", "b", similarity)
-        & _alike("a", "b", similarity, _LONG_SIGNATURE, 5),
+        & _alike("a", "b", similarity, _LONG_SIGNATURE, 5)
+        & named_here,
     ).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
-    more = _confirmed(stored(third.distinct(), "pairs"), rows, shingle_words, similarity)
+    more = _confirmed(stored(third, "pairs"), rows, shingle_words, similarity)
     found = connected_components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.drop("share")))
 
     named = same.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
