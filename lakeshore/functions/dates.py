@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: a date, optionally followed by one space and a time.
-DATETIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?$"
+DATETIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?\z"
 
 
 def _col(c: str | Column) -> Column:

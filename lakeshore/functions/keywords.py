@@ -18,6 +18,8 @@ KEYWORD_ENTRY = T.ArrayType(
     T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 )
 
+_FIELD = T.StructType([T.StructField("v", KEYWORD_ENTRY)])
+
 # A \xNN escape preceded by an even number of backslashes (so not escaped).
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
@@ -27,4 +29,5 @@ def keyword_entries(c: str | Column = "keywords") -> Column:
     text = F.col(c) if isinstance(c, str) else c
     as_json = F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00$2")
     options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE"}
-    return F.from_json(as_json, KEYWORD_ENTRY, options)
+    # As a field's value, a list followed by other text, or a bare entry, is an error rather than a list.
+    return F.from_json(F.concat(F.lit('{"v": '), as_json, F.lit("}")), _FIELD, options)["v"]

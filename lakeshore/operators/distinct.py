@@ -1,61 +1,26 @@
-"""Approximate distinct counts that stay within a few percent for every group.
-
-HyperLogLog++ (``approx_count_distinct``) is accurate for large groups, but
-for a group of a few dozen values a single hash collision already moves the
-estimate by more than 5%. So groups whose estimate is below
-``exact_below`` are counted exactly; only their rows take part in the
-exact pass, so large groups never shuffle their values.
-
-With the default relative standard deviation of 1% (2^14 registers) and
-``exact_below=256``, the chance that a group's estimate misses by more than
-5% is below about 1e-8 per group: small groups are exact, and from 256
-values upwards collisions are corrected well within the bound.
+"""Approximate distinct counts from one sketch for each group.
+
+A HyperLogLog sketch of 2^14 registers has a standard error below 1%, and
+lists the values of a small group instead of estimating them. Sketches are
+combined before the shuffle, so a group costs one sketch for each task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 256
-
-
-def approx_distinct(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str | Column,
-    name: str,
-    rsd: float = 0.01,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """(groups..., name): distinct non-null ``value`` per group, as a double.
-
-    Estimated with HyperLogLog++ at ``rsd``; groups estimated below
-    ``exact_below`` are counted exactly.
-    """
-    groups = list(groups)
-    values = df.select(*groups, (F.col(value) if isinstance(value, str) else value).alias("_v"))
-    estimates = values.groupBy(*groups).agg(F.approx_count_distinct("_v", rsd).alias("_est"))
-    small = estimates.filter(F.col("_est") < exact_below).select(
-        *[F.col(g).alias(f"_s{i}") for i, g in enumerate(groups)]
-    )
-    exact = (
-        values.filter(F.col("_v").isNotNull())
-        .join(small, _same_group(groups, "_s"), "left_semi")
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-        .select(*[F.col(g).alias(f"_x{i}") for i, g in enumerate(groups)], "_exact")
-    )
-    combined = estimates.join(exact, _same_group(groups, "_x"), "left")
-    small_group = F.col("_est") < exact_below
-    counted = F.when(small_group, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return combined.select(*groups, counted.cast("double").alias(name))
-
-
-def _same_group(groups: Sequence[str], prefix: str) -> Column:
-    """NULL-safe equality of the group columns with their ``prefix``-renamed copies."""
-    return reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"{prefix}{i}")) for i, g in enumerate(groups)])
+LOG2_REGISTERS = 14
+
+
+def approx_distinct_count(value: Column) -> Column:
+    """Aggregate: about how many distinct non-null values, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(LOG2_REGISTERS))).cast("double")
+
+
+def approx_distinct(df: DataFrame, groups: Sequence[str], value: str | Column, name: str) -> DataFrame:
+    """(groups..., name): about how many distinct non-null ``value`` each group has."""
+    column = F.col(value) if isinstance(value, str) else value
+    return df.groupBy(*groups).agg(approx_distinct_count(column).alias(name))

@@ -183,15 +183,16 @@ def build_best_worst_titles(title_ratings: DataFrame, k: int = 10, min_votes: in
     )
 
 
-def build_title_audience(activity: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def build_title_audience(activity: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct users (and, when exact, distinct events) per song and movie.
 
-    The approximate variant keeps HyperLogLog++ sketches per title and counts
-    only small audiences exactly (``operators.distinct``).
+    The approximate variant keeps one sketch for each title, which repeated
+    rows do not change.
     """
-    consumed = distinct_rows(activity.filter(F.col("kind").isin("music", "movie")))
+    consumed = activity.filter(F.col("kind").isin("music", "movie"))
     if approximate:
-        return approx_distinct(consumed, ["kind", "item_id"], "user_id", "users", rsd)
+        return approx_distinct(consumed, ["kind", "item_id"], "user_id", "users")
+    consumed = distinct_rows(consumed)
     return consumed.groupBy("kind", "item_id").agg(
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("events")
     )

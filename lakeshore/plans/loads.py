@@ -10,14 +10,17 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore.operators.relational import row_count
 from lakeshore.plans.warehouse import (
     CURRENT_ENTITIES_SQL,
+    TOP_STORES_SQL,
     build_dim_business,
     build_dim_users,
     build_fact_reviews,
     gold_reviews,
+    rank_stores,
 )
 from lakeshore.schemas import (
     BUSINESSES,
@@ -155,6 +158,31 @@ def gold_reviews_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+TOP_STORES_STORED_SQL = f"""
+SELECT format, store_name, store_city, q FROM ({TOP_STORES_SQL}) CROSS JOIN (VALUES ('parquet'), ('orc')) AS f(format)
+"""
+
+
+def top_stores_stored_job(spark: SparkSession, gold: DataFrame, path: str) -> DataFrame:
+    """Stores the gold rows below ``path`` as Parquet and as ORC files, replacing
+    earlier ones, and ranks the stores from each."""
+    publish_gold_files(gold, join_path(path, "parquet"))
+    stored = spark.read.schema(GOLD_REVIEWS).parquet(join_path(path, "parquet"))
+    stored.write.mode("overwrite").orc(join_path(path, "orc"))
+    ranked = [
+        rank_stores(spark.read.schema(GOLD_REVIEWS).format(name).load(join_path(path, name))).select(
+            F.lit(name).alias("format"), "store_name", "store_city", "q"
+        )
+        for name in ("parquet", "orc")
+    ]
+    return ranked[0].unionByName(ranked[1])
+
+
+def top_stores_stored(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stores rockstar reviewers review most, from stored Parquet and ORC files."""
+    return top_stores_stored_job(spark, gold_reviews(spark, root), fresh_dir(spark, "gold-stored"))
+
+
 def gold_orc_load_job(
     spark: SparkSession,
     gold_files: str,

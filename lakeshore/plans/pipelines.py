@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.conform import conform_to, require_conforming
 from lakeshore.operators.joins import enrich_reviews, movie_ratings, rows_for_keys
 from lakeshore.operators.merge import merge_into, read_table, table_exists
-from lakeshore.operators.relational import project_business, row_count
+from lakeshore.operators.relational import project_business, row_count, sql_over_views
 from lakeshore.operators.words import word_count as count_words
 from lakeshore.plans.quality import build_profile
 from lakeshore.schemas import (
@@ -121,6 +121,42 @@ def review_elt(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ENRICHED_REVIEWS).parquet(join_path(out, "enriched_reviews"))
 
 
+def review_elt_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The report on its inputs that the review job stores beside the enriched reviews."""
+    out = fresh_dir(spark, "review-elt")
+    review_elt_job(
+        spark,
+        raw.table_path(root, "reviews"),
+        raw.table_path(root, "businesses"),
+        raw.table_path(root, "reviewers"),
+        output_path=join_path(out, "enriched_reviews"),
+        input_format="parquet",
+        profile_path=join_path(out, "input_profile"),
+    )
+    report = spark.read.parquet(join_path(out, "input_profile"))
+    return report.select("dataset", F.col("position").cast("int"), "column", "type", F.col("rows").cast("bigint"))
+
+
+REVIEWS_BY_STATE_SQL = """
+SELECT business.state AS state, count(*) AS reviews, avg(review.stars) AS avg_stars
+FROM review
+JOIN business ON review.business_id = business.business_id
+JOIN user ON review.user_id = user.user_id
+GROUP BY business.state
+"""
+
+
+def sql_over_datasets(
+    spark: SparkSession, root: str, statement: str = REVIEWS_BY_STATE_SQL, datasets: dict[str, str] | None = None
+) -> DataFrame:
+    """Runs an analyst's statement over raw tables under names of their choice.
+
+    ``datasets`` maps the names that ``statement`` uses to raw tables.
+    """
+    datasets = datasets or {"review": "reviews", "business": "businesses", "user": "reviewers"}
+    return sql_over_views(spark, statement, **{name: raw.raw_table(spark, root, t) for name, t in datasets.items()})
+
+
 def enriched_review_count(spark: SparkSession, root: str) -> DataFrame:
     """COUNT(*) of the enriched review join, which the review job reports
     after joining; computed without materializing the 15 columns."""
@@ -421,11 +457,7 @@ def promote_zone_job(
 
 
 def read_promoted(spark: SparkSession, processing_path: str, ledger_path: str) -> DataFrame:
-    """The processing zone's committed lines (runs recorded in the ledger).
-
-    The committed run ids are few; they are broadcast after a count check,
-    which also lets Spark prune the uncommitted run partitions.
-    """
+    """The processing zone's committed lines (runs recorded in the ledger)."""
     committed = spark.read.parquet(ledger_path).select(RUN).distinct()
     rows = spark.read.parquet(processing_path)
     return rows_for_keys(rows, committed, RUN).select(*BUSINESSES.fieldNames())
