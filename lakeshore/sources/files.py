@@ -49,8 +49,8 @@ def read_json_batches(
 ) -> DataFrame:
     """Landing files that each hold one JSON array; one row per element.
 
-    A single-line array needs no multi-line parsing, so the files stay
-    splittable and an empty array simply yields no rows. A file whose array
+    The array stands on one line, which one task reads; an empty array
+    yields no rows. A file whose array
     does not parse yields NULL rows (PERMISSIVE), no rows (DROPMALFORMED)
     or an error (FAILFAST).
     """
