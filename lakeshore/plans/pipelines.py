@@ -9,13 +9,13 @@ them, so a job never removes data it did not create.
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshore.operators.conform import conform_to, require_conforming
 from lakeshore.operators.joins import enrich_reviews, movie_ratings, rows_for_keys
@@ -38,6 +38,7 @@ from lakeshore.sinks import jdbc
 from lakeshore.sinks.files import write_counts, write_csv, write_table_files
 from lakeshore.sources import raw
 from lakeshore.sources.files import read_csv, read_json_batches, read_json_lines, read_text
+from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
 
 ENRICHED_REVIEWS_SQL = """
 SELECT u.user_id, u.name AS "user", u.average_stars AS user_avg_stars, u.useful AS user_useful,
@@ -302,10 +303,12 @@ def business_to_database_job(
 
 
 def record_retired(spark: SparkSession, files: DataFrame, ledger_path: str, job: str) -> DataFrame:
-    """Appends the files a job consumed to its ledger as retired."""
-    entries = files.distinct().select(
-        "file", F.lit(job).alias("job"), F.current_timestamp().alias("retired_at")
-    )
+    """Adds the files a job consumed to its ledger as retired, each file once."""
+    new = files.distinct()
+    if table_exists(spark, ledger_path):
+        known = spark.read.parquet(ledger_path).filter(F.col("job") == job).select("file")
+        new = new.join(known, "file", "left_anti")
+    entries = new.select("file", F.lit(job).alias("job"), F.current_timestamp().alias("retired_at"))
     entries.write.mode("append").parquet(ledger_path)
     return spark.read.parquet(ledger_path)
 
@@ -338,10 +341,17 @@ class LakehousePublish:
 
 
 def business_to_lakehouse_job(
-    spark: SparkSession, landing_path: str, table_path: str, fmt: str = "parquet", input_format: str = "json"
+    spark: SparkSession,
+    landing_path: str,
+    table_path: str,
+    fmt: str = "parquet",
+    input_format: str = "json",
+    files_path: str | None = None,
 ) -> LakehousePublish:
     """Every landed business row, six columns, replacing the curated table.
 
+    The files read, with the rows each gave, are returned and, with
+    ``files_path``, stored there in place of the last run's list.
     ``fmt='delta'`` needs the Delta Lake connector on the classpath.
     """
     if input_format == "json":
@@ -351,7 +361,10 @@ def business_to_lakehouse_job(
             "source_file", F.col("_metadata.file_name")
         )
     write_table_files(project_business(landed), table_path, fmt)
-    files = landed.select(F.col("source_file").alias("file")).distinct()
+    files = landed.groupBy(F.col("source_file").alias("landing_file")).agg(F.count(F.lit(1)).alias("rows"))
+    if files_path is not None:
+        files.write.mode("overwrite").parquet(files_path)
+        files = spark.read.parquet(files_path)
     return LakehousePublish(table_path, files)
 
 
@@ -369,8 +382,6 @@ def movie_elt_job(spark: SparkSession, movies_path: str, ratings_path: str, outp
     """Movie and rating landing feeds (JSON array files) joined on user_id, as Parquet."""
     movie_fields = [f for f in MOVIES.fields if f.name != "landing_file"]
     rating_fields = [f for f in RATINGS.fields if f.name != "landing_file"]
-    from pyspark.sql.types import StructType
-
     movies = read_json_batches(spark, movies_path, StructType(movie_fields))
     ratings = read_json_batches(spark, ratings_path, StructType(rating_fields))
     movie_ratings(movies, ratings).write.mode("overwrite").parquet(output_path)
@@ -403,20 +414,25 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 PROMOTION_KEY = ("landing_file", "line_no")
+RUN = "run_id"
 
 
-def pending_files(spark: SparkSession, landing_path: str, ledger_path: str, glob: str = "*") -> list[str]:
-    """Landed files not yet in the ledger (paths; names only reach the driver)."""
-    from lakeshore.sources.files import file_manifest
+def each_new_batch(
+    spark: SparkSession, landing_path: str, schema: StructType, checkpoint_path: str, handle: Callable[[DataFrame, int], None]
+) -> None:
+    """Calls ``handle`` with the records of files that landed since the last call, if any.
 
-    landed = file_manifest(spark, landing_path, glob).select("path", "name")
-    if table_exists(spark, ledger_path):
-        done = spark.read.parquet(ledger_path).select(F.col("file").alias("name"))
-        landed = landed.join(done, "name", "left_anti")
-    return [r["path"] for r in landed.select("path").collect()]
+    The checkpoint remembers which files were read. After a failure the same
+    files come again under the same batch number. ``landing_file`` is the
+    name of the file that a record stands in.
+    """
+    records = landing_stream(spark, landing_path, record_schema(schema)).select(*schema.fieldNames())
+    run_stream(records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path))
 
 
-RUN = "run_id"
+def _replace_run(rows: DataFrame, path: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(RUN).parquet(path)
 
 
 def promote_zone_job(
@@ -429,35 +445,48 @@ def promote_zone_job(
 ) -> int:
     """Carries newly landed business files to the processing zone.
 
-    Only files missing from the ledger are read, so a run costs the size of
+    Only files that no earlier run read are read, so a run costs the size of
     what is new. A line read twice is promoted once. The run's rows are
-    appended under their own ``run_id`` partition, and the ledger entries
-    naming the run are written afterwards: they are the commit. A crash
-    before the commit leaves rows that readers (``read_promoted``) ignore,
-    and the next run promotes those files again. With ``retire`` the files
-    are also recorded as retired in ``retired_path`` after the commit.
-    Returns the number of files promoted.
+    stored under their own ``run_id`` partition, and the ledger entries of
+    its files are written afterwards: they are the commit. A crash before the
+    commit leaves rows that readers (``read_promoted``) ignore, and the next
+    run replaces them. With ``retire`` all promoted files are then recorded as
+    retired in ``retired_path``. Returns the number of files promoted.
     """
-    new_files = pending_files(spark, landing_path, ledger_path)
-    if not new_files:
+    if retire and retired_path is None:
+        raise ValueError("retire=True needs retired_path")
+    runs: list[str] = []
+
+    def promote(batch: DataFrame, number: int) -> None:
+        run = f"run-{number:06d}"
+        _replace_run(batch.dropDuplicates(list(PROMOTION_KEY)).withColumn(RUN, F.lit(run)), processing_path)
+        written = spark.read.parquet(processing_path).filter(F.col(RUN) == run)
+        files = written.groupBy("landing_file", RUN).agg(F.count(F.lit(1)).alias("lines"))
+        _replace_run(files.withColumn("promoted_at", F.current_timestamp()), ledger_path)
+        runs.append(run)
+
+    each_new_batch(spark, landing_path, BUSINESSES, join_path(ledger_path, "_progress"), promote)
+    if not table_exists(spark, ledger_path):
         return 0
-    run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    landed = read_json_lines(spark, new_files, BUSINESSES, source_column=None)
-    lines = landed.dropDuplicates(list(PROMOTION_KEY)).withColumn(RUN, F.lit(run_id))
-    lines.write.mode("append").partitionBy(RUN).parquet(processing_path)
-    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in new_files]
-    files = spark.createDataFrame([(n,) for n in names], "file string")
-    files.select("file", F.lit("zone_promotion").alias("job"), F.current_timestamp().alias("promoted_at"),
-                 F.lit(run_id).alias(RUN)).write.mode("append").parquet(ledger_path)
+    ledger = spark.read.parquet(ledger_path)
     if retire:
-        if retired_path is None:
-            raise ValueError("retire=True needs retired_path")
-        record_retired(spark, files, retired_path, "zone_promotion")
-    return len(new_files)
+        record_retired(spark, ledger.select(F.col("landing_file").alias("file")), retired_path, "zone_promotion")
+    return ledger.filter(F.col(RUN).isin(runs)).count()
+
+
+def promotion_ledger(spark: SparkSession, ledger_path: str, retired_path: str | None = None) -> DataFrame:
+    """Every promoted file with its run, lines and time, and when it was retired (null if it was not)."""
+    promoted = spark.read.parquet(ledger_path).select("landing_file", F.col(RUN).alias("run"), "lines", "promoted_at")
+    if retired_path is None or not table_exists(spark, retired_path):
+        return promoted.withColumn("retired_at", F.lit(None).cast("timestamp"))
+    retired = spark.read.parquet(retired_path).filter("job = 'zone_promotion'")
+    return promoted.join(retired.select(F.col("file").alias("landing_file"), "retired_at"), "landing_file", "left")
 
 
 def read_promoted(spark: SparkSession, processing_path: str, ledger_path: str) -> DataFrame:
     """The processing zone's committed lines (runs recorded in the ledger)."""
+    if not table_exists(spark, ledger_path):
+        return spark.createDataFrame([], BUSINESSES)
     committed = spark.read.parquet(ledger_path).select(RUN).distinct()
     rows = spark.read.parquet(processing_path)
     return rows_for_keys(rows, committed, RUN).select(*BUSINESSES.fieldNames())
@@ -478,29 +507,27 @@ def upsert_landed_files_job(
     """Merges landed files into a curated table keyed by ``key``; newest wins.
 
     ``layout`` is 'lines' (JSON Lines) or 'array' (one JSON array per file).
-    With ``ledger_path``, ``files`` names a landing folder and only files not
-    yet in the ledger are merged; they are recorded after the merge, and a
-    crash in between only means they are merged again, which changes
-    nothing. Returns the number of files merged (or -1 without a ledger).
+    With ``ledger_path``, ``files`` names a landing folder, and only files
+    that no earlier run merged are read; the ledger folder remembers them. A
+    crash before that only means they are merged again, which changes
+    nothing. Returns the number of files merged that hold records (or -1
+    without a ledger).
     """
     if ledger_path is not None:
-        files = pending_files(spark, files, ledger_path)
-        if not files:
-            return 0
+        merged: list[int] = []
+
+        def merge(batch: DataFrame, _: int) -> None:
+            merge_into(spark, batch.drop(*drop), table_path, key, "dt_current_timestamp", tiebreak_smallest, buckets)
+            merged.append(batch.select("landing_file").distinct().count())
+
+        each_new_batch(spark, files, schema, ledger_path, merge)
+        return sum(merged)
     if layout == "array":
         df = read_json_batches(spark, files, schema, source_column=None)
     else:
         df = read_json_lines(spark, files, schema, source_column=None)
-    if drop:
-        df = df.drop(*drop)
-    merge_into(spark, df, table_path, key, "dt_current_timestamp", tiebreak_smallest, buckets)
-    if ledger_path is None:
-        return -1
-    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in files]
-    spark.createDataFrame([(n,) for n in names], "file string").select(
-        "file", F.lit("upsert").alias("job"), F.current_timestamp().alias("merged_at")
-    ).write.mode("append").parquet(ledger_path)
-    return len(names)
+    merge_into(spark, df.drop(*drop), table_path, key, "dt_current_timestamp", tiebreak_smallest, buckets)
+    return -1
 
 
 def business_upsert_job(spark: SparkSession, files, table_path: str, ledger_path: str | None = None) -> int:
