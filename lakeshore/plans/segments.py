@@ -214,25 +214,33 @@ def build_best_sellers(activity: DataFrame, k: int = 10) -> DataFrame:
 
 
 def build_restaurant_customers(activity: DataFrame, members: DataFrame) -> DataFrame:
-    """Visits and first visit per (restaurant, known customer)."""
+    """Visits and first visit per (restaurant, known customer).
+
+    Visits are counted per pair before customers are looked up, so one with
+    very many visits is spread by restaurant and reaches the join as few rows.
+    """
     visits = distinct_rows(activity.filter(F.col("kind") == "restaurant"))
-    known = visits.join(members.select("user_id"), "user_id", "left_semi")
-    return known.groupBy("item_id", "user_id").agg(
+    per_pair = visits.groupBy("item_id", "user_id").agg(
         F.count(F.lit(1)).alias("visits"), F.min("dt_current_timestamp").alias("first_visit_ms")
     )
+    return per_pair.join(members.select("user_id"), "user_id", "left_semi").select(
+        "item_id", "user_id", "visits", "first_visit_ms"
+    )
 
 
 def build_favorite_company(activity: DataFrame, members: DataFrame) -> DataFrame:
-    """Per customer, the company searched most (ties to the smallest id)."""
+    """Per customer, the company searched most (ties to the smallest id).
+
+    Customers are looked up last, when each has one row left.
+    """
     searches = distinct_rows(activity.filter(F.col("kind") == "company"))
-    known = searches.join(members.select("user_id"), "user_id", "left_semi")
-    per_pair = known.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    per_pair = searches.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
     preference = F.struct((-F.col("n")).alias("n"), F.col("item_id").alias("i"))
     best = per_pair.groupBy("user_id").agg(
         F.min_by(F.struct("item_id", "n"), preference).alias("_best"),
         F.count(F.lit(1)).alias("companies"),
     )
-    return best.select(
+    return best.join(members.select("user_id"), "user_id", "left_semi").select(
         "user_id",
         F.col("_best.item_id").alias("item_id"),
         F.col("_best.n").alias("interactions"),
