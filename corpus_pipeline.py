@@ -17,7 +17,7 @@ from lakeshore.llm.storage import stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.keep_good(docs, quality.trusted_documents(spark, root))
+    return quality.keep_good(docs, quality.trusted_documents(spark, root), lang_col="lang")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

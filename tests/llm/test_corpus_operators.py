@@ -96,6 +96,24 @@ def test_quality_rejects_text_unlike_the_trusted(spark, empty):
     assert quality.judged(empty, empty).count() == 0
 
 
+def test_quality_rejects_well_formed_toxic_text(spark):
+    """Held-out clean and toxic documents in two languages, of which the trusted are mostly one."""
+    rnd = random.Random(9)
+    words = {lang: sentence(rnd, 80).split() for lang in ("en", "fr")}
+    insults = ["stupid", "idiot", "scum"]  # made up for the test
+    rows = []
+    for i in range(1600):
+        lang, toxic = ("en", "fr")[i % 2], i % 16 in (6, 7)
+        text = [rnd.choice(insults) if toxic and k % 25 == 0 else rnd.choice(words[lang]) for k in range(150)]
+        rows.append((i, " ".join(text), lang, toxic))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic boolean").repartition(4)
+    trusted = frame.filter("NOT toxic AND doc_id < 1000 AND (lang = 'en' OR doc_id % 3 = 0)")
+    kept = {r.doc_id for r in quality.keep_good(frame, trusted, lang_col="lang").collect()}
+    fresh = [r for r in rows if r[0] >= 1000]
+    assert sum(r[0] in kept for r in fresh if r[3]) <= 0.2 * sum(r[3] for r in fresh)
+    assert sum(r[0] in kept for r in fresh if not r[3]) >= 0.93 * sum(not r[3] for r in fresh)
+
+
 def test_connected_components(spark):
     edges = [(1, 2), (3, 2), (3, 4), (9, 8), (8, 9), (5, 5), (None, 1)] + [(k, k + 1) for k in range(100, 160)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
