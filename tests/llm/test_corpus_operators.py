@@ -176,6 +176,22 @@ def test_leaks_copies_and_paraphrases(spark, empty):
     assert decontamination.leaks(empty, bench).count() == decontamination.leaks(rows, bench.limit(0)).count() == 0
 
 
+def test_short_copies_are_found_among_thousands_of_items(spark):
+    rnd = random.Random(12)
+    vocabulary = sentence(rnd, 6000).split()
+    items = [" ".join(rnd.choices(vocabulary, k=rnd.randint(12, 40))) for _ in range(3000)]
+    texts = []
+    for item in items[:300]:
+        words = item.split()
+        for k in rnd.sample(range(len(words)), len(words) // 5):  # a fifth of the words is changed
+            words[k] = rnd.choice(vocabulary)
+        around = [" ".join(rnd.choices(vocabulary, k=50)) for _ in range(4)]
+        texts += [f"{around[0]} {item} {around[1]}", f"{around[2]} {' '.join(words)} {around[3]}"]
+    rows = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)
+    found = decontamination.leaks(rows, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i // 2) for i in range(600)]
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_model_sums_to_one_and_beats_single_words(spark, order):
     rnd = random.Random(8)
