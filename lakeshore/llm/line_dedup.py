@@ -1,12 +1,13 @@
 """Line dedup by pairwise alignment.
 
-Every line that several documents hold points each later one at its first
-holder, so frequent lines add one pair per document and never all pairs. A
-pair is kept when the lines found this way are long enough together that they
-are hardly shared by chance: rare text, and not a common short line. The two
-documents are aligned line by line with patience diff, and runs of aligned
-lines of at least ``MIN_CHARS`` characters go from the later document. The
-first holder of a line always keeps it.
+From and up to every line, the shortest run of consecutive lines with at least
+``MIN_CHARS`` characters is hashed: long enough to be hardly shared by chance.
+A run that several documents hold points each later one at its first holder,
+so frequent runs add one pair per document and never all pairs. Such runs cover
+every line of every passage that an earlier document holds, even if parts of it
+were first seen in different ones. The two documents are aligned line by line
+with patience diff, and the runs, and all aligned ones of that length, go from
+the later document. The first holder of a run always keeps it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def _numbered(lines: list[int]) -> list[tuple[int, int]]:
     return out
 
 
-def _longest_rising(values: list[int]) -> list[int]:
+def longest_rising(values: list[int]) -> list[int]:
     """Indices of a longest strictly rising subsequence, by patience sorting."""
     tops: list[int] = []
     piles: list[int] = []
@@ -62,7 +64,7 @@ def aligned_runs(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
     left = [(i, place[line]) for i, line in enumerate(_numbered(later)) if line in place]
     runs = []
     while left:
-        chosen = [left[k] for k in _longest_rising([j for _, j in left])]
+        chosen = [left[k] for k in longest_rising([j for _, j in left])]
         start = 0
         for k in range(1, len(chosen) + 1):
             if k == len(chosen) or chosen[k] != (chosen[k - 1][0] + 1, chosen[k - 1][1] + 1):
@@ -73,16 +75,51 @@ def aligned_runs(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
     return runs
 
 
+def shortest_runs(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of the shortest runs of ``min_chars`` characters from and up to each line."""
+    n, total = len(sizes), np.r_[0, np.cumsum(sizes)]
+    ends = np.searchsorted(total, total[:-1] + min_chars)
+    starts = np.searchsorted(total, total[1:] - min_chars, side="right") - 1
+    runs = np.r_[np.stack([np.arange(n), ends], 1)[ends <= n], np.stack([starts, np.arange(1, n + 1)], 1)[starts >= 0]]
+    start, end = np.unique(runs, axis=0).T
+    # Sums of hashes times powers of an odd number; its inverse takes the place in the text out again.
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(n, _ODD, np.uint64)])
+    inverse = np.cumprod(np.r_[np.uint64(1), np.full(n, pow(_ODD, -1, 1 << 64), np.uint64)])
+    sums = np.r_[np.uint64(0), np.cumsum(hashes.view(np.uint64) * powers[:-1])]
+    return ((sums[end] - sums[start]) * inverse[start]).view(np.int64), start, end
+
+
+_ODD = 0x9E3779B97F4A7C15
+
+
+def _runs(min_chars: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [np.empty(0, np.int64)], [(np.empty(0, np.int64),) * 3]
+            for i, (hashes, sizes) in enumerate(zip(batch.column("hashes"), batch.column("sizes"), strict=True)):
+                hashes, sizes = hashes.values.to_numpy(), sizes.values.to_numpy()
+                found.append(shortest_runs(hashes[sizes > 0], sizes[sizes > 0].astype(np.int64), min_chars))
+                rows.append(np.full(len(found[-1][0]), i))
+            own = pa.array(np.concatenate(rows))
+            hashes, start, end = (np.concatenate(column) for column in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(own), batch.column("digest").take(own), pa.array(hashes), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                ["id", "digest", "hash", "start", "end"],
+            )
+
+    return run
+
+
 def _common_blocks(min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(name) for name in ("hashes", "sizes", "others"))
+            columns = (batch.column(name) for name in ("hashes", "sizes", "others", "runs"))
             found = []
-            for hashes, sizes, others in zip(*columns, strict=True):
+            for hashes, sizes, others, runs in zip(*columns, strict=True):
                 sizes = sizes.as_py()
                 full = [i for i, size in enumerate(sizes) if size]  # blank lines take no part
                 hashes, others = hashes.as_py(), others.as_py()
-                own: list[int] = []
+                own = [i for run in runs.as_py() for i in full[run["start"] : run["end"]]]
                 for a, b in aligned_runs([hashes[i] for i in full], others):
                     if sum(sizes[i] for i in full[a:b]) >= min_chars:
                         own += full[a:b]
@@ -111,25 +148,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.transform(line, lambda x: F.length(F.btrim(x, F.lit(_SPACES)))).alias("sizes"),
     )
     rows = stored(rows, "line-hashes")
+    kind = rows.schema["id"].dataType.simpleString()
     key = F.struct("id", "digest").alias("key")
-    lines = rows.select(key, F.explode(F.arrays_zip("hashes", "sizes")).alias("line")).select(
-        "key", F.col("line.hashes").alias("hash"), F.col("line.sizes").alias("size")
-    )
-    lines = lines.filter("size > 0")
-    first = lines.groupBy("hash").agg(F.min("key").alias("other"), F.max("key").alias("last")).filter("other < last")
+    runs = rows.mapInArrow(_runs(min_chars), f"id {kind}, digest long, hash long, start int, end int").select(key, "hash", "start", "end")
+    first = runs.groupBy("hash").agg(F.min("key").alias("other"), F.max("key").alias("last")).filter("other < last")
     pairs = (
-        lines.join(first.drop("last"), "hash")
+        runs.join(first.drop("last"), "hash")
         .filter("key > other")
         .groupBy("key", "other")
-        .agg(F.sum("size").alias("shared"))
-        .filter(F.col("shared") >= min_chars)
-        .select("key.id", "key.digest", "other")
+        .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+        .select("key.id", "key.digest", "other", "runs")
     )
     known = rows.dropDuplicates(["id", "digest"])
     others = known.select(key.alias("other"), F.expr("filter(hashes, (h, i) -> sizes[i] > 0)").alias("others"))
     both = pairs.join(known, ["id", "digest"]).join(others, "other")
-    kind = rows.schema["id"].dataType.simpleString()
-    found = both.select("id", "digest", F.col("other.id").alias("other"), "hashes", "sizes", "others").mapInArrow(
+    found = both.select("id", "digest", F.col("other.id").alias("other"), "hashes", "sizes", "others", "runs").mapInArrow(
         _common_blocks(min_chars), f"id {kind}, digest long, other {kind}, lines array<int>"
     )
     return (

@@ -161,6 +161,16 @@ def test_line_dedup_keeps_the_first_holder(spark, empty):
     assert line_dedup.without_repeats(empty).count() == 0
 
 
+def test_line_dedup_finds_passages_first_seen_in_parts(spark):
+    rnd = random.Random(14)
+    a, b, c, d = (sentence(rnd, 10)[:45].ljust(45, "x") for _ in range(4))
+    passage = "\n".join((a, b, c, d))
+    texts = [f"{a}\nown", f"{b}\nmore", f"{c}\nthat", f"{d}\nrest", f"one\n{passage}\ntwo", f"three\n{passage}\n{a}"]
+    found = by_id(line_dedup.without_repeats(spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)))
+    assert [found[i].text for i in range(6)] == [*texts[:5], f"three\n{a}"]
+    assert found[5].sources == [4]
+
+
 def test_leaks_copies_and_paraphrases(spark, empty):
     rnd = random.Random(6)
     items = [sentence(rnd, 25) + ". " + sentence(rnd, 4) + "." for _ in range(20)]
