@@ -4,15 +4,23 @@ License names and opening passages are cut into overlapping pairs of words,
 and so is every document. A join on the pairs' hashes gives matches of a
 document position with a template position. Matches of one copy of a template
 share the difference of the two, a diagonal; small edits shift it a little.
-Votes are counted by diagonal, neighbouring diagonals merged, and a span
-counts if enough of the template's words stand there, or all of them for names.
+Votes are counted by diagonal and neighbouring diagonals merged. Each span found
+so is then compared with its template in order: it counts if enough of the
+template stands there, each place once, with the words that identify the
+license. Names must stand there whole.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.line_dedup import longest_rising
+
 # License names, which must be found word for word, by label.
 NAMES = {
     "mit": "mit license",
@@ -29,9 +37,21 @@ NOTICES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
     "cc": "this work is licensed under a creative commons attribution",
 }
+# Words of a notice without which it is not that license's.
+IDENTIFYING = {
+    "mit": "free of charge",
+    "apache": "apache license",
+    "gpl": "general public license",
+    "bsd": "redistribution and use",
+    "isc": "with or without fee",
+    "mpl": "mozilla public license",
+    "cc": "creative commons",
+}
 # Share of a notice's word pairs that a span needs, and how far an edit may shift a diagonal.
 MIN_SHARE = 0.6
 MAX_SHIFT = 4
+# Words that a copy of a template may take up, as a multiple of the template's.
+MAX_STRETCH = 1.5
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -47,14 +67,52 @@ def _pairs(words: Column) -> Column:
 
 
 def templates(spark: SparkSession, names: dict[str, str] = NAMES, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """One row for each word pair of the given templates."""
-    rows = [(label, exact, text) for exact, found in ((True, names), (False, notices)) for label, text in found.items()]
-    pairs = spark.createDataFrame(rows, "label string, exact boolean, text string").withColumn("words", F.split("text", " "))
+    """One row for each word pair of the given templates; ``needed`` has the places of the identifying pairs."""
+    rows = []
+    for exact, found in ((True, names), (False, notices)):
+        for label, text in found.items():
+            words, wanted = text.split(), [] if exact else IDENTIFYING[label].split()
+            start = next(i for i in range(len(words)) if words[i : i + len(wanted)] == wanted)
+            rows.append((label, exact, words, list(range(start, start + len(wanted) - 1))))
+    pairs = spark.createDataFrame(rows, "label string, exact boolean, words array<string>, needed array<int>")
     return pairs.select(
-        "label", "exact", (F.size("words") - 1).alias("size"), F.posexplode(_pairs(F.col("words"))).alias("place", "pair")
+        "label", "exact", "needed", (F.size("words") - 1).alias("size"), F.posexplode(_pairs(F.col("words"))).alias("place", "pair")
     ).filter("pair.b IS NOT NULL").withColumn("hash", F.xxhash64("pair"))
 
 
+def in_order(hits: list[tuple[int, int]], size: int, needed: set[int]) -> tuple[int, int]:
+    """The most template places that one stretch of text holds in order, and where it starts.
+
+    ``hits`` are places of the text with equal places of the template, which
+    has ``size`` pairs. Stretches without all ``needed`` places don't count.
+    """
+    # Places of one word fall, so a rising sequence has one of them at most.
+    hits = sorted(hits, key=lambda hit: (hit[0], -hit[1]))
+    starts, best = [at for at, _ in hits], (0, 0)
+    for i, at in enumerate(starts):
+        near = [place for _, place in hits[i : bisect_left(starts, at + MAX_STRETCH * size)]]
+        if len(set(near)) > best[0] and needed.issubset(near):
+            chain = [near[k] for k in longest_rising(near)]
+            if len(chain) > best[0] and needed.issubset(chain):
+                best = (len(chain), at)
+    return best
+
+
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes, needed, hits = (batch.column(name).to_pylist() for name in ("size", "needed", "hits"))
+        found = [in_order([(h["at"], h["place"]) for h in own], n, set(need)) for own, n, need in zip(hits, sizes, needed, strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id"),
+                batch.column("label"),
+                pa.array([at for _, at in found], pa.int32()),
+                pa.array([count / n for (count, _), n in zip(found, sizes, strict=True)], pa.float64()),
+            ],
+            ["id", "label", "first_word", "share"],
+        )
+
+
 def spans(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where the texts hold the templates in ``known``.
 
@@ -65,20 +123,23 @@ def spans(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: s
     pairs = docs.select(F.col(id_col).alias("id"), F.posexplode(_pairs(words_of(F.col(text_col)))).alias("at", "own"))
     pairs = pairs.withColumn("hash", F.xxhash64("own"))
     hits = pairs.join(F.broadcast(known), "hash").filter("own = pair")
-    votes = hits.groupBy("id", "label", "exact", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.countDistinct("place").alias("votes")
+    votes = hits.groupBy("id", "label", "exact", "size", "needed", (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.collect_set(F.struct("at", "place")).alias("hits")
     )
-    names = votes.filter("exact AND votes = size").select("id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("share"))
+    names = votes.filter("exact AND size(hits) = size").select("id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("share"))
     order = Window.partitionBy("id", "label").orderBy("diagonal")
     shifted = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT, F.lit(True)).cast("int")
     merged = (
         votes.filter("NOT exact")
         .withColumn("new", shifted)
         .withColumn("span", F.sum("new").over(order))
-        .groupBy("id", "label", "exact", "span")
-        .agg(F.max_by("diagonal", "votes").alias("first_word"), F.least(F.sum("votes") / F.first("size"), F.lit(1.0)).alias("share"))
+        .groupBy("id", "label", "size", "needed", "span")
+        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        .filter(F.size(F.array_distinct("hits.place")) >= MIN_SHARE * F.col("size"))
     )
-    return names.unionByName(merged.filter(F.col("share") >= MIN_SHARE).drop("span"))
+    kind = merged.schema["id"].dataType.simpleString()
+    notices = merged.mapInArrow(_verified, f"id {kind}, label string, first_word int, share double").filter(F.col("share") >= MIN_SHARE)
+    return names.unionByName(notices.withColumn("exact", F.lit(False)))
 
 
 def _joined(label: Column) -> Column:

@@ -286,6 +286,17 @@ def test_licenses(docs, spark, empty):
     assert licenses.labelled(empty).count() == 0 and licenses.labelled(docs).count() == docs.count()
 
 
+def test_license_notices_are_verified(spark):
+    texts = [
+        "This work is licensed under a proprietary agreement",
+        "This source code is subject to the terms of the MIT license",
+        "free of charge " * 8,
+        "This work is licensed under a Creative Commons Attribution",
+    ]
+    found = by_id(licenses.labelled(spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)))
+    assert [found[i].labels for i in range(4)] == ["", "mit", "", "cc"]
+
+
 def test_byte_bpe_equals_tiktoken(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
     with open(path, "rb") as file:
