@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lakeshore.llm.storage import mapped, new_file, open_output, shared_folder, stored
 from lakeshore.llm.words import WordHashes, mix, texts
 
-ORDER = 2
+ORDER = 3
 # N-grams held before they are reduced to distinct ones, and tokens scored at a time.
 BLOCK = 1_500_000
 # Stand for the start and the end of a text; white space is never a word.

@@ -233,6 +233,12 @@ def test_language_model_sums_to_one_and_beats_single_words(spark, order):
     assert row.score > row.base_score
 
 
+def test_language_model_sees_two_words_of_context(spark):
+    levels = language_model.trained(spark.createDataFrame([(i, ("a b c", "x b d")[i % 2], None, 1) for i in range(20)], SCHEMA))
+    found = by_id(language_model.scored(spark.createDataFrame([(0, "a b c", None, 1), (1, "a b d", None, 1)], SCHEMA), levels))
+    assert found[0].score > found[1].score + 0.1
+
+
 def test_shards_are_even_and_positions_gapless(spark, empty):
     rnd = random.Random(2)
     rows = [(i, "x" * rnd.randint(0, 400), None, 1) for i in range(3000)] + [(None, None, None, 1), (7, "é", None, 1)]
