@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions import date_from_text, epoch_millis_to_timestamp
+from lakeshore.operators.as_of import version_as_of
 from lakeshore.operators.merge import table_exists
-from lakeshore.operators.versions import latest_by_key
+from lakeshore.operators.versions import latest_by_key, one_per_key
 from lakeshore.plans.warehouse import CURRENT_ENTITIES_SQL
 from lakeshore.schemas import BUSINESSES
 from lakeshore.sources import raw
@@ -49,6 +50,16 @@ SELECT business_id, month, reviews, stars / reviews AS avg_stars,
 FROM m WINDOW w AS (PARTITION BY business_id ORDER BY month)
 """
 
+REVIEW_STORE_AS_OF_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id, dt_current_timestamp) * FROM reviews),
+b AS (SELECT DISTINCT ON (business_id, dt_current_timestamp) * FROM businesses)
+SELECT r.review_id, make_timestamp(r.dt_current_timestamp * 1000) AS landed_at, r.business_id, r.user_id,
+       r.stars AS review_stars, b.name AS store_name, b.city AS store_city, b.stars AS store_stars,
+       b.review_count AS store_review_count, b.is_open AS store_is_open,
+       make_timestamp(b.dt_current_timestamp * 1000) AS store_landed_at
+FROM r ASOF LEFT JOIN b ON r.business_id = b.business_id AND r.dt_current_timestamp >= b.dt_current_timestamp
+"""
+
 
 def merge_business_versions(spark: SparkSession, landing_path: str, versions_path: str) -> None:
     """Adds the business versions in landed files that ``versions_path`` does not hold yet.
@@ -117,3 +128,44 @@ def build_store_monthly_trend(reviews: DataFrame) -> DataFrame:
 def store_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Month by month, how many reviews each store gets and how its stars move."""
     return build_store_monthly_trend(raw.reviews(spark, root))
+
+
+def build_review_store_as_of(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Every landed version of a review with its store's record as it stood then.
+
+    Where no record of the store had landed yet, the store columns are null.
+    """
+    landed = one_per_key(
+        reviews.select("review_id", "dt_current_timestamp", "business_id", "user_id", "stars"),
+        ["review_id", "dt_current_timestamp"],
+    )
+    records = one_per_key(
+        businesses.select("business_id", "dt_current_timestamp", "name", "city", "stars", "review_count", "is_open"),
+        VERSION_KEY,
+    )
+    valid = version_as_of(landed, records, "business_id", "dt_current_timestamp")
+    stores = records.select(
+        "business_id",
+        F.col("dt_current_timestamp").alias("version"),
+        *[F.col(c).alias(f"store_{c}") for c in ("name", "city", "stars", "review_count", "is_open")],
+    )
+    # The store's record joins the few moments first, then these join the many reviews.
+    moments = valid.join(stores, ["business_id", "version"])
+    return landed.join(moments, VERSION_KEY, "left").select(
+        "review_id",
+        epoch_millis_to_timestamp("dt_current_timestamp").alias("landed_at"),
+        "business_id",
+        "user_id",
+        F.col("stars").alias("review_stars"),
+        "store_name",
+        "store_city",
+        "store_stars",
+        "store_review_count",
+        "store_is_open",
+        epoch_millis_to_timestamp("version").alias("store_landed_at"),
+    )
+
+
+def review_store_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed review with the record of its store that was valid when it landed."""
+    return build_review_store_as_of(raw.reviews(spark, root), raw.businesses(spark, root))
