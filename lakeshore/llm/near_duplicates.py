@@ -14,8 +14,11 @@ from the start, so later work is done once per class. Of every class:
    components.
 5. Where a bucket still holds several components, members outside the largest
    one are compared with the members of the others, so that no link is missed
-   because a bucket's first document was unlike both ends. Longer signatures
-   spare most of these pairs the full comparison.
+   because a bucket's first document was unlike both ends. For this, each
+   member notes once how its shingles differ from those of the largest
+   component's first document. Two such short lists tell exactly how much two
+   members share, so no text is read for a pair, and only the names of
+   components that belong together leave the comparison.
 
 Two texts at the threshold share no band with a chance below 1 in 10 million.
 """
@@ -38,20 +41,17 @@ from lakeshore.llm.words import WordHashes, mix, shingles, texts
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 SIMILARITY = 80  # percent
-# Minima of the longer signatures, for documents that resemble many others without being copies.
-LONG_HASHES = 1024
-_MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, LONG_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+_MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _EVEN_BITS = 0x5555555555555555
 _SIGNATURE = [f"s{k}" for k in range(HASHES // 32)]
-_LONG_SIGNATURE = [f"l{k}" for k in range(LONG_HASHES // 32)]
 
 
-def _minima(sets: np.ndarray, hashes: int) -> np.ndarray:
+def _minima(sets: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set of hashed shingles."""
-    least = np.full(hashes, np.iinfo(np.uint64).max, np.uint64)
-    step = (1 << 18) // hashes
+    least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
+    step = (1 << 18) // HASHES
     for start in range(0, len(sets), step):
-        np.minimum(least, (_MULTIPLIERS[:hashes, None] * sets[None, start : start + step]).min(axis=1), out=least)
+        np.minimum(least, (_MULTIPLIERS[:, None] * sets[None, start : start + step]).min(axis=1), out=least)
     return least >> np.uint64(20)
 
 
@@ -74,7 +74,7 @@ def _signatures(size: int):
                     bands.append([])
                     packed.append(np.zeros(4, np.int64))
                     continue
-                minima = _minima(own, HASHES)
+                minima = _minima(own)
                 keys = np.arange(BANDS, dtype=np.uint64)
                 for column in minima.reshape(BANDS, ROWS).T:
                     keys = mix(keys, column)
@@ -91,38 +91,18 @@ def _signatures(size: int):
     return run
 
 
-def _long_signatures(texts_of: DataFrame, size: int) -> DataFrame:
-    """Column ``node`` and the long signature of each text in ``id``, ``text``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [_low_bits(_minima(shingles(hashes.of(t.lower().split()), size), LONG_HASHES)) for t in texts(batch.column(1))]
-            bits = np.array(found, np.int64).reshape(-1, len(_LONG_SIGNATURE))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(column) for column in bits.T)], ["node", *_LONG_SIGNATURE]
-            )
-
-    kind = texts_of.schema["id"].dataType.simpleString()
-    return texts_of.mapInArrow(run, f"node {kind}, " + ", ".join(f"{name} long" for name in _LONG_SIGNATURE))
-
-
-def _alike(a: str, b: str, similarity: int, names: list[str] = _SIGNATURE, errors: int = 6) -> Column:
-    """Whether the signatures of ``a`` and ``b`` allow for the wanted similarity.
-
-    ``errors``: standard errors that an estimate may lie below it.
-    """
-    hashes = 32 * len(names)
+def _alike(a: str, b: str, similarity: int) -> Column:
+    """Whether the signatures of ``a`` and ``b`` allow for the wanted similarity, give or take six standard errors."""
     different = sum(
         F.bit_count(
             F.expr(f"({a}.{s} ^ {b}.{s}) | shiftrightunsigned({a}.{s} ^ {b}.{s}, 1)").bitwiseAND(F.lit(_EVEN_BITS))
         )
-        for s in names
+        for s in _SIGNATURE
     )
     chance = 0.25  # that two unequal minima agree in two bits
     wanted = chance + (1 - chance) * similarity / 100
-    least = wanted - errors * math.sqrt(wanted * (1 - wanted) / hashes)
-    return F.lit(hashes) - different >= F.lit(math.floor(least * hashes))
+    least = wanted - 6 * math.sqrt(wanted * (1 - wanted) / HASHES)
+    return F.lit(HASHES) - different >= F.lit(math.floor(least * HASHES))
 
 
 def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, similarity: int) -> DataFrame:
@@ -154,6 +134,50 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, similarity: int) ->
     return stored(found, "links")
 
 
+def _differences(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """How the shingles of each ``node`` differ from those of the ``centre`` it is paired with.
+
+    Adds ``n`` and ``centre_n``, the sizes of both sets, and the shingles that
+    the node has in addition (``added``) and that it lacks (``lacking``).
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        last, centre = None, None
+        for batch in batches:
+            found = []
+            for text, middle in zip(texts(batch.column(2)), texts(batch.column(3)), strict=True):
+                if middle != last:  # rows of one centre mostly follow each other
+                    last, centre = middle, shingles(hashes.of(middle.lower().split()), size)
+                own = shingles(hashes.of(text.lower().split()), size)
+                more, less = (np.setdiff1d(x, y, True).view(np.int64) for x, y in ((own, centre), (centre, own)))
+                found.append((len(own), len(centre), more, less))
+            columns = list(zip(*found, strict=True)) or [(), (), (), ()]
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
+                ["node", "centre", "n", "centre_n", "added", "lacking"],
+            )
+
+    wanted = pairs.select(F.explode(F.array("node", "centre")).alias("id")).distinct()
+    content = stored(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "bucket-texts")
+    both = pairs.join(content.select(F.col("id").alias("node"), "text"), "node").join(
+        content.select(F.col("id").alias("centre"), F.col("text").alias("middle")), "centre"
+    )
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"node {kind}, centre {kind}, n long, centre_n long, added array<long>, lacking array<long>"
+    return stored(both.select("node", "centre", "text", "middle").mapInArrow(run, schema), "differences")
+
+
+def _linked(a: str, b: str, similarity: int) -> Column:
+    """Whether two nodes are similar enough, from their differences to one centre."""
+    both_lack = F.size(F.array_intersect(f"{a}.lacking", f"{b}.lacking"))
+    kept = F.col(f"{a}.centre_n") - F.size(f"{a}.lacking") - F.size(f"{b}.lacking") + both_lack
+    common = kept + F.size(F.array_intersect(f"{a}.added", f"{b}.added"))
+    either = F.col(f"{a}.n") + F.col(f"{b}.n") - common
+    return 100 * common >= similarity * either
+
+
 def classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, similarity: int = SIMILARITY
 ) -> DataFrame:
@@ -210,26 +234,18 @@ def classes(
     mixed = parts.groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
     )
-    mixed = placed.join(mixed.filter("parts > 1"), "band").join(nodes, "node")
+    mixed = placed.join(mixed.filter("parts > 1").withColumnRenamed("largest", "centre"), "band")
     mixed = stored(mixed, "mixed-buckets")
-    named = mixed.select(F.col("node").alias("id")).distinct()
-    longer = _long_signatures(rows.join(named, "id", "left_semi").dropDuplicates(["id"]), shingle_words)
-    mixed = mixed.join(stored(longer, "long-signatures"), "node")
-    a, b = mixed.filter("component != largest").alias("a"), mixed.alias("b")
-    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
-    # Of the buckets that two documents share, the first one names the pair.
-    named_here = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
-    third = a.join(
-        b,
-        (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.component") != F.col("b.component"))
-        & once
-        & _alike("a", "b", similarity)
-        & _alike("a", "b", similarity, _LONG_SIGNATURE, 5)
-        & named_here,
-    ).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
-    more = _confirmed(stored(third, "pairs"), rows, shingle_words, similarity)
-    found = connected_components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.drop("share")))
+    differences = _differences(mixed.select("node", "centre").distinct(), rows, shingle_words)
+    mixed = mixed.join(signatures, "node").join(differences, ["node", "centre"])
+    outside = mixed.filter("component != centre")
+    a, b = outside.alias("a"), mixed.filter("component = centre").alias("b")
+    similar = (F.col("a.band") == F.col("b.band")) & _alike("a", "b", similarity) & _linked("a", "b", similarity)
+    inwards = a.join(b, similar, "left_semi").select(F.col("component").alias("u"), F.col("centre").alias("v"))
+    others = a.join(outside.alias("b"), similar & (F.col("a.component") < F.col("b.component")))
+    others = others.select(F.col("a.component").alias("u"), F.col("b.component").alias("v"))
+    more = inwards.distinct().unionByName(others.distinct())
+    found = connected_components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more))
 
     named = same.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
