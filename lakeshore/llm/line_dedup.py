@@ -5,9 +5,12 @@ From and up to every line, the shortest run of consecutive lines with at least
 A run that several documents hold points each later one at its first holder,
 so frequent runs add one pair per document and never all pairs. Such runs cover
 every line of every passage that an earlier document holds, even if parts of it
-were first seen in different ones. The two documents are aligned line by line
-with patience diff, and the runs, and all aligned ones of that length, go from
-the later document. The first holder of a run always keeps it.
+were first seen in different ones.
+
+The runs only name the pairs. The two documents of a pair are then aligned line
+by line with patience diff, and what goes from the later one are the aligned
+blocks of at least ``MIN_CHARS`` characters. The first holder of a run always
+keeps it.
 """
 
 from __future__ import annotations
@@ -55,24 +58,51 @@ def longest_rising(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def aligned_runs(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
-    """Ranges of ``later`` that equal consecutive lines of ``earlier``, in order of discovery.
+def aligned_blocks(
+    later: list[int], earlier: list[int], sizes: list[int], runs: list[tuple[int, int]], min_chars: int
+) -> list[tuple[int, int]]:
+    """Ranges of ``later`` of at least ``min_chars`` characters that equal consecutive lines of ``earlier``.
 
-    What one alignment leaves over is aligned again, so moved blocks are found too.
+    Lines that match in order anchor the alignment, and each anchor grows as
+    far as the lines around it are equal. Passages that moved or repeat lie off
+    that path: ``runs`` that are not covered yet are anchored at their line
+    that is rarest in ``earlier``.
     """
+    total = np.r_[0, np.cumsum(sizes)].tolist()
+    covered = bytearray(len(later))
+    blocks = []
+
+    def align(i: int, j: int) -> int:
+        start, end = i, i + 1
+        while start and j - i + start and later[start - 1] == earlier[j - i + start - 1]:
+            start -= 1
+        while end < len(later) and j - i + end < len(earlier) and later[end] == earlier[j - i + end]:
+            end += 1
+        if total[end] - total[start] >= min_chars:
+            blocks.append((start, end))
+            covered[start:end] = b"\1" * (end - start)
+        return end
+
     place = {line: j for j, line in enumerate(_numbered(earlier))}
-    left = [(i, place[line]) for i, line in enumerate(_numbered(later)) if line in place]
-    runs = []
-    while left:
-        chosen = [left[k] for k in longest_rising([j for _, j in left])]
-        start = 0
-        for k in range(1, len(chosen) + 1):
-            if k == len(chosen) or chosen[k] != (chosen[k - 1][0] + 1, chosen[k - 1][1] + 1):
-                runs.append((chosen[start][0], chosen[k - 1][0] + 1))
-                start = k
-        gone = set(chosen)
-        left = [pair for pair in left if pair not in gone]
-    return runs
+    shared = [(i, place[line]) for i, line in enumerate(_numbered(later)) if line in place]
+    done = 0
+    for i, j in (shared[k] for k in longest_rising([j for _, j in shared])):
+        if i >= done:
+            done = align(i, j)
+
+    places: dict[int, list[int]] = {}
+    for start, end in runs:
+        if all(covered[start:end]):
+            continue
+        if not places:
+            for j, line in enumerate(earlier):
+                places.setdefault(line, []).append(j)
+        anchor = min(range(start, end), key=lambda i: len(places.get(later[i], ())))
+        for j in places.get(later[anchor], ()):
+            align(anchor, j)
+            if all(covered[start:end]):
+                break
+    return blocks
 
 
 def shortest_runs(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,13 +146,12 @@ def _common_blocks(min_chars: int):
             columns = (batch.column(name) for name in ("hashes", "sizes", "others", "runs"))
             found = []
             for hashes, sizes, others, runs in zip(*columns, strict=True):
-                sizes = sizes.as_py()
+                hashes, sizes = hashes.as_py(), sizes.as_py()
                 full = [i for i, size in enumerate(sizes) if size]  # blank lines take no part
-                hashes, others = hashes.as_py(), others.as_py()
-                own = [i for run in runs.as_py() for i in full[run["start"] : run["end"]]]
-                for a, b in aligned_runs([hashes[i] for i in full], others):
-                    if sum(sizes[i] for i in full[a:b]) >= min_chars:
-                        own += full[a:b]
+                named = [(run["start"], run["end"]) for run in runs.as_py()]
+                later, weights = [hashes[i] for i in full], [sizes[i] for i in full]
+                blocks = aligned_blocks(later, others.as_py(), weights, named, min_chars)
+                own = [i for a, b in blocks for i in full[a:b]]
                 found.append(own)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in ("id", "digest", "other")), pa.array(found, pa.list_(pa.int32()))],
