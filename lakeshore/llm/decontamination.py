@@ -6,8 +6,6 @@
    compared with the item passages of about their length by cosine, so that
    the words around a short item don't hide it. What both share as meaning-bearing
    words stands out even if the words between them changed.
-   Every copy holds at least two of a passage's rarest words, so places with
-   two of these are candidates as well, and no copy depends on the cosine.
 3. Each candidate is checked by the longest common subsequence of words. A
    passage that keeps most words in order is a copy; one that keeps fewer is
    a paraphrase, and counts only if the item's answer is there as well.
@@ -208,41 +206,11 @@ class _Search:
         self.masks = [_masks(words) for words in items]
         sums = np.array([self.vectors[words].sum(axis=0) for words in items], np.float32)
         sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        self.items, self.reach = sums, np.array(self.sizes, np.int64) + MARGIN
+        self.items = sums
         # Passages by the steps that their windows are wide.
         widths = np.array([max(2, -(-size // STEP)) for size in self.sizes], np.int64)
         self.by_width = {int(w): (own := np.flatnonzero(widths == w), np.ascontiguousarray(sums[own].T)) for w in np.unique(widths)}
 
-        self.first, self.seeds = self._rarest(items)
-
-    def _rarest(self, items: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        """For each word the passages that it is a seed of, from ``first[word]`` on.
-
-        A copy may lack some words of a passage; with two more than that as
-        seeds, the rarest, it holds at least two of them.
-        """
-        common = np.bincount([w for words in items for w in set(words)], minlength=len(self.vectors))
-        pairs = []
-        for item, words in enumerate(items):
-            lacking = sum(k / len(words) >= COPIED for k in range(len(words)))
-            seeds = sorted(words, key=lambda w: (common[w], w))[: lacking + 2]
-            # The only word of a passage counts twice.
-            pairs += [(w, item) for w in (set(seeds) if len(words) > 1 else seeds * 2)]
-        found = np.array(sorted(pairs), np.int64).reshape(-1, 2)
-        return np.searchsorted(found[:, 0], np.arange(len(self.vectors) + 1)), found[:, 1]
-
-    def _seeded(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Passages with the ranges of words around two of their seeds."""
-        counts = self.first[words + 1] - self.first[words]
-        at = np.repeat(np.arange(len(words)), counts)
-        item = self.seeds[np.arange(len(at)) + np.repeat(self.first[words] - np.cumsum(counts) + counts, counts)]
-        order = np.argsort(item, kind="stable")
-        at, item = at[order], item[order]
-        reach = self.reach[item]
-        close = np.flatnonzero((item[1:] == item[:-1]) & (at[1:] - at[:-1] < reach[1:]))
-        starts, ends = np.maximum(at[close + 1] - reach[close] + 1, 0), at[close] + reach[close]
-        yield from zip(item[close].tolist(), starts.tolist(), ends.tolist(), strict=True)
-
     def _similar(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Passages with the ranges of words around windows of like meaning."""
         windows = np.add.reduceat(self.vectors[words], np.arange(0, len(words), STEP), axis=0)
@@ -260,17 +228,16 @@ class _Search:
         if not len(words):
             return []
         best: dict[int, tuple[int, float, float]] = {}
-        for candidates in (self._seeded(words), self._similar(words)):
-            for item, start, end in candidates:
-                if item in best and best[item][1] == 1:
-                    continue
-                size, near = self.sizes[item], words[start:end].tolist()
-                share = common_in_order(self.masks[item], size, near) / size
-                if share >= COPIED or share >= PARAPHRASED and self._answered(item, near):
-                    if item not in best or share > best[item][1]:
-                        place = self.vectors[near].sum(axis=0)
-                        cosine = float(place @ self.items[item] / max(np.linalg.norm(place), 1e-9))
-                        best[item] = (item, share, cosine)
+        for item, start, end in self._similar(words):
+            if item in best and best[item][1] == 1:
+                continue
+            size, near = self.sizes[item], words[start:end].tolist()
+            share = common_in_order(self.masks[item], size, near) / size
+            if share >= COPIED or share >= PARAPHRASED and self._answered(item, near):
+                if item not in best or share > best[item][1]:
+                    place = self.vectors[near].sum(axis=0)
+                    cosine = float(place @ self.items[item] / max(np.linalg.norm(place), 1e-9))
+                    best[item] = (item, share, cosine)
         return list(best.values())
 
     def _answered(self, item: int, near: list[int]) -> bool:
