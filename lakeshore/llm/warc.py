@@ -87,7 +87,7 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     ``original`` is the largest id with the same payload of at least
     ``min_bytes`` bytes where that is another row's, else null. Null html is
-    an empty payload.
+    an empty payload. Rows without an id point at a row that has one.
     """
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
@@ -96,7 +96,7 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     # A payload may make up much of the crawl, so its rows are joined in several tasks.
     same = same.filter("n > 1").select("digest", "largest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     joined = rows.withColumn("salt", F.pmod(F.hash("page", "url"), F.lit(SALTS))).join(same, ["digest", "salt"], "left")
-    return joined.select("page", "url", "payload", F.when(F.col("largest") != F.col("page"), F.col("largest")).alias("original"))
+    return joined.select("page", "url", "payload", F.when(~F.col("largest").eqNullSafe(F.col("page")), F.col("largest")).alias("original"))
 
 
 def written(rows: DataFrame, folder: str) -> DataFrame:

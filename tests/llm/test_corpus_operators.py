@@ -171,6 +171,31 @@ def test_line_dedup_finds_passages_first_seen_in_parts(spark):
     assert found[5].sources == [4]
 
 
+def test_alignment_finds_every_common_block():
+    """Short documents of few different lines, so that passages move, repeat and overlap."""
+    rnd = random.Random(1)
+    for _ in range(3000):
+        kinds = rnd.choice([2, 4, 8, 20])
+        later, earlier = ([rnd.randrange(kinds) for _ in range(rnd.randint(1, 14))] for _ in range(2))
+        sizes = [10 + line % 7 for line in later]
+        wanted, runs = set(), []
+        for start in range(len(later)):
+            for end in range(start + 1, len(later) + 1):
+                own = later[start:end]
+                if sum(sizes[start:end]) >= 30 and any(earlier[j : j + len(own)] == own for j in range(len(earlier))):
+                    wanted |= set(range(start, end))
+                    if sum(sizes[start + 1 : end]) < 30 or sum(sizes[start : end - 1]) < 30:
+                        runs.append((start, end))
+        blocks = line_dedup.aligned_blocks(later, earlier, sizes, runs, 30)
+        assert {i for start, end in blocks for i in range(start, end)} == wanted
+
+
+def test_repeated_passage_goes_from_the_later_document(spark):
+    passage = "\n".join(sentence(random.Random(2), 20) for _ in range(3))
+    rows = spark.createDataFrame([(1, passage, "x", 1), (2, f"own\n{passage}", "x", 1)], SCHEMA)
+    assert by_id(line_dedup.without_repeats(rows))[2].text == "own"
+
+
 def test_leaks_copies_and_paraphrases(spark, empty):
     rnd = random.Random(6)
     items = [sentence(rnd, 25) + ". " + sentence(rnd, 4) + "." for _ in range(20)]
@@ -265,6 +290,9 @@ def test_archives_round_trip(spark):
         assert found[page].payload_bytes == len(payload)
         assert found[page].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
     assert bytes(found[5].payload) == rows[4][2].encode()
+    unnamed = spark.createDataFrame([(None, "u", "same"), (7, "u", "same"), (None, "u", "other")], pages.schema)
+    found = warc.archived(unnamed, storage.shared_folder(spark, "warc-test")).collect()
+    assert sorted((r.record_type, r.refers_to or 0) for r in found) == [("response", 0), ("response", 0), ("revisit", 7)]
     assert warc.archived(pages.limit(0), storage.shared_folder(spark, "warc-test")).count() == 0
 
 
@@ -323,3 +351,35 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, root):
         assert kept.columns == docs.columns and 0.8 * docs.count() < kept.count() <= docs.count()
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, root).count() == docs.count()
+
+
+def test_pipeline_with_odd_rows(spark, tmp_path):
+    """Nulls, repeated rows, an edited copy and an empty table; every stage has something to do."""
+    rnd = random.Random(21)
+    vocabulary = sentence(rnd, 400).split()
+    prose = ["\n".join(" ".join(rnd.choices(vocabulary, k=20)) for _ in range(8)) for _ in range(30)]
+    copy = prose[3].split(" ")
+    copy[70] = "changed"
+    leak = " ".join(rnd.choices(vocabulary, k=30))
+    texts = [*prose, " ".join(copy), f"{prose[5]}\n{leak}\n{prose[6][:200]} end", None, "", "too short", prose[0]]
+    rows = [(i, t, "en" if i % 2 else None, None if i % 3 else "s", None if t is None else len(t)) for i, t in enumerate(texts)] + [(None, "no id " * 3, None, None, 0)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    tables = {
+        "documents": spark.createDataFrame([*rows, rows[1]], schema),
+        "labels": spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int"),
+        "benchmark": spark.createDataFrame([("b1", leak), (None, None)], "item_id string, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    docs, seen = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = storage.stored(stage(spark, docs, str(tmp_path)), "stage")
+        seen[name] = {r.doc_id for r in docs.collect()}
+    assert not {32, 33, 34, None} & seen["quality rules"] and {30, 31, 35} <= seen["quality rules"]
+    assert not {30, 35} & seen["near duplicates"]  # no rest of a copy stays
+    assert 31 not in seen["benchmark decontamination"]
+    assert set(range(30)) <= seen["benchmark decontamination"]
+    tables["documents"].limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    for name in ("labels", "benchmark"):
+        tables[name].write.parquet(f"{tmp_path}/empty/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
