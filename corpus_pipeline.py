@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept and is stored
 before the next one starts, so a run can be followed, and resumed, by stage.
+
+Documents without text or with an empty one go in the first stage. Rows that
+share an id and a text count as one document and stay or go together. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,15 +19,20 @@ from lakeshore.llm import byte_bpe, decontamination, line_dedup, near_duplicates
 from lakeshore.llm.storage import stored
 
 
+# Share of its text that a document must have for itself; the rest of a near copy is not worth keeping.
+OWN_TEXT = 0.2
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality.keep_good(docs, quality.trusted_documents(spark, root), lang_col="lang")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages that earlier ones hold; those with nothing else go."""
+    """Documents without passages that earlier ones hold; those with little else go."""
     rest = line_dedup.without_repeats(docs)
-    left = (F.col("deleted_lines") == 0) | (F.btrim("text", F.lit(quality.SPACES)) != "")
+    own = F.coalesce(F.length("text") >= OWN_TEXT * F.col("n_chars"), F.lit(True))
+    left = (F.col("deleted_lines") == 0) | (own & (F.btrim("text", F.lit(quality.SPACES)) != ""))
     length = F.when(F.col("deleted_lines") == 0, F.col("n_chars")).otherwise(F.length("text"))
     return rest.filter(left).withColumn("n_chars", length.cast("long")).select(*docs.columns)
 
