@@ -6,12 +6,13 @@ from the start, so later work is done once per class. Of every class:
 1. 128 minima of hashed shingles give 32 band keys, and their two lowest bits,
    packed into four integers, a signature.
 2. Classes that share a band key are candidates. Within a bucket all are
-   compared with its smallest id, and then with the document closest to that
-   one, never all with each other.
+   paired with its smallest id, never with each other.
 3. The number of equal bit pairs, corrected for chance matches, estimates the
    similarity; pairs that stay six standard errors below the threshold go.
 4. The shingle sets of the rest are compared in full, and links joined into
-   components.
+   components. One link ties a class to its component, so each is compared
+   with its closest partner first, then with the class closest to that one,
+   and with its other partners only where that may join two components.
 5. Where a bucket still holds several components, members outside the largest
    one are compared with the members of the others, so that no link is missed
    because a bucket's first document was unlike both ends. For this, each
@@ -91,21 +92,40 @@ def _signatures(size: int):
     return run
 
 
-def _alike(a: str, b: str, similarity: int) -> Column:
-    """Whether the signatures of ``a`` and ``b`` allow for the wanted similarity, give or take six standard errors."""
-    different = sum(
+def _different(a: str, b: str) -> Column:
+    """In how many bit pairs the signatures of ``a`` and ``b`` differ."""
+    return sum(
         F.bit_count(
             F.expr(f"({a}.{s} ^ {b}.{s}) | shiftrightunsigned({a}.{s} ^ {b}.{s}, 1)").bitwiseAND(F.lit(_EVEN_BITS))
         )
         for s in _SIGNATURE
     )
+
+
+def _alike(a: str, b: str, similarity: int) -> Column:
+    """Whether the signatures of ``a`` and ``b`` allow for the wanted similarity, give or take six standard errors."""
     chance = 0.25  # that two unequal minima agree in two bits
     wanted = chance + (1 - chance) * similarity / 100
     least = wanted - 6 * math.sqrt(wanted * (1 - wanted) / HASHES)
-    return F.lit(HASHES) - different >= F.lit(math.floor(least * HASHES))
+    return F.lit(HASHES) - _different(a, b) >= F.lit(math.floor(least * HASHES))
+
 
+def _with_texts(pairs: DataFrame, content: DataFrame) -> DataFrame:
+    """Pairs of ids followed by both texts; texts are large for their number of rows, so they are never broadcast."""
+    u, v = pairs.columns
+    own = content.select(F.col("id").alias(u), F.col("text").alias("u_text"))
+    other = content.select(F.col("id").alias(v), F.col("text").alias("v_text"))
+    return pairs.join(own.hint("merge"), u).join(other.hint("merge"), v).select(u, v, "u_text", "v_text")
 
-def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, similarity: int) -> DataFrame:
+
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs (u, v) whose ends are not in one component yet."""
+    for end in ("u", "v"):
+        pairs = pairs.join(found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+    return pairs.filter("u_in IS NULL OR v_in IS NULL OR u_in != v_in").select("u", "v")
+
+
+def _confirmed(pairs: DataFrame, content: DataFrame, size: int, similarity: int) -> DataFrame:
     """The pairs (u, v) whose full shingle sets are similar enough, with the ``share`` they have in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,17 +144,12 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, similarity: int) ->
                 pa.array([share is not None for share in shares], pa.bool_())
             )
 
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    content = stored(rows.join(wanted, "id", "left_semi"), "candidate-texts")
-    both = pairs.join(content.select(F.col("id").alias("u"), F.col("text").alias("u_text")), "u").join(
-        content.select(F.col("id").alias("v"), F.col("text").alias("v_text")), "v"
-    )
-    kind = rows.schema["id"].dataType.simpleString()
-    found = both.select("u", "v", "u_text", "v_text").mapInArrow(run, f"u {kind}, v {kind}, share double")
+    kind = content.schema["id"].dataType.simpleString()
+    found = _with_texts(pairs, content).mapInArrow(run, f"u {kind}, v {kind}, share double")
     return stored(found, "links")
 
 
-def _differences(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+def _differences(pairs: DataFrame, content: DataFrame, size: int) -> DataFrame:
     """How the shingles of each ``node`` differ from those of the ``centre`` it is paired with.
 
     Adds ``n`` and ``centre_n``, the sizes of both sets, and the shingles that
@@ -159,14 +174,10 @@ def _differences(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
                 ["node", "centre", "n", "centre_n", "added", "lacking"],
             )
 
-    wanted = pairs.select(F.explode(F.array("node", "centre")).alias("id")).distinct()
-    content = stored(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "bucket-texts")
-    both = pairs.join(content.select(F.col("id").alias("node"), "text"), "node").join(
-        content.select(F.col("id").alias("centre"), F.col("text").alias("middle")), "centre"
-    )
-    kind = rows.schema["id"].dataType.simpleString()
+    kind = content.schema["id"].dataType.simpleString()
     schema = f"node {kind}, centre {kind}, n long, centre_n long, added array<long>, lacking array<long>"
-    return stored(both.select("node", "centre", "text", "middle").mapInArrow(run, schema), "differences")
+    found = _with_texts(pairs, content).mapInArrow(run, schema)
+    return stored(found, "differences").dropDuplicates(["node", "centre"])
 
 
 def _linked(a: str, b: str, similarity: int) -> Column:
@@ -208,20 +219,27 @@ def classes(
     members = nodes.select("node", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = stored(members.join(buckets, "band"), "buckets")
+    # Stored first, so that its size is known when Spark decides whether texts must move to be filtered.
+    candidates = stored(shared.select(F.col("node").alias("id")).distinct(), "candidates")
+    content = stored(rows.join(candidates, "id", "left_semi"), "candidate-texts")
 
     first = shared.filter("node != hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
     first = (
         first.join(signatures.alias("a"), F.col("u") == F.col("a.node"))
         .join(signatures.alias("b"), F.col("v") == F.col("b.node"))
         .filter(_alike("a", "b", similarity))
-        .select("u", "v")
+        .select("u", "v", _different("a", "b").alias("different"))
     )
     first = stored(first, "pairs")
-    links = _confirmed(first, rows, shingle_words, similarity)
+    closest = stored(first.groupBy("u").agg(F.min_by("v", F.struct("different", "v")).alias("v")), "closest")
+    links = _confirmed(closest, content, shingle_words, similarity)
     # Edited copies are closer to what they were copied from than to each other.
     centres = links.groupBy("v").agg(F.max_by("u", F.struct("share", "u")).alias("centre"))
-    second = first.join(centres, "v").filter("u != centre").select("u", F.col("centre").alias("v")).distinct()
-    links = links.unionByName(_confirmed(second, rows, shingle_words, similarity))
+    second = closest.join(centres, "v").filter("u != centre").select("u", F.col("centre").alias("v"))
+    others = first.select("u", "v").join(closest, ["u", "v"], "left_anti")
+    for pairs in (second, others):
+        open_pairs = stored(_apart(pairs, connected_components(links)), "open-pairs")
+        links = links.unionByName(_confirmed(open_pairs, content, shingle_words, similarity))
     found = connected_components(links)
 
     # Buckets of three or more that hold several components.
@@ -236,7 +254,7 @@ def classes(
     )
     mixed = placed.join(mixed.filter("parts > 1").withColumnRenamed("largest", "centre"), "band")
     mixed = stored(mixed, "mixed-buckets")
-    differences = _differences(mixed.select("node", "centre").distinct(), rows, shingle_words)
+    differences = _differences(mixed.select("node", "centre").distinct(), content, shingle_words)
     mixed = mixed.join(signatures, "node").join(differences, ["node", "centre"])
     outside = mixed.filter("component != centre")
     a, b = outside.alias("a"), mixed.filter("component = centre").alias("b")
