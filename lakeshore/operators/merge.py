@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lakeshore.operators.versions import latest_by_key
-from lakeshore.session import checkpoint_root
+from lakeshore.session import checkpoint_root, join_path
 
 BUCKET = "key_bucket"
 BATCH = "batch_id"
@@ -50,6 +50,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
+def _bucket_count(spark: SparkSession, path: str, wanted: int) -> int:
+    """The number of buckets the table was made with, noted beside them; ``wanted`` for a new table."""
+    noted = join_path(path, "_layout")
+    if not table_exists(spark, path):
+        spark.range(1).select(F.lit(wanted).alias("buckets")).write.mode("overwrite").parquet(noted)
+    elif table_exists(spark, noted):
+        return spark.read.parquet(noted).first()["buckets"]
+    return wanted
+
+
 def _preference(version: str | None, tiebreak: Sequence[str]) -> Column:
     """Smaller is preferred: (-version, tiebreak...)."""
     if version is None:
@@ -79,14 +89,15 @@ def merge_into(
 
     With ``version`` the row with the greatest version wins (ties to the
     smallest ``tiebreak_smallest`` columns), whether stored or new. Without
-    it the update replaces the stored row.
+    it the update replaces the stored row. ``buckets`` counts when the table
+    is new; later merges keep its number.
     """
     keys = list(keys)
     if version is None:
         staged = updates.dropDuplicates(keys)
     else:
         staged = latest_by_key(updates, keys, version, tiebreak_smallest)
-    staged = staged.withColumn(BUCKET, bucket_of(keys, buckets))
+    staged = staged.withColumn(BUCKET, bucket_of(keys, _bucket_count(spark, table_path, buckets)))
     columns = staged.columns
 
     if not table_exists(spark, table_path):

@@ -37,7 +37,7 @@ from lakeshore.session import fresh_dir, join_path
 from lakeshore.sinks import jdbc
 from lakeshore.sinks.files import write_counts, write_csv, write_table_files
 from lakeshore.sources import raw
-from lakeshore.sources.files import read_csv, read_json_batches, read_json_lines, read_text
+from lakeshore.sources.files import file_manifest, read_csv, read_json_batches, read_json_lines, read_text
 from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
 
 ENRICHED_REVIEWS_SQL = """
@@ -450,8 +450,10 @@ def promote_zone_job(
     stored under their own ``run_id`` partition, and the ledger entries of
     its files are written afterwards: they are the commit. A crash before the
     commit leaves rows that readers (``read_promoted``) ignore, and the next
-    run replaces them. With ``retire`` all promoted files are then recorded as
-    retired in ``retired_path``. Returns the number of files promoted.
+    run replaces them. Promoted files may be removed from the landing zone by
+    whoever keeps it; this job removes none. With ``retire`` those found gone
+    are noted in ``retired_path`` with the time. Returns the number of files
+    promoted.
     """
     if retire and retired_path is None:
         raise ValueError("retire=True needs retired_path")
@@ -470,12 +472,17 @@ def promote_zone_job(
         return 0
     ledger = spark.read.parquet(ledger_path)
     if retire:
-        record_retired(spark, ledger.select(F.col("landing_file").alias("file")), retired_path, "zone_promotion")
+        promoted = ledger.select(F.col("landing_file").alias("file"))
+        present = file_manifest(spark, landing_path).select(F.col("name").alias("file"))
+        record_retired(spark, promoted.join(present, "file", "left_anti"), retired_path, "zone_promotion")
     return ledger.filter(F.col(RUN).isin(runs)).count()
 
 
 def promotion_ledger(spark: SparkSession, ledger_path: str, retired_path: str | None = None) -> DataFrame:
-    """Every promoted file with its run, lines and time, and when it was retired (null if it was not)."""
+    """Every promoted file with its run, lines and time, and when it was found gone from the landing zone.
+
+    The last is null for files that still lie there, which may be removed.
+    """
     promoted = spark.read.parquet(ledger_path).select("landing_file", F.col(RUN).alias("run"), "lines", "promoted_at")
     if retired_path is None or not table_exists(spark, retired_path):
         return promoted.withColumn("retired_at", F.lit(None).cast("timestamp"))

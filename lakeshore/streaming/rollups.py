@@ -20,11 +20,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions import hour_start_from_millis, is_valid_rating
-from lakeshore.operators.joins import rows_for_keys
 from lakeshore.operators.merge import BATCH, merge_into, read_table, write_batch_partition
 from lakeshore.plans.catalogue import current_movies
 from lakeshore.schemas import RATINGS
-from lakeshore.session import checkpoint_root, join_path
+from lakeshore.session import join_path
 from lakeshore.streaming.ingest import landing_stream, record_schema, run_stream
 
 TITLE_RATINGS_STREAM_SQL = """
@@ -53,24 +52,17 @@ GROUP BY window_start"""
 def title_ratings_stream_job(
     spark: SparkSession,
     landing_path: str,
-    movies: DataFrame,
     table_path: str,
     checkpoint_path: str,
     buckets: int = 16,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
-    materialize_catalogue: bool = True,
 ) -> StreamingQuery:
-    """Keeps (movie_id, title, ratings, avg_rating) current as rating files land.
+    """Keeps (movie_id, ratings, avg_rating) current as rating files land.
 
-    The current movie catalogue is materialized once for the run (pass
-    ``materialize_catalogue=False`` when ``movies`` is already a stored
-    current catalogue), so micro-batches do not re-derive it.
+    Titles are looked up when the table is read (``read_title_ratings``), so
+    a renamed movie, or one that lands after its ratings, shows at once.
     """
-    catalogue = current_movies(movies).select(F.col("id").alias("movie_id"), "title")
-    if materialize_catalogue:
-        checkpoint_root(spark)
-        catalogue = catalogue.checkpoint(eager=True)
     ratings = landing_stream(spark, landing_path, record_schema(RATINGS), max_files_per_trigger)
     totals = (
         ratings.filter(is_valid_rating("rating"))
@@ -79,10 +71,8 @@ def title_ratings_stream_job(
     )
 
     def upsert_changed(changed: DataFrame, batch_id: int) -> None:
-        titles = rows_for_keys(catalogue, changed, "movie_id")
-        rows = changed.join(titles, "movie_id").select(
-            "movie_id", "title", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("avg_rating")
-        )
+        mean = (F.col("rating_sum") / F.col("ratings")).alias("avg_rating")
+        rows = changed.filter("movie_id IS NOT NULL").select("movie_id", "ratings", mean)
         merge_into(changed.sparkSession, rows, table_path, ["movie_id"], buckets=buckets)
 
     writer = (
@@ -91,8 +81,10 @@ def title_ratings_stream_job(
     return run_stream(writer, every)
 
 
-def read_title_ratings(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_table(spark, table_path).select("movie_id", "title", "ratings", "avg_rating")
+def read_title_ratings(spark: SparkSession, table_path: str, movies: DataFrame) -> DataFrame:
+    """The stored totals of all movies in ``movies``, under their current titles."""
+    titles = current_movies(movies).select(F.col("id").alias("movie_id"), "title")
+    return read_table(spark, table_path).join(titles, "movie_id").select("movie_id", "title", "ratings", "avg_rating")
 
 
 def _feed_facts(stream: DataFrame, feed: str) -> DataFrame:

@@ -78,6 +78,14 @@ def test_gold_orc_load_reruns_and_records_statistics(spark, root, tmp_path):
     assert os.listdir(files)
 
 
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
+    table = str(tmp_path / "buckets")
+    for n, buckets in enumerate((16, 64, 3)):
+        batch = spark.createDataFrame([(f"k{i}", n) for i in range(50)], "key string, n long")
+        merge_into(spark, batch, table, ["key"], buckets=buckets)
+    assert sorted(rows_of(read_table(spark, table))) == sorted((f"k{i}", 2) for i in range(50))
+
+
 def test_retired_files_are_recorded_not_deleted(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -89,7 +97,7 @@ def test_retired_files_are_recorded_not_deleted(spark, tmp_path):
     assert (landing / "a.json").exists()
 
 
-def test_promotion_skips_promoted_files_and_retires_after_writing(spark, tmp_path):
+def test_promotion_skips_promoted_files_and_notes_those_removed_since(spark, tmp_path):
     import json
 
     from lakeshore.schemas import BUSINESSES
@@ -110,6 +118,8 @@ def test_promotion_skips_promoted_files_and_retires_after_writing(spark, tmp_pat
     paths = [str(tmp_path / p) for p in ("processing", "ledger", "retired")]
     land("business_1.json", [("b1", "One"), ("b2", "Two")])
     assert pipelines.promote_zone_job(spark, str(landing), paths[0], paths[1], retire=True, retired_path=paths[2]) == 1
+    assert [r["retired_at"] for r in pipelines.promotion_ledger(spark, paths[1], paths[2]).collect()] == [None]
+    (landing / "business_1.json").unlink()
     land("business_2.json", [("b3", "Three")])
     assert pipelines.promote_zone_job(spark, str(landing), paths[0], paths[1], retire=True, retired_path=paths[2]) == 1
     assert pipelines.promote_zone_job(spark, str(landing), paths[0], paths[1]) == 0
@@ -117,8 +127,10 @@ def test_promotion_skips_promoted_files_and_retires_after_writing(spark, tmp_pat
     assert sorted(tuple(r) for r in promoted) == [
         ("business_1.json", 1, "b1"), ("business_1.json", 2, "b2"), ("business_2.json", 1, "b3")
     ]
-    assert sorted(r["file"] for r in spark.read.parquet(paths[2]).collect()) == ["business_1.json", "business_2.json"]
-    assert (landing / "business_1.json").exists()
+    ledger = pipelines.promotion_ledger(spark, paths[1], paths[2]).collect()
+    assert {r["landing_file"]: r["retired_at"] is None for r in ledger} == {"business_1.json": False, "business_2.json": True}
+    assert all(r["retired_at"] is None or r["retired_at"] >= r["promoted_at"] for r in ledger)
+    assert (landing / "business_2.json").exists()
 
 
 def test_compaction_keeps_rows_and_shrinks_files(spark, tmp_path):

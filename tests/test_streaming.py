@@ -104,13 +104,16 @@ def test_title_ratings_stream_equals_batch(spark, tmp_path):
     for name, records in batches:
         _land_array(landing, name, records)
         all_rows += [dict(r, landing_file=name) for r in records]
-        rollups.title_ratings_stream_job(spark, str(landing), movies, table, ckpt, buckets=4)
-    rollups.title_ratings_stream_job(spark, str(landing), movies, table, ckpt, buckets=4)
-    streamed = sorted(rows_of(rollups.read_title_ratings(spark, table)))
+        rollups.title_ratings_stream_job(spark, str(landing), table, ckpt, buckets=4)
+    rollups.title_ratings_stream_job(spark, str(landing), table, ckpt, buckets=4)
+    streamed = sorted(rows_of(rollups.read_title_ratings(spark, table, movies)))
     ratings = spark.createDataFrame(all_rows, RATINGS)
     batch = build_title_ratings(ratings, movies, spark.createDataFrame([], ACTIVITY))
     expected = sorted(tuple(r)[1:] for r in rows_of(batch))
     assert streamed == expected == [(10, "Ten v2", 2, 3.5), (11, "Eleven", 1, 2.5)]
+    # A new title shows without another rating.
+    renamed = movies.unionByName(spark.createDataFrame([(11, "XI", "XI", None, 3, 1, 5, "movies_3.json")], MOVIES))
+    assert {r["title"] for r in rollups.read_title_ratings(spark, table, renamed).collect()} == {"Ten v2", "XI"}
 
 
 def test_window_counts_include_late_files(spark, tmp_path):
