@@ -1,6 +1,6 @@
 """License scans by diagonal voting.
 
-License names and opening passages are cut into overlapping pairs of words,
+License names, notices and further paragraphs are cut into overlapping pairs of words,
 and so is every document. A join on the pairs' hashes gives matches of a
 document position with a template position. Matches of one copy of a template
 share the difference of the two, a diagonal; small edits shift it a little.
@@ -47,6 +47,18 @@ IDENTIFYING = {
     "mpl": "mozilla public license",
     "cc": "creative commons",
 }
+# Further paragraphs of the licenses: label, words without which they are not that license's, text.
+PARAGRAPHS = [
+    ("mit", "permission notice shall be included", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "authors or copyright holders", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other liability"),
+    ("apache", "required by applicable law", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied"),
+    ("gpl", "general public license", "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details"),
+    ("bsd", "redistributions of source code", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd", "redistributions in binary form", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("bsd", "copyright holders and contributors", "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed"),
+    ("isc", "author disclaims all warranties", "the software is provided as is and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness"),
+    ("mpl", "copy of the mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+]
 # Share of a notice's word pairs that a span needs, and how far an edit may shift a diagonal.
 MIN_SHARE = 0.6
 MAX_SHIFT = 4
@@ -67,16 +79,17 @@ def _pairs(words: Column) -> Column:
 
 
 def templates(spark: SparkSession, names: dict[str, str] = NAMES, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """One row for each word pair of the given templates; ``needed`` has the places of the identifying pairs."""
+    """One row for each word pair of names, notices and paragraphs; ``needed`` has the places of the identifying pairs."""
+    texts = [(label, "", text) for label, text in names.items()]
+    texts += [(label, IDENTIFYING[label], text) for label, text in notices.items()] + PARAGRAPHS
     rows = []
-    for exact, found in ((True, names), (False, notices)):
-        for label, text in found.items():
-            words, wanted = text.split(), [] if exact else IDENTIFYING[label].split()
-            start = next(i for i in range(len(words)) if words[i : i + len(wanted)] == wanted)
-            rows.append((label, exact, words, list(range(start, start + len(wanted) - 1))))
-    pairs = spark.createDataFrame(rows, "label string, exact boolean, words array<string>, needed array<int>")
+    for number, (label, identifying, text) in enumerate(texts):
+        words, wanted = text.split(), identifying.split()
+        start = next(i for i in range(len(words)) if words[i : i + len(wanted)] == wanted)
+        rows.append((number, label, not wanted, words, list(range(start, start + len(wanted) - 1))))
+    pairs = spark.createDataFrame(rows, "template int, label string, exact boolean, words array<string>, needed array<int>")
     return pairs.select(
-        "label", "exact", "needed", (F.size("words") - 1).alias("size"), F.posexplode(_pairs(F.col("words"))).alias("place", "pair")
+        "template", "label", "exact", "needed", (F.size("words") - 1).alias("size"), F.posexplode(_pairs(F.col("words"))).alias("place", "pair")
     ).filter("pair.b IS NOT NULL").withColumn("hash", F.xxhash64("pair"))
 
 
@@ -123,17 +136,17 @@ def spans(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: s
     pairs = docs.select(F.col(id_col).alias("id"), F.posexplode(_pairs(words_of(F.col(text_col)))).alias("at", "own"))
     pairs = pairs.withColumn("hash", F.xxhash64("own"))
     hits = pairs.join(F.broadcast(known), "hash").filter("own = pair")
-    votes = hits.groupBy("id", "label", "exact", "size", "needed", (F.col("at") - F.col("place")).alias("diagonal")).agg(
+    votes = hits.groupBy("id", "template", "label", "exact", "size", "needed", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.collect_set(F.struct("at", "place")).alias("hits")
     )
     names = votes.filter("exact AND size(hits) = size").select("id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("share"))
-    order = Window.partitionBy("id", "label").orderBy("diagonal")
+    order = Window.partitionBy("id", "template").orderBy("diagonal")
     shifted = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT, F.lit(True)).cast("int")
     merged = (
         votes.filter("NOT exact")
         .withColumn("new", shifted)
         .withColumn("span", F.sum("new").over(order))
-        .groupBy("id", "label", "size", "needed", "span")
+        .groupBy("id", "template", "label", "size", "needed", "span")
         .agg(F.flatten(F.collect_list("hits")).alias("hits"))
         .filter(F.size(F.array_distinct("hits.place")) >= MIN_SHARE * F.col("size"))
     )
@@ -153,10 +166,13 @@ def labelled(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     ``first_word`` and ``last_word``, the smallest and largest of these;
     ``base_labels`` and ``labels``, from names only and with notices; and
     ``score``, the largest share of a template found. Null text is empty.
-    Rows that share an id count as one document, whose places are those of
-    any of them. Other columns play no part.
+    Rows that share an id each have their own places. Other columns play no
+    part.
     """
-    found = spans(docs, templates(docs.sparkSession), id_col, text_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    # Names a row's text apart from others with its id.
+    rows = rows.withColumn("key", F.struct("id", F.xxhash64("text").alias("text")))
+    found = spans(rows, templates(docs.sparkSession), "key", "text")
     found = found.groupBy(F.col("id").alias("_id")).agg(
         F.count_if("exact").alias("n_base"),
         F.min(F.when(F.col("exact"), F.col("first_word"))).cast("long").alias("first_word"),
@@ -165,9 +181,9 @@ def labelled(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         _joined(F.col("label")).alias("labels"),
         F.max("share").alias("score"),
     )
-    rows = docs.select(F.col(id_col), F.size(words_of(F.col(text_col))).cast("long").alias("n_words"))
-    return rows.join(found, rows[id_col].eqNullSafe(found["_id"]), "left").select(
-        id_col,
+    rows = rows.select("id", "key", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    return rows.join(found, F.col("key") == F.col("_id"), "left").select(
+        F.col("id").alias(id_col),
         "n_words",
         F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
         "first_word",

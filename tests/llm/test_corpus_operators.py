@@ -320,6 +320,18 @@ def test_licenses(docs, spark, empty):
     assert licenses.labelled(empty).count() == 0 and licenses.labelled(docs).count() == docs.count()
 
 
+def test_rows_with_one_id_have_their_own_license_places(spark):
+    rows = [(1, "the mit license", None, 1), (1, "an apache license", None, 1), (None, "mit license", None, 1), (None, "none", None, 1)]
+    found = licenses.labelled(spark.createDataFrame(rows * 2, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n_base, r.labels) for r in found) == sorted([(0, 0, ""), (0, 1, "mit"), (1, 1, "apache"), (1, 1, "mit")] * 2)
+
+
+def test_every_license_paragraph_is_found_alone(spark):
+    rows = [(i, f"Intro words here. {text.upper()} and more", None, 1) for i, (_, _, text) in enumerate(licenses.PARAGRAPHS)]
+    found = by_id(licenses.labelled(spark.createDataFrame(rows, SCHEMA)))
+    assert all(label in found[i].labels.split(",") and found[i].score == 1 for i, (label, _, _) in enumerate(licenses.PARAGRAPHS))
+
+
 def test_license_notices_are_verified(spark):
     texts = [
         "This work is licensed under a proprietary agreement",
