@@ -1,15 +1,20 @@
 """Interpolated modified Kneser-Ney n-gram model, counted in Spark.
 
 Counting: each task reduces its texts to distinct n-grams with counts and
-deals them out by the hash of their context (all words but the last), packed
-as arrays. One group of arrays at a time is merged and written as sorted hash
-arrays. The distinct n-grams then count as evidence for their last n-1 words,
-which gives the next lower order, down to single words.
+deals them out by the hash of their context (all words but the last). One
+group of them at a time is merged and written as sorted hash arrays. The
+distinct n-grams then count as evidence for their last n-1 words, which gives
+the next lower order, down to single words.
 
 Scoring: workers memory-map these arrays from the shared folder and look up
 the n-grams of a block of texts in sorted order, so a lookup touches only the
 pages it needs and no worker loads the model.
 
+Most n-grams of a corpus occur once, after a context that occurs once. Such a
+pair is one entry of the arrays. A hash takes four bytes there, since the bits
+before them follow from its place; an unseen n-gram is taken for a known one
+about once in two million lookups.
+
 The number of groups is the session's ``spark.sql.shuffle.partitions`` times
 two, which therefore bounds the memory of a merge. No n-gram is left out.
 """
@@ -22,10 +27,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.storage import mapped, new_file, open_output, shared_folder, stored
+from lakeshore.llm.hash_tables import HashTable, joined, split
+from lakeshore.llm.storage import mapped, new_file, open_output, shared_folder
 from lakeshore.llm.words import WordHashes, mix, texts
 
 ORDER = 3
@@ -34,9 +41,9 @@ BLOCK = 1_500_000
 # Stand for the start and the end of a text; white space is never a word.
 BEGIN, END = b"\n", b" "
 
-_PART = "level int, part int, grams binary, counts binary, raw binary"
-_ENTRY = (
-    "level int, part int, uri string, singles long, others long, contexts long, "
+# Rows between the steps: packed n-grams of one group, or the description of a written file.
+_ROW = (
+    "level int, part int, words binary, grams binary, uri string, "
     "n1 long, n2 long, n3 long, n4 long, total long, raw_total long, distinct long"
 )
 
@@ -62,17 +69,34 @@ def _summed(grams: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[order[starts]], *(np.add.reduceat(c[order], starts) if len(starts) else c for c in counts)
 
 
+def _packed(grams: np.ndarray, *counts: np.ndarray) -> dict[str, bytes]:
+    """N-grams and their counts, with each distinct word once and short numbers for frequent ones."""
+    words, codes, uses = np.unique(grams, return_inverse=True, return_counts=True)
+    frequent = np.argsort(-uses)
+    ranks = np.empty(len(words), np.uint64)
+    ranks[frequent] = np.arange(len(words), dtype=np.uint64)
+    columns = np.stack([*ranks[codes.reshape(grams.shape)].T, *(c.astype(np.uint64) for c in counts)])
+    columns = columns[:, np.lexsort(columns[1::-1])]
+    # Bytes of equal weight side by side: most of them are zero.
+    planes = np.ascontiguousarray(columns, "<u8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return {"words": words[frequent].tobytes(), "grams": zstandard.compress(planes.tobytes(), 1)}
+
+
+def _unpacked(level: int, words: bytes, grams: bytes) -> tuple[np.ndarray, ...]:
+    planes = np.frombuffer(zstandard.decompress(grams), np.uint8).reshape(level + 2, 8, -1)
+    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u8")[:, :, 0].astype(np.int64)
+    return np.frombuffer(words, np.uint64)[columns[:level]].T, columns[level], columns[level + 1]
+
+
 def _dealt(level: int, grams: np.ndarray, counts: np.ndarray, raw: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """One row for each part that has any of the n-grams; single words are dealt by themselves."""
     owner = (_keys(grams[:, :-1]) if level > 1 else _keys(grams)) % np.uint64(parts)
-    # Equal contexts side by side leave long runs, which the shuffle compresses.
-    order = np.lexsort((grams[:, 0], owner))
+    order = np.argsort(owner)
     cuts = np.searchsorted(owner[order], np.arange(parts + 1, dtype=np.uint64))
     for part in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[part] : cuts[part + 1]]
-        row = {"level": level, "part": int(part), "grams": np.asfortranarray(grams[own]).tobytes("F")}
-        row |= {"counts": counts[own].astype("<u4").tobytes(), "raw": raw[own].astype("<u4").tobytes()}
-        yield pa.RecordBatch.from_pylist([row], _arrow(_PART))
+        row = {"level": level, "part": int(part)} | _packed(grams[own], counts[own], raw[own])
+        yield pa.RecordBatch.from_pylist([row], _arrow(_ROW))
 
 
 def _arrow(ddl: str) -> pa.Schema:
@@ -103,37 +127,53 @@ def _counted(order: int, parts: int):
     return run
 
 
+def _evidence(keys: np.ndarray) -> np.ndarray:
+    """Three small numbers that tell the n-grams of one context apart."""
+    return np.stack([keys >> np.uint64(shift) & np.uint64(127) for shift in (0, 7, 14)], 1)
+
+
+def _tables(grams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The arrays of distinct n-grams: lone ones by context, the other contexts, and their n-grams."""
+    keys, context = _keys(grams), _keys(grams[:, :-1])
+    order = np.argsort(context)
+    keys, context, counts = keys[order], context[order], counts[order]
+    starts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+    kinds = np.stack([counts, counts == 1, counts == 2, counts > 2], 1).astype(np.int64)
+    sums = np.add.reduceat(kinds, starts)
+    lone = sums[:, 0] == 1
+    rest = np.repeat(~lone, np.diff(np.r_[starts, len(keys)]))
+    by_key = np.argsort(keys[rest])
+    return [
+        *HashTable.arrays(context[starts[lone]], _evidence(keys[starts[lone]])),
+        *HashTable.arrays(context[starts[~lone]], sums[~lone]),
+        *HashTable.arrays(keys[rest][by_key], counts[rest][by_key][:, None]),
+    ]
+
+
 def _merged(level: int, parts: int, folder: str):
     """Merges one part: writes its arrays, returns their description and the next lower order."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        grams = np.concatenate([np.frombuffer(r["grams"], np.uint64).reshape(level, -1).T for r in rows])
-        counts, raw = (np.concatenate([np.frombuffer(r[c], "<u4") for r in rows]).astype(np.int64) for c in ("counts", "raw"))
-        del table
-        grams, counts, raw = _summed(grams, counts, raw)
-        keys = _keys(grams)
-        entry = {f"n{k}": int((counts == k).sum()) for k in (1, 2, 3, 4)}
-        entry |= {"total": int(counts.sum()), "raw_total": int(raw.sum()), "distinct": len(keys)}
-        if level > 1:
-            single = counts == 1
-            kinds = np.stack([counts, counts == 1, counts == 2, counts > 2]).astype(np.int64)
-            contexts, *sums = _summed(grams[:, :-1], *kinds)
-            blocks = [keys[single], keys[~single], _keys(contexts), counts[~single].astype("<u4"), np.stack(sums, 1).astype("<u4")]
-        else:  # words keep both their counts; there is one context, of no words
-            single, contexts = np.zeros(0, bool), keys[:0]
-            blocks = [keys, np.stack([counts, raw], 1).astype("<u4")]
-        uri = new_file(folder, ".ngrams")
-        with open_output(uri) as out:
-            data = b"".join(block.tobytes() for block in blocks)
-            out.write(data + bytes(-len(data) % 8))
-        sizes = {"singles": int(single.sum()), "others": len(keys) - int(single.sum()), "contexts": len(contexts)}
-        row = {"level": level, "part": rows[0]["part"], "uri": uri} | sizes | entry
-        tables = [pa.Table.from_pylist([row], _arrow(f"{_ENTRY}, grams binary, counts binary, raw binary"))]
-        if level > 1:
-            lower, seen, raw = _summed(grams[:, 1:], np.ones(len(grams), np.int64), raw)
-            tables += [pa.Table.from_batches([b]) for b in _dealt(level - 1, lower, seen, raw, parts)]
-        return pa.concat_tables(tables, promote_options="default").select(tables[0].column_names)
+        done = [r for r in rows if r["level"] > level]  # files of the higher orders
+        tables = [pa.Table.from_pylist(done, _arrow(_ROW))]
+        packed = [_unpacked(level, r["words"], r["grams"]) for r in rows if r["level"] == level]
+        part = rows[0]["part"]
+        del table, rows
+        if packed:
+            grams, counts, raw = _summed(*(np.concatenate(column) for column in zip(*packed, strict=True)))
+            del packed
+            arrays = _tables(grams, counts) if level > 1 else HashTable.arrays(_keys(grams), np.stack([counts, raw], 1))
+            uri = new_file(folder, ".ngrams")
+            with open_output(uri) as out:
+                out.write(joined(arrays))
+            row = {"level": level, "part": part, "uri": uri} | {f"n{k}": int((counts == k).sum()) for k in (1, 2, 3, 4)}
+            row |= {"total": int(counts.sum()), "raw_total": int(raw.sum()), "distinct": len(grams)}
+            tables.append(pa.Table.from_pylist([row], _arrow(_ROW)))
+            if level > 1:
+                lower, seen, raw = _summed(grams[:, 1:], np.ones(len(grams), np.int64), raw)
+                tables += [pa.Table.from_batches([b]) for b in _dealt(level - 1, lower, seen, raw, parts)]
+        return pa.concat_tables(tables)
 
     return run
 
@@ -142,7 +182,7 @@ def _merged(level: int, parts: int, folder: str):
 class Level:
     """One order of the model: its files by part, and the statistics of all of them."""
 
-    files: list[tuple]  # uri, singles, others, contexts
+    files: list[str]  # by part; empty where a part has no n-grams
     counts: list[int]  # n-grams seen once, twice, three and four times
     total: int
     raw_total: int
@@ -168,29 +208,15 @@ def trained(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> list
         raise ValueError("the order is at least 2")
     spark = docs.sparkSession
     folder, parts = shared_folder(spark, "language-model"), 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grams = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_counted(order, parts), _PART)
-    levels = []
+    rows = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_counted(order, parts), _ROW)
     for level in range(order, 0, -1):
-        merged = grams.groupBy("part").applyInArrow(
-            _merged(level, parts, folder), f"{_ENTRY}, grams binary, counts binary, raw binary"
-        )
-        merged = stored(merged, "ngram-counts")
-        files: list[tuple] = [("", 0, 0, 0)] * parts
-        sums = np.zeros(7, np.int64)
-        for r in merged.filter(F.col("level") == level).drop("grams", "counts", "raw").collect():  # one row for each part
-            files[r.part] = (r.uri, r.singles, r.others, r.contexts)
-            sums += np.array([r.n1, r.n2, r.n3, r.n4, r.total, r.raw_total, r.distinct])
-        levels.append(Level(files, sums[:4].tolist(), *sums[4:].tolist()))
-        grams = merged.filter(F.col("level") == level - 1).select("level", "part", "grams", "counts", "raw")
-    return levels[::-1]
-
-
-def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``wanted`` lies in the sorted ``keys``, and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+        rows = rows.groupBy("part").applyInArrow(_merged(level, parts, folder), _ROW)
+    files = [[""] * parts for _ in range(order)]
+    sums = np.zeros((order, 7), np.int64)
+    for r in rows.drop("words", "grams").collect():  # one row for each part and order
+        files[r.level - 1][r.part] = r.uri
+        sums[r.level - 1] += np.array([r.n1, r.n2, r.n3, r.n4, r.total, r.raw_total, r.distinct])
+    return [Level(f, n[:4].tolist(), *n[4:].tolist()) for f, n in zip(files, sums, strict=True)]
 
 
 class Scorer:
@@ -198,29 +224,33 @@ class Scorer:
 
     def __init__(self, levels: list[Level], files: ExitStack):
         self.levels = levels
-        self.arrays = [
-            [files.enter_context(mapped(f[0], np.uint64)) if f[0] else np.empty(0, np.uint64) for f in level.files]
+        self.tables = [
+            [self._opened(files.enter_context(mapped(uri, np.uint8))) if uri else None for uri in level.files]
             for level in levels
         ]
 
-    def _by_part(self, owners: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, tuple, np.ndarray]]:
-        parts = len(self.levels[level - 1].files)
-        owner = owners % np.uint64(parts)
+    @staticmethod
+    def _opened(data: np.ndarray) -> list[HashTable]:
+        arrays = split(data)
+        return [HashTable(*arrays[i : i + HashTable.ARRAYS]) for i in range(0, len(arrays), HashTable.ARRAYS)]
+
+    def _by_part(self, owners: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, list[HashTable]]]:
+        """Positions in ``owners``, in their order, and tables of each part that has any."""
+        tables = self.tables[level - 1]
+        owner = owners % np.uint64(len(tables))
         order = np.argsort(owner, kind="stable")
-        cuts = np.searchsorted(owner[order], np.arange(parts + 1, dtype=np.uint64))
+        cuts = np.searchsorted(owner[order], np.arange(len(tables) + 1, dtype=np.uint64))
         for part in np.flatnonzero(np.diff(cuts)):
-            yield order[cuts[part] : cuts[part + 1]], self.levels[level - 1].files[part], self.arrays[level - 1][part]
+            if tables[part]:
+                yield order[cuts[part] : cuts[part + 1]], tables[part]
 
     def words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each token by itself, and its count in the training texts."""
         level = self.levels[0]
         keys, back = np.unique(_keys(tokens[:, None]), return_inverse=True)
         seen, raw = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-        for own, (_, _, n, _), data in self._by_part(keys, 1):
-            at, there = _found(data[:n], keys[own])
-            if n:
-                both = data[n:].view("<u4")[: 2 * n].reshape(-1, 2)
-                seen[own], raw[own] = both[at, 0] * there, both[at, 1] * there
+        for own, (table,) in self._by_part(keys, 1):
+            seen[own], raw[own] = table.find(keys[own]).T
         discounts = level.discounts
         n1, n2 = level.counts[:2]
         spare = discounts @ [0, n1, n2, level.distinct - n1 - n2]
@@ -237,22 +267,24 @@ class Scorer:
         chance, raw = self.words(tokens)
         for level, words in enumerate(grams, 2):
             context, keys = _keys(words[:, :-1]), _keys(words)
-            order = np.argsort(keys)
+            order = np.argsort(context)
             seen = np.zeros(len(keys), np.int64)
             sums = np.zeros((len(keys), 4), np.int64)
-            for own, (_, singles, others, contexts), data in self._by_part(context[order], level):
-                if not contexts:
-                    continue
+            for own, (lone, contexts, ngrams) in self._by_part(context[order], level):
                 own = order[own]
-                ends = np.cumsum([singles, others, contexts])
-                seen[own] = _found(data[: ends[0]], keys[own])[1]
-                counts = data[ends[2] :].view("<u4")
-                if others:
-                    at, there = _found(data[ends[0] : ends[1]], keys[own])
-                    seen[own] += counts[at] * there
-                wanted, back = np.unique(context[own], return_inverse=True)
-                at, there = _found(data[ends[1] : ends[2]], wanted)
-                sums[own] = (counts[others : others + 4 * contexts].reshape(-1, 4)[at] * there[:, None])[back]
+                first = np.r_[True, context[own][1:] != context[own][:-1]]
+                wanted, back = context[own][first], np.cumsum(first) - 1
+                evidence, there = lone.lookup(wanted)
+                once = there[back]
+                seen[own[once]] = (evidence[back[once]] == _evidence(keys[own[once]])).all(1)
+                sums[own[once]] = (1, 1, 0, 0)
+                found = np.zeros((len(wanted), 4), np.int64)
+                found[~there] = contexts.find(wanted[~there])
+                more = found[back, 0] > 0
+                sums[own[more]] = found[back[more]]
+                own = own[more]
+                own = own[np.argsort(keys[own])]
+                seen[own] = ngrams.find(keys[own])[:, 0]
             discounts = self.levels[level - 1].discounts
             known = sums[:, 0] > 0
             total = np.maximum(sums[:, 0], 1)

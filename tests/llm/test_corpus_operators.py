@@ -24,6 +24,7 @@ from lakeshore.llm import (
     byte_bpe,
     components,
     decontamination,
+    hash_tables,
     language_model,
     licenses,
     line_dedup,
@@ -264,6 +265,72 @@ def test_language_model_sees_two_words_of_context(spark):
     assert found[0].score > found[1].score + 0.1
 
 
+def kneser_ney(train, order):
+    """The textbook model over dictionaries: a function from (context, word) to a probability."""
+    padded = [["<s>"] * (order - 1) + t.lower().split() + ["</s>"] for t in train]
+    counts = {order: Counter(tuple(t[i : i + order]) for t in padded for i in range(len(t) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+
+    def discounts(n):
+        have = Counter(counts[n].values())
+        found = [0.0]
+        for k in (1, 2, 3):
+            value = k - (k + 1) * have[1] / (have[1] + 2 * have[2]) * have[k + 1] / have[k] if have[k] and have[1] else 0.0
+            found.append(value if 0 < value < k else k / 2)
+        return found
+
+    cuts = {n: discounts(n) for n in counts}
+
+    def chance(context, word):
+        n = len(context) + 1
+        after = {g: c for g, c in counts[n].items() if g[:-1] == context}
+        lower = chance(context[1:], word) if n > 1 else 1 / (len(counts[1]) + 1)
+        if not after:
+            return lower
+        seen = after.get((*context, word), 0)
+        spare = sum(cuts[n][min(c, 3)] for c in after.values())
+        return (seen - cuts[n][min(seen, 3)] + spare * lower) / sum(after.values())
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_equals_the_textbook_one(spark, order):
+    rnd = random.Random(31)
+    vocabulary = [f"w{i}" for i in range(60)]
+    weights = [1 / (i + 1) for i in range(60)]
+    texts = [" ".join(rnd.choices(vocabulary, weights, k=rnd.randint(0, 60))) for _ in range(80)]
+    texts += texts[:5] + ["W0 " * 700, "never seen w1 w2"]  # repeated rows, counts beyond one byte, unknown words
+    train = texts[:-1]
+    rows = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)
+    levels = language_model.trained(rows.filter(f"doc_id < {len(train)}"), order=order)
+    found = by_id(language_model.scored(rows, levels))
+    chance = kneser_ney(train, order)
+    for i, text in enumerate(texts):
+        words = ["<s>"] * (order - 1) + text.lower().split() + ["</s>"]
+        expected = sum(math.log10(chance(tuple(words[k - order + 1 : k]), words[k])) for k in range(order - 1, len(words)))
+        assert found[i].score == pytest.approx(expected)
+
+
+def test_language_model_of_an_empty_table_and_ids_that_are_null(spark, empty):
+    levels = language_model.trained(empty)
+    assert language_model.scored(empty, levels).count() == 0
+    row = language_model.scored(spark.createDataFrame([(None, "a b", None, 1)], SCHEMA), levels).first()
+    assert (row.doc_id, row.n_tokens, row.n_known, row.train_tokens) == (None, 3, 0, 0)
+
+
+def test_hash_tables_find_all_of_their_hashes_and_no_others():
+    rnd = np.random.default_rng(4)
+    for size in (0, 1, 15, 5000):
+        keys = np.unique(rnd.integers(0, 2**64, size, np.uint64))
+        values = rnd.integers(1, 400, (len(keys), 2))
+        data = np.frombuffer(hash_tables.joined(hash_tables.HashTable.arrays(keys, values)), np.uint8)
+        table = hash_tables.HashTable(*hash_tables.split(data))
+        assert (table.find(keys) == values).all()
+        assert not table.find(rnd.integers(0, 2**64, 1000, np.uint64)).any()
+
+
 def test_shards_are_even_and_positions_gapless(spark, empty):
     rnd = random.Random(2)
     rows = [(i, "x" * rnd.randint(0, 400), None, 1) for i in range(3000)] + [(None, None, None, 1), (7, "é", None, 1)]
