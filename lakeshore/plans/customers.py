@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import epoch_millis_to_timestamp
 from lakeshore.operators.ranking import top_k_per_group
+from lakeshore.operators.spread import PAIRS, spread_join
 from lakeshore.operators.versions import distinct_rows, latest_by_key, one_per_key
 from lakeshore.plans.segments import PRODUCT_KINDS
 from lakeshore.sources import raw
@@ -124,13 +125,14 @@ def build_member_profile(
     )
 
 
-def build_cross_sell(activity: DataFrame, k: int = 10) -> DataFrame:
+def build_cross_sell(activity: DataFrame, k: int = 10, pairs_per_task: int = PAIRS) -> DataFrame:
     """For every product, the ``k`` others that most of its buyers also bought.
 
     ``share`` is the part of the product's buyers who bought the other one,
     and ``lift`` compares it with the part of all buyers who did. Each pair
     of products in a member's purchases is counted once and then listed both
-    ways; pairs are added up before they are shuffled.
+    ways; pairs are added up before they are shuffled. A member who bought
+    very many products is dealt over several tasks.
     """
     product = F.struct("kind", "item_id")
     bought = activity.filter(F.col("kind").isin(*PRODUCT_KINDS)).select("user_id", product.alias("product")).distinct()
@@ -138,7 +140,7 @@ def build_cross_sell(activity: DataFrame, k: int = 10) -> DataFrame:
     everyone = bought.agg(F.count_distinct("user_id").alias("n"))
 
     other = bought.select("user_id", F.col("product").alias("other"))
-    pairs = bought.join(other, "user_id").filter("product < other").groupBy("product", "other").agg(
+    pairs = spread_join(bought, other, "user_id", pairs=pairs_per_task).filter("product < other").groupBy("product", "other").agg(
         F.count(F.lit(1)).alias("shared")
     )
     both = pairs.unionByName(pairs.select(F.col("other").alias("product"), F.col("product").alias("other"), "shared"))

@@ -26,6 +26,7 @@ from lakeshore.functions import (
 )
 from lakeshore.operators.ranking import top_k
 from lakeshore.operators.relational import filter_importance, group_count
+from lakeshore.operators.spread import PAIRS, spread_join
 from lakeshore.operators.versions import latest_by_key
 from lakeshore.sources import raw
 
@@ -343,19 +344,21 @@ def ranking_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return fact, stores, users
 
 
-def build_star_join(fact: DataFrame, dim_business: DataFrame, dim_users: DataFrame) -> DataFrame:
+def build_star_join(
+    fact: DataFrame, dim_business: DataFrame, dim_users: DataFrame, pairs: int = PAIRS
+) -> DataFrame:
     """Every (review, user) pair where the review's business name equals the user's name.
 
-    ``dim_users`` needs user_id, name and review_count (or importance).
+    ``dim_users`` needs user_id, name and review_count (or importance). The
+    pairs of a name that many reviews and users share are spread over tasks.
     """
     f = fact.select("review_id", "business_id")
     b = dim_business.select("business_id", "name", "city").filter(F.col("name").isNotNull())
     tier = importance("review_count") if "review_count" in dim_users.columns else F.col("importance")
-    u = dim_users.select(F.col("name").alias("user_name"), "user_id", tier.alias("importance")).filter(
-        F.col("user_name").isNotNull()
-    )
-    joined = f.join(b, "business_id").join(u, F.col("name") == F.col("user_name"))
-    return joined.select("review_id", "business_id", "name", "city", "user_id", "importance")
+    u = dim_users.select("name", "user_id", tier.alias("importance")).filter(F.col("name").isNotNull())
+    per_business = f.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    per_name = per_business.join(b, "business_id").groupBy("name").agg(F.sum("n").alias("n"))
+    return spread_join(f.join(b, "business_id"), u, "name", per_name, pairs).select("review_id", "business_id", "name", "city", "user_id", "importance")
 
 
 def build_business_review_rollup(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
