@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.storage import shared_folder
+from lakeshore.operators.merge import table_exists
 
 SLOTS = 4096
 SHARDS = 16
+MAP = "virtual_slot int, shard int, version int"
 
 
-def slot_of(key: Column, slots: int = SLOTS) -> Column:
-    """The virtual slot of a record key; null keys share one slot."""
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+def slot_of(key: Column, text: Column, slots: int = SLOTS) -> Column:
+    """The virtual slot of a record: by its key, or by its text where it has none."""
+    return F.pmod(F.when(key.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key)), F.lit(slots)).cast("int")
 
 
 def slot_bytes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -41,6 +43,15 @@ def first_map(spark: SparkSession, slots: int = SLOTS, shards: int = SHARDS) ->
     )
 
 
+def latest_map(spark: SparkSession, store: str) -> DataFrame | None:
+    """The newest version of the map in folder ``store``; None if there is none yet."""
+    if not table_exists(spark, store):
+        return None
+    versions = spark.read.schema(MAP).parquet(store)
+    newest = versions.agg(F.max("version")).first()[0]
+    return None if newest is None else versions.filter(F.col("version") == newest)
+
+
 def rebalanced(current: DataFrame, sizes: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The next version of the map, with shards of nearly equal bytes.
 
@@ -76,7 +87,12 @@ def rebalanced(current: DataFrame, sizes: DataFrame, shards: int = SHARDS) -> Da
 
 
 def sharded(
-    records: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS, slots: int = SLOTS
+    records: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shards: int = SHARDS,
+    slots: int = SLOTS,
+    store: str | None = None,
 ) -> DataFrame:
     """The shard of every record, balanced by bytes.
 
@@ -86,8 +102,10 @@ def sharded(
     shard from 0 without gaps. Repeated rows each take a position; other
     columns play no part. An empty table gives an empty result.
 
-    Both versions of the map are stored below the shared checkpoint folder,
-    where ``first_map`` is what the shards start from and ``rebalanced`` edits it.
+    ``store`` is the folder of the map. A run edits the newest version there
+    and adds the result as the next one, so most records stay where earlier
+    runs put them. Without a map there, ``first_map`` is stored first. If no
+    folder is named, the run takes a new one below the shared checkpoint folder.
     """
     spark = records.sparkSession
     content = F.coalesce(F.col(text_col), F.lit(""))
@@ -95,15 +113,19 @@ def sharded(
         F.col(id_col).alias("_id"),
         (F.octet_length(content) + 1).cast("long").alias("size"),
         F.crc32(F.encode(content, "UTF-8")).alias("text_crc32"),
-        slot_of(F.col(id_col), slots).alias("virtual_slot"),
+        slot_of(F.col(id_col), content, slots).alias("virtual_slot"),
     )
-    store = shared_folder(spark, "slot-map")
-    first_map(spark, slots, shards).coalesce(1).write.partitionBy("version").parquet(store)
-    schema = "virtual_slot int, shard int, version int"
-    current = spark.read.schema(schema).parquet(store).filter("version = 0")
-    edited = rebalanced(current, slot_bytes(rows, slots), shards)
+    store = store or shared_folder(spark, "slot-map")
+    current = latest_map(spark, store)
+    if current is None:
+        first_map(spark, slots, shards).coalesce(1).write.partitionBy("version").mode("append").parquet(store)
+        current = latest_map(spark, store)
+    elif current.count() != slots:
+        raise ValueError(f"the map in {store} does not have {slots} slots")
+    # One file, so a version is there as a whole or not at all.
+    edited = rebalanced(current, slot_bytes(rows, slots), shards).coalesce(1)
     edited.write.partitionBy("version").mode("append").parquet(store)
-    latest = spark.read.schema(schema).parquet(store).filter("version = 1")
+    latest = latest_map(spark, store)
 
     # A record's position: the rows of earlier slots of its shard, then its rank within the slot.
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)

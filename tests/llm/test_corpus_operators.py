@@ -345,6 +345,34 @@ def test_shards_are_even_and_positions_gapless(spark, empty):
     assert sharding.sharded(empty).count() == 0
 
 
+def test_a_second_run_edits_the_stored_slot_map(spark, tmp_path):
+    rnd = random.Random(6)
+    rows = [(i, "x" * rnd.randint(0, 400), None, 1) for i in range(2000)]
+    store = f"file://{tmp_path}/map"
+
+    def run(part, shards):
+        frame = spark.createDataFrame(part, SCHEMA)
+        return {r.doc_id: r for r in sharding.sharded(frame, shards=shards, slots=256, store=store).collect()}
+
+    first, again, grown = run(rows[:1500], 4), run(rows, 4), run(rows, 5)
+    assert [{r.map_version for r in found.values()} for found in (first, again, grown)] == [{1}, {2}, {3}]
+    assert sum(first[i].shard == again[i].shard for i in first) > 0.8 * len(first)
+    assert sum(again[i].shard == grown[i].shard for i in again) > 0.6 * len(again)
+    loads = Counter()
+    for r in grown.values():
+        loads[r.shard] += r.size
+    assert len(loads) == 5 and max(loads.values()) < 1.05 * min(loads.values())
+    with pytest.raises(ValueError, match="128 slots"):
+        sharding.sharded(spark.createDataFrame(rows, SCHEMA), slots=128, store=store)
+
+
+def test_records_without_an_id_are_spread(spark):
+    rows = [(None, f"text {i}", None, 1) for i in range(500)]
+    found = sharding.sharded(spark.createDataFrame(rows, SCHEMA), shards=4, slots=256).collect()
+    sizes = Counter(r.shard for r in found)
+    assert len(sizes) == 4 and max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a/ b\n", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", ""), (5, "http://e", "x\r\n\r\ny" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
