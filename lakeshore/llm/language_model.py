@@ -15,8 +15,8 @@ pair is one entry of the arrays. A hash takes four bytes there, since the bits
 before them follow from its place; an unseen n-gram is taken for a known one
 about once in two million lookups.
 
-The number of groups is the session's ``spark.sql.shuffle.partitions`` times
-two, which therefore bounds the memory of a merge. No n-gram is left out.
+The number of groups is the session's ``spark.sql.shuffle.partitions``, which
+therefore bounds the memory of a merge. No n-gram is left out.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ from lakeshore.llm.words import WordHashes, mix, texts
 
 ORDER = 3
 # N-grams held before they are reduced to distinct ones, and tokens scored at a time.
-BLOCK = 1_500_000
+COUNTED, SCORED = 3_000_000, 1_500_000
+# Bytes of a word's hash: of ten million distinct words, two share one in every fifth corpus.
+WORD_BYTES = 6
 # Stand for the start and the end of a text; white space is never a word.
 BEGIN, END = b"\n", b" "
 
@@ -48,7 +50,15 @@ _ROW = (
 )
 
 
-def _tokens(text: bytes, hashes: WordHashes, order: int) -> np.ndarray:
+class ShortHashes(WordHashes):
+    """Word hashes of ``WORD_BYTES`` bytes."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = super().__missing__(word) >> 8 * (8 - WORD_BYTES)
+        return value
+
+
+def _tokens(text: bytes, hashes: ShortHashes, order: int) -> np.ndarray:
     """Word hashes of a text with its end, after ``order - 1`` starts."""
     return hashes.of([BEGIN] * (order - 1) + text.lower().split() + [END])
 
@@ -70,22 +80,38 @@ def _summed(grams: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _packed(grams: np.ndarray, *counts: np.ndarray) -> dict[str, bytes]:
-    """N-grams and their counts, with each distinct word once and short numbers for frequent ones."""
+    """N-grams and their counts, with each distinct word once.
+
+    Words used repeatedly have numbers from 1, short for frequent ones. The
+    others, most of a large vocabulary, have number 0 and follow in order of use.
+    """
     words, codes, uses = np.unique(grams, return_inverse=True, return_counts=True)
-    frequent = np.argsort(-uses)
-    ranks = np.empty(len(words), np.uint64)
-    ranks[frequent] = np.arange(len(words), dtype=np.uint64)
-    columns = np.stack([*ranks[codes.reshape(grams.shape)].T, *(c.astype(np.uint64) for c in counts)])
-    columns = columns[:, np.lexsort(columns[1::-1])]
+    repeated = np.argsort(-uses)[: np.count_nonzero(uses > 1)]
+    numbers = np.zeros(len(words), np.uint64)
+    numbers[repeated] = np.arange(1, len(repeated) + 1)
+    codes = codes.reshape(grams.shape)
+    order = np.lexsort(numbers[codes].T[1::-1])
+    codes = codes[order]
+    numbered = numbers[codes]
+    listed = np.concatenate([words[repeated], words[codes[numbered == 0]]]).astype("<u8")
+    columns = np.stack([*numbered.T, *(c[order].astype(np.uint64) for c in counts)])
     # Bytes of equal weight side by side: most of them are zero.
     planes = np.ascontiguousarray(columns, "<u8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return {"words": words[frequent].tobytes(), "grams": zstandard.compress(planes.tobytes(), 1)}
+    return {
+        "words": listed.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes(),
+        "grams": zstandard.compress(planes.tobytes(), 3),
+    }
 
 
 def _unpacked(level: int, words: bytes, grams: bytes) -> tuple[np.ndarray, ...]:
     planes = np.frombuffer(zstandard.decompress(grams), np.uint8).reshape(level + 2, 8, -1)
     columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u8")[:, :, 0].astype(np.int64)
-    return np.frombuffer(words, np.uint64)[columns[:level]].T, columns[level], columns[level + 1]
+    short = np.frombuffer(words, np.uint8).reshape(-1, WORD_BYTES)
+    listed = np.pad(short, ((0, 0), (0, 8 - WORD_BYTES))).view("<u8")[:, 0]
+    places = columns[:level].T - 1
+    once = places < 0
+    places[once] = np.arange(len(listed) - np.count_nonzero(once), len(listed))
+    return listed[places], columns[level], columns[level + 1]
 
 
 def _dealt(level: int, grams: np.ndarray, counts: np.ndarray, raw: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
@@ -106,7 +132,7 @@ def _arrow(ddl: str) -> pa.Schema:
 
 def _counted(order: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, waiting, held = WordHashes(), [], 0
+        hashes, waiting, held = ShortHashes(), [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             grams = np.concatenate(waiting)
@@ -118,7 +144,7 @@ def _counted(order: int, parts: int):
                 tokens = _tokens(text, hashes, order)
                 waiting.append(np.lib.stride_tricks.sliding_window_view(tokens, order))
                 held += len(tokens)
-                if held >= BLOCK:
+                if held >= COUNTED:
                     yield from flush()
                     waiting, held = [], 0
         if waiting:
@@ -207,7 +233,7 @@ def trained(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> list
     if order < 2:
         raise ValueError("the order is at least 2")
     spark = docs.sparkSession
-    folder, parts = shared_folder(spark, "language-model"), 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, parts = shared_folder(spark, "language-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_counted(order, parts), _ROW)
     for level in range(order, 0, -1):
         rows = rows.groupBy("part").applyInArrow(_merged(level, parts, folder), _ROW)
@@ -305,7 +331,7 @@ def scored(docs: DataFrame, levels: list[Level], id_col: str = "doc_id", text_co
     fields = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = ShortHashes()
         with ExitStack() as files:
             scorer = Scorer(levels, files)
 
@@ -328,7 +354,7 @@ def scored(docs: DataFrame, levels: list[Level], id_col: str = "doc_id", text_co
                 for i, text in enumerate(texts(batch.column(1)), 1):
                     waiting.append(_tokens(text, hashes, order))
                     held += len(waiting[-1])
-                    if held >= BLOCK or i == batch.num_rows:
+                    if held >= SCORED or i == batch.num_rows:
                         yield block(batch.column(0).slice(start, i - start), waiting)
                         start, held, waiting = i, 0, []
 

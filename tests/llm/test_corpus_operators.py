@@ -246,7 +246,7 @@ def test_language_model_sums_to_one_and_beats_single_words(spark, order):
     assert (found[91].n_tokens, found[len(known)].n_known) == (1, 2)
     from contextlib import ExitStack
 
-    hashes = language_model.WordHashes()
+    hashes = language_model.ShortHashes()
     context = [language_model.BEGIN] * (order - 2) + [b"the"]
     with ExitStack() as files:
         scorer = language_model.Scorer(levels, files)
