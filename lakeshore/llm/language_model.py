@@ -11,9 +11,9 @@ the n-grams of a block of texts in sorted order, so a lookup touches only the
 pages it needs and no worker loads the model.
 
 Most n-grams of a corpus occur once, after a context that occurs once. Such a
-pair is one entry of the arrays. A hash takes four bytes there, since the bits
-before them follow from its place; an unseen n-gram is taken for a known one
-about once in two million lookups.
+pair is one entry of the arrays. A hash takes three bytes there (single words:
+four), since the bits before them follow from its place; an unseen n-gram is
+taken for a known one about once in a million lookups.
 
 The number of groups is the session's ``spark.sql.shuffle.partitions``, which
 therefore bounds the memory of a merge. No n-gram is left out.
@@ -170,9 +170,9 @@ def _tables(grams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     rest = np.repeat(~lone, np.diff(np.r_[starts, len(keys)]))
     by_key = np.argsort(keys[rest])
     return [
-        *HashTable.arrays(context[starts[lone]], _evidence(keys[starts[lone]])),
-        *HashTable.arrays(context[starts[~lone]], sums[~lone]),
-        *HashTable.arrays(keys[rest][by_key], counts[rest][by_key][:, None]),
+        *HashTable.arrays(context[starts[lone]], _evidence(keys[starts[lone]]), 3),
+        *HashTable.arrays(context[starts[~lone]], sums[~lone], 3),
+        *HashTable.arrays(keys[rest][by_key], counts[rest][by_key][:, None], 3),
     ]
 
 
