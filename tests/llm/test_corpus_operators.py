@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -322,15 +323,25 @@ def test_language_model_of_an_empty_table_and_ids_that_are_null(spark, empty):
 
 def test_hash_tables_find_all_of_their_hashes_and_no_others():
     rnd = np.random.default_rng(4)
-    for size in (0, 1, 15, 5000):
+    for size, width in itertools.product((0, 1, 15, 5000), (3, 4)):
         keys = np.unique(rnd.integers(0, 2**64, size, np.uint64))
         values = rnd.integers(1, 400, (len(keys), 2))
-        data = np.frombuffer(hash_tables.joined(hash_tables.HashTable.arrays(keys, values)), np.uint8)
+        data = np.frombuffer(hash_tables.joined(hash_tables.HashTable.arrays(keys, values, width)), np.uint8)
         table = hash_tables.HashTable(*hash_tables.split(data))
         assert (table.find(keys) == values).all()
         assert not table.find(rnd.integers(0, 2**64, 1000, np.uint64)).any()
 
 
+def test_packed_ngrams_come_back_whole():
+    rnd = np.random.default_rng(6)
+    for level, size, vocabulary in ((1, 40, 60), (2, 1, 9), (3, 3000, 5), (3, 3000, 10**12)):
+        grams = np.unique(rnd.integers(0, vocabulary, (size, level)).astype(np.uint64), axis=0)
+        counts, raw = rnd.integers(1, 70_000, (2, len(grams)))
+        packed = language_model._packed(grams, counts, raw)
+        back = language_model._unpacked(level, packed["words"], packed["grams"])
+        assert sorted(np.c_[back].tolist()) == sorted(np.c_[grams.astype(np.int64), counts, raw].tolist())
+
+
 def test_shards_are_even_and_positions_gapless(spark, empty):
     rnd = random.Random(2)
     rows = [(i, "x" * rnd.randint(0, 400), None, 1) for i in range(3000)] + [(None, None, None, 1), (7, "é", None, 1)]
