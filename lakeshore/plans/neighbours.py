@@ -50,8 +50,10 @@ def build_nearby_competitors(businesses: DataFrame, km: float = 50) -> DataFrame
 
     Stores are filed by category and grid cell, and look into their own and
     the 26 cells around it, so only neighbours of one trade meet. The join is
-    an equi-join: adaptive execution splits the cells of a big city. A pair
-    that shares several categories is counted under the first one.
+    an equi-join: adaptive execution splits the cells of a big city. Its sides
+    hold many rows a store, which size estimates miss, so neither may be
+    broadcast. A pair that shares several categories is counted under the
+    first one.
     """
     columns = ("business_id", "dt_current_timestamp", "latitude", "longitude", "stars", "is_open", "categories")
     entries = F.filter(F.transform(F.split("categories", ","), lambda c: F.trim(c)), lambda c: c != "")
@@ -66,7 +68,7 @@ def build_nearby_competitors(businesses: DataFrame, km: float = 50) -> DataFrame
     same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("trade", "x", "y", "z")]
     once = F.array_min(F.array_intersect("a.trades", "b.trades")) == F.col("a.trade")
     pairs = (
-        a.join(b, [*same_cell, F.col("a.business_id") != F.col("b.business_id")])
+        a.join(b.hint("merge"), [*same_cell, F.col("a.business_id") != F.col("b.business_id")])
         .filter(once)
         .select("a.business_id", F.col("a.stars").alias("own"), "b.stars", F.col("b.business_id").alias("id"), distance_km("a", "b").alias("km"))
         .filter(F.col("km") <= km)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.ranking import top_k_per_group
 from lakeshore.operators.versions import latest_by_key
-from lakeshore.plans import catalogue, quality, segments, warehouse
+from lakeshore.plans import catalogue, neighbours, quality, segments, warehouse
 from lakeshore.plans.loads import publish_gold_files
 from lakeshore.schemas import GOLD_REVIEWS
 
@@ -34,6 +34,12 @@ def test_star_ranking_aggregates_before_the_name_join(spark, root):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_stores_filed_by_cell_are_shuffled_not_broadcast(spark, root):
+    plan = plan_of(neighbours.nearby_competitors(spark, root))
+    # Each store is filed many times, which the size estimate of a broadcast misses.
+    assert "SortMergeJoin [trade#" in plan
+
+
 def test_latest_version_is_combined_map_side(spark, root):
     df = spark.read.parquet(f"{root}/reviews.parquet")
     plan = plan_of(latest_by_key(df, "review_id"))
