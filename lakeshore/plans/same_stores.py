@@ -21,6 +21,26 @@ def _keys(name: Column, address: Column) -> Column:
     return F.explode(F.array_distinct(both)).alias("key")
 
 
+def similar_spellings(spellings: DataFrame) -> DataFrame:
+    """Pairs (a, b) of matching ``spellings`` (node, name, address, city), the smaller node first.
+
+    A spelling has hundreds of keys, which size estimates miss, so neither
+    side may be broadcast.
+    """
+    columns = ("node", "name", "address", "city")
+    filed = spellings.select(*columns, _keys(filing_keys(F.col("name")), filing_keys(F.col("address"))))
+    sought = spellings.select(*columns, _keys(lookup_keys(F.col("name")), lookup_keys(F.col("address"))))
+    a, b = filed.alias("a"), sought.alias("b")
+    similar = (
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.node") < F.col("b.node"))
+        & F.col("a.city").eqNullSafe(F.col("b.city"))
+        & is_similar(F.col("a.address"), F.col("b.address"))
+        & is_similar(F.col("a.name"), F.col("b.name"))
+    )
+    return a.join(b.hint("merge"), similar).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
 def match_stores(records: DataFrame) -> DataFrame:
     """``record_id``, ``store_id`` and ``records`` for store records (record_id, name, address, city).
 
@@ -39,18 +59,7 @@ def match_stores(records: DataFrame) -> DataFrame:
     spelling = ["name", "address", "city"]
     spellings = known.groupBy(*spelling).agg(F.min("record_id").alias("node")).checkpoint()
 
-    filed = spellings.select("node", *spelling, _keys(filing_keys(F.col("name")), filing_keys(F.col("address"))))
-    sought = spellings.select("node", *spelling, _keys(lookup_keys(F.col("name")), lookup_keys(F.col("address"))))
-    a, b = filed.alias("a"), sought.alias("b")
-    similar = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.node") < F.col("b.node"))
-        & F.col("a.city").eqNullSafe(F.col("b.city"))
-        & is_similar(F.col("a.address"), F.col("b.address"))
-        & is_similar(F.col("a.name"), F.col("b.name"))
-    )
-    links = a.join(b, similar).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    groups = linked_groups(links).select(F.col("member").alias("node"), "head")
+    groups = linked_groups(similar_spellings(spellings)).select(F.col("member").alias("node"), "head")
 
     # Back from spellings to records; a null city equals a null city.
     stores = spellings.join(groups, "node", "left").select(

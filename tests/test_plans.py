@@ -9,6 +9,7 @@ from lakeshore.operators.ranking import top_k_per_group
 from lakeshore.operators.versions import latest_by_key
 from lakeshore.plans import catalogue, neighbours, quality, segments, warehouse
 from lakeshore.plans.loads import publish_gold_files
+from lakeshore.plans.same_stores import similar_spellings
 from lakeshore.schemas import GOLD_REVIEWS
 
 
@@ -40,6 +41,12 @@ def test_stores_filed_by_cell_are_shuffled_not_broadcast(spark, root):
     assert "SortMergeJoin [trade#" in plan
 
 
+def test_spellings_filed_by_key_are_shuffled_not_broadcast(spark):
+    spellings = spark.createDataFrame([("a", "grill", "1 main st", "x")], "node string, name string, address string, city string")
+    plan = plan_of(similar_spellings(spellings))
+    assert "SortMergeJoin [key#" in plan and "Broadcast" not in plan
+
+
 def test_latest_version_is_combined_map_side(spark, root):
     df = spark.read.parquet(f"{root}/reviews.parquet")
     plan = plan_of(latest_by_key(df, "review_id"))
