@@ -4,9 +4,11 @@ Ratings are explained by a few hidden features of members and movies (Spark's
 alternating least squares). The learned features are stored, so offers for new
 members or a changed catalogue need no new learning.
 
-Every member is compared with every movie, as the best offer may be any of
-them. Members and movies are dealt into blocks, and each pair of blocks meets in
-one task, which keeps only the best movies of its block for each member.
+The best offer may be any movie, but a movie with weak features fits nobody very
+well. So members are first compared with the block of movies whose features are
+strongest, and then only with blocks where a better fit than the last of their
+offers so far is possible. Members and movies of a block meet in tasks that keep
+only its best movies for each member. The offers are those of all pairs.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ FEATURES = 8
 # How strongly features are drawn towards none, for each rating that shows them.
 CAUTION = 0.2
 LOWEST, HIGHEST = 0.5, 5.0
-# Members and movies compared in one task at a time.
-MEMBER_BLOCK, MOVIE_BLOCK = 2_000, 5_000
+# Members and movies that meet in one task, and members compared at a time.
+MEMBER_BLOCK, MOVIE_BLOCK, COMPARED = 10_000, 5_000, 500
 
 
 def latest_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -102,22 +104,54 @@ def _best_of_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFram
         if members.empty or movies.empty:
             return pd.DataFrame({"user_id": [], "movie_id": [], "fit": []})
         movies = movies.sort_values("movie_id")
-        ids = movies["movie_id"].to_numpy()
-        fit = np.stack(members["member"]).astype(float) @ np.stack(movies["movie"]).astype(float).T
-        for row, rated in zip(fit, members["rated"]):
-            if rated is not None:
-                row[np.isin(ids, rated)] = -np.inf
-        order = np.argsort(-fit, axis=1, kind="stable")[:, :k]
-        found = pd.DataFrame({
-            "user_id": np.repeat(members["user_id"].to_numpy(), order.shape[1]),
-            "movie_id": ids[order].ravel(),
-            "fit": np.take_along_axis(fit, order, axis=1).ravel(),
-        })
-        return found[found["fit"] > -np.inf]
+        ids, features = movies["movie_id"].to_numpy(), np.stack(movies["movie"]).astype(float).T
+        found = []
+        for start in range(0, len(members), COMPARED):
+            some = members.iloc[start : start + COMPARED]
+            fit = np.stack(some["member"]).astype(float) @ features
+            for row, rated in zip(fit, some["rated"]):
+                if rated is not None:
+                    at = np.minimum(np.searchsorted(ids, rated), len(ids) - 1)
+                    row[at[ids[at] == rated]] = -np.inf
+            least = some["least"].to_numpy(float, copy=True)
+            unset = np.isneginf(least)
+            if unset.any():
+                last = len(ids) - min(k, len(ids))
+                least[unset] = np.partition(fit[unset], last, axis=1)[:, last]
+            member, movie = np.nonzero((fit >= least[:, None]) & (fit > -np.inf))
+            values = fit[member, movie]
+            order = np.lexsort((movie, -values, member))
+            first = np.searchsorted(member, member)  # ``member`` ascends, before and after sorting
+            order = order[np.arange(len(order)) - first < k]
+            found.append(pd.DataFrame({
+                "user_id": some["user_id"].to_numpy()[member[order]], "movie_id": ids[movie[order]], "fit": values[order]
+            }))
+        return pd.concat(found)
 
     return best
 
 
+def _best_of_blocks(left: DataFrame, right: DataFrame, k: int, member_block: int) -> DataFrame:
+    """The ``k`` best movies of each block ``q`` for each member that ``left`` lists there.
+
+    The members of a block are dealt into places of about ``member_block``,
+    each with a copy of the block's movies.
+    """
+    left = left.checkpoint()
+    places = left.groupBy("q").agg(F.ceil(F.count(F.lit(1)) / member_block).cast("int").alias("places"))  # one row for each block
+    left = left.join(F.broadcast(places), "q").withColumn("p", F.pmod(F.xxhash64("user_id"), "places").cast("int"))
+    right = right.join(F.broadcast(places), "q").select(
+        "movie_id", "movie", F.col("q").alias("block"), F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place")
+    )
+    return left.groupBy("q", "p").cogroup(right.groupBy("block", "place")).applyInPandas(
+        _best_of_block(k), "user_id long, movie_id long, fit double"
+    )
+
+
+def _strength(features: str) -> Column:
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
 def offer_movies(
     spark: SparkSession, path: str, members: DataFrame, movies: DataFrame, rated: DataFrame, k: int = 10,
     member_block: int = MEMBER_BLOCK, movie_block: int = MOVIE_BLOCK,
@@ -129,28 +163,32 @@ def offer_movies(
     are those stored below ``path``. Ties go to the smaller movie id. A member
     with fewer than ``k`` unrated movies gets them all.
     """
+    checkpoint_root(spark)
     members, movies = members.select("user_id").dropna().distinct(), movies.select("movie_id").dropna().distinct()
-    member_blocks, movie_blocks = -(-members.count() // member_block) or 1, -(-movies.count() // movie_block) or 1
-
-    def block_of(key: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
+    strong = _with_features(spark, path, movies, "movie_id", "movie").withColumn("strength", _strength("movie"))
+    numbered = sequence_number(strong, [F.desc("strength"), F.col("movie_id")], "number")
+    right = numbered.withColumn("q", F.floor((F.col("number") - 1) / movie_block).cast("int")).drop("number").checkpoint()
     # At most one block of movies is listed for a member at a time.
-    seen = rated.groupBy("user_id", block_of("movie_id", movie_blocks).alias("q")).agg(F.collect_set("movie_id").alias("rated"))
-    left = (
-        _with_features(spark, path, members, "user_id", "member")
-        .select("user_id", "member", block_of("user_id", member_blocks).alias("p"), every(movie_blocks).alias("q"))
+    seen = rated.join(right.select("movie_id", "q"), "movie_id").groupBy("user_id", "q").agg(F.collect_set("movie_id").alias("rated"))
+    left = _with_features(spark, path, members, "user_id", "member").withColumn("reach", _strength("member")).checkpoint()
+
+    anything = F.lit(float("-inf"))
+    first = left.select("user_id", "member", F.lit(0).alias("q"), anything.alias("least")).join(seen, ["user_id", "q"], "left")
+    best = _best_of_blocks(first, right.filter("q = 0"), k, member_block).checkpoint()
+    blocks = right.filter("q > 0").groupBy("q").agg(F.max("strength").alias("strength"), F.min("movie_id").alias("smallest"))
+    # The last of k movies found so far; another one must fit better, or as well with a smaller id.
+    last = best.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct((-F.col("fit")).alias("misfit"), "movie_id")).alias("last"))
+    last = last.filter(F.col("n") == k).select("user_id", (-F.col("last.misfit")).alias("least"), F.col("last.movie_id").alias("last_id"))
+    # No fit exceeds the product of both strengths, but for rounding.
+    most = F.col("reach") * F.col("strength") * (1 + 1e-9)
+    better = F.col("least").isNull() | (most > F.col("least")) | ((most == F.col("least")) & (F.col("smallest") < F.col("last_id")))
+    further = (
+        left.join(last, "user_id", "left")
+        .join(F.broadcast(blocks), better)
+        .select("user_id", "member", "q", F.coalesce("least", anything).alias("least"))
         .join(seen, ["user_id", "q"], "left")
     )
-    right = _with_features(spark, path, movies, "movie_id", "movie").select(
-        "movie_id", "movie", block_of("movie_id", movie_blocks).alias("q"), every(member_blocks).alias("p")
-    )
-    best = left.groupBy("p", "q").cogroup(right.groupBy("p", "q")).applyInPandas(
-        _best_of_block(k), "user_id long, movie_id long, fit double"
-    )
+    best = best.unionByName(_best_of_blocks(further, right, k, member_block))
     ranked = top_k_per_group(best, ["user_id"], [F.desc("fit"), F.col("movie_id")], k)
     mean = spark.read.parquet(join_path(path, "average")).first()["rating"]
     return ranked.select("user_id", "rank", "movie_id", _on_scale(mean + F.col("fit")).alias("predicted"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections import defaultdict
 
 import pytest
@@ -73,6 +74,43 @@ def test_stored_tastes_give_the_same_offers_in_any_blocks(spark, rated, job):
     assert sum(r.user_id == 1000 for r in rows) == 3
 
 
+def test_most_blocks_of_weak_movies_are_skipped(spark, tmp_path, monkeypatch):
+    """Features made up for the test; the first member has none, so all movies fit alike, and the second has rated the strongest."""
+    rnd = random.Random(8)
+    tastes = {u: [rnd.gauss(0, 1) if u else 0.0 for _ in range(3)] for u in range(40)}
+    features = {m: [float(int(64 * rnd.gauss(0, 1) * rnd.lognormvariate(0, 1))) / 64 for _ in range(3)] for m in range(600)}
+    path = str(tmp_path / "tastes")
+    spark.createDataFrame(list(tastes.items()), "user_id long, features array<float>").write.parquet(f"{path}/members")
+    spark.createDataFrame(list(features.items()), "movie_id long, features array<float>").write.parquet(f"{path}/movies")
+    spark.createDataFrame([(3.0, [0.0] * 3, [0.0] * 3)], "rating double, member array<float>, movie array<float>").write.parquet(f"{path}/average")
+    strongest = sorted(features, key=lambda m: -sum(x * x for x in features[m]))
+    rated = {(1, m) for m in strongest[:30]} | {(u, rnd.randrange(600)) for u in tastes for _ in range(9)}
+    folder, compare = tmp_path / "compared", movie_offers._best_of_block
+    folder.mkdir()
+
+    def counting(k):
+        best = compare(k)
+
+        def counted(members, movies):
+            (folder / uuid.uuid4().hex).write_text(str(len(members) * len(movies)))
+            return best(members, movies)
+
+        return counted
+
+    monkeypatch.setattr(movie_offers, "_best_of_block", counting)
+    members = spark.createDataFrame([(u,) for u in tastes], "user_id long")
+    movies = spark.createDataFrame([(m,) for m in features], "movie_id long")
+    rows = movie_offers.offer_movies(
+        spark, path, members, movies, spark.createDataFrame(sorted(rated), "user_id long, movie_id long"), 5, member_block=15, movie_block=20
+    ).collect()
+    assert len(rows) == 5 * len(tastes)
+    for u, taste in tastes.items():
+        fits = {m: sum(a * b for a, b in zip(taste, f)) for m, f in features.items() if (u, m) not in rated}
+        best = sorted(fits, key=lambda m: (-fits[m], m))[:5]
+        assert [r.movie_id for r in sorted(rows, key=lambda r: r["rank"]) if r.user_id == u] == best
+    assert sum(int(f.read_text()) for f in folder.iterdir()) < len(tastes) * len(features) / 2
+
+
 def test_no_ratings_no_offers(spark, tmp_path):
     movies = spark.createDataFrame([(1,)], "id long")
     assert movie_offers.movie_offers_job(spark.createDataFrame([], RATINGS), movies, str(tmp_path / "tastes")).collect() == []
