@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.ranking import sequence_number
 from lakeshore.operators.versions import latest_by_key
 from lakeshore.session import checkpoint_root
 from lakeshore.sources import raw
@@ -29,28 +30,33 @@ def rank_reviewers(links: DataFrame, tolerance: float = 0.0005, passed_on: float
     links = links.select("user_id", "business_id").dropna().distinct()
     by_user = links.groupBy("user_id").agg(F.count(F.lit(1)).alias("stores"))
     by_store = links.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers"))
-    links = links.join(by_store, "business_id").checkpoint()
+    # Each step moves all links, so they carry short numbers instead of ids.
+    users = sequence_number(by_user, [F.col("user_id")], "reviewer").checkpoint()
+    by_store = sequence_number(by_store, [F.col("business_id")], "store")
+    links = links.join(by_store, "business_id").join(users.select("user_id", "reviewer"), "user_id")
+    links = links.select("reviewer", "store", "reviewers").checkpoint()
     start = F.lit(1 - passed_on)
-    state = by_user.select("user_id", "stores", start.alias("income"), start.alias("score")).checkpoint()
+    state = users.select("reviewer", "stores", start.alias("income"), start.alias("score"))
     while True:
-        given = state.select("user_id", (F.col("income") / F.col("stores")).alias("part"))
-        pools = links.join(given, "user_id").groupBy("business_id").agg(F.sum("part").alias("pool"))
-        received = links.join(pools, "business_id").groupBy("user_id")
+        given = state.select("reviewer", (F.col("income") / F.col("stores")).alias("part"))
+        pools = links.join(given, "reviewer").groupBy("store").agg(F.sum("part").alias("pool"))
+        received = links.join(pools, "store").groupBy("reviewer")
         received = received.agg((passed_on * F.sum(F.col("pool") / F.col("reviewers"))).alias("next"))
         # If no income shrinks by less than a factor now, none ever will.
         state = (
-            state.join(received, "user_id")
-            .select("user_id", "stores", F.col("next").alias("income"), (F.col("score") + F.col("next")).alias("score"), (F.col("next") / F.col("income")).alias("factor"))
+            state.join(received, "reviewer")
+            .select("reviewer", "stores", F.col("next").alias("income"), (F.col("score") + F.col("next")).alias("score"), (F.col("next") / F.col("income")).alias("factor"))
             .checkpoint()
         )
         low, high, weight = state.agg(F.min("factor"), F.max("factor"), F.max(F.col("income") / F.col("score"))).first()
         if low is None:
-            return state.select("user_id", "stores", "score")
+            return users.select("user_id", "stores", F.lit(0.0).alias("score"))  # no links, no rows
         if high < 1:
             least, most = low / (1 - low), high / (1 - high)
             if weight * (most - least) / 2 <= tolerance:
                 rest = F.col("income") * (least + most) / 2
-                return state.select("user_id", "stores", (F.col("score") + rest).alias("score"))
+                scores = state.select("reviewer", (F.col("score") + rest).alias("score"))
+                return users.join(scores, "reviewer").select("user_id", "stores", "score")
 
 
 def reviewer_influence(spark: SparkSession, root: str) -> DataFrame:

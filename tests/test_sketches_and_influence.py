@@ -83,6 +83,20 @@ def test_influence_matches_plain_iteration(spark):
     assert {r.user_id: r.score for r in found} == pytest.approx(score, rel=0.001)
 
 
+def test_steps_of_influence_move_numbers_only(spark, monkeypatch):
+    """Long ids are needed at the start and the end, not in every step."""
+    links = spark.createDataFrame([(f"u{k % 7}", f"s{k % 5}") for k in range(20)], "user_id string, business_id string")
+    kept, checkpoint = [], type(links).checkpoint
+
+    def noted(df, *args, **kwargs):
+        kept.append({kind for _, kind in df.dtypes})
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(links), "checkpoint", noted)
+    assert rank_reviewers(links).count() == 7
+    assert len(kept) > 4 and all("string" not in kinds for kinds in kept[3:])
+
+
 def test_neighbours_match_all_pairs(spark):
     """Stores around a city, the 180th meridian and a pole; some at one spot, closed or without a trade."""
     rnd = random.Random(3)
