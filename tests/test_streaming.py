@@ -46,6 +46,17 @@ def test_landing_ingest_reads_each_file_once_across_restarts(spark, tmp_path):
     assert first["ingest_time"].timestamp() == 1622505600.0
 
 
+def test_many_new_files_are_listed_in_few_tasks(spark, tmp_path):
+    for n in range(60):
+        _land_array(tmp_path / "landing", f"ratings_{n}.json", [_rating(n, 10, 4.5, 900000000, 1622505600000)])
+    out = str(tmp_path / "raw")
+    query = ingest.landing_stream_ingest_job(spark, str(tmp_path / "landing"), out, str(tmp_path / "ckpt"))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(out).count() == 60
+
+
 def _review(rid, business, user, stars, landed, text="ok"):
     return {"review_id": rid, "user_id": user, "business_id": business, "stars": stars, "useful": 0, "funny": 0,
             "cool": 0, "text": text, "date": "2020-01-01", "dt_current_timestamp": landed}
