@@ -13,7 +13,9 @@ document (uint32), the id of each rank (uint32), control bytes, data bytes.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,28 +23,47 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from lakeshore.llm.storage import new_file, open_input, open_output, shared_folder, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-# Ids in a file, unless one document has more; and words whose ids a task remembers.
+# Ids in a file, unless one document has more; and pieces whose ids a task remembers.
 BLOCK_IDS = 4_000_000
 REMEMBERED = 1_000_000
 MAGIC = b"RANKIDS1"
+# The stages before the tokenizer's model that PIECE stands for, in texts without FOREIGN characters.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+STAGES = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": SPLIT}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+FOREIGN = re.compile("[^\t\n\r -~À-ÖØ-öø-ÿ]")
+PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t\n\r 0-9a-zß-öø-ÿ]+")
+BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 # For each control byte, the bytes of its four ids.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
 def packed(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """A file of documents with these ids and numbers of token ids."""
-    known, places, uses = np.unique(ids, return_inverse=True, return_counts=True)
-    by_use = np.lexsort((known, -uses))
-    rank = np.empty(len(known), np.uint32)
-    rank[by_use] = np.arange(len(known))
+    uses = np.bincount(ids)
+    known = np.flatnonzero(uses)
+    by_use = np.lexsort((known, -uses[known]))
+    rank = np.empty(len(uses), np.uint32)
+    rank[known[by_use]] = np.arange(len(known))
     values = np.zeros(-(-len(ids) // 4) * 4, "<u4")
-    values[: len(ids)] = rank[places]
+    values[: len(ids)] = rank[ids]
     extra = (values >= 1 << 8).astype(np.uint8) + (values >= 1 << 16) + (values >= 1 << 24)
     control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1).astype(np.uint8)
     data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
@@ -71,21 +92,54 @@ def unpacked(file: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, counts, known[values[:ids]] if ids else known[:0]
 
 
-class _WordIds(dict):
-    """Little-endian 32-bit ids by word. The tokenizer drops white space, so words can be encoded alone."""
+class _PieceIds(dict):
+    """Little-endian 32-bit ids by piece of text.
 
-    def __init__(self, tokenizer: Tokenizer):
+    A piece is what the tokenizer's model gets: a run of letters, a digit, or a
+    run of other characters. Texts of ASCII and Latin-1 letters are cut into
+    pieces here, so each distinct one passes the model once. Other texts, and
+    those for a tokenizer with other stages before its model, are cut at spaces
+    only: the tokenizer drops white space, so words can be encoded alone.
+    """
+
+    def __init__(self, definition: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.words: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        stages, vocabulary = json.loads(definition), self.tokenizer.get_vocab()
+        end = stages["model"].get("end_of_word_suffix")
+        letters = pre_tokenizers.ByteLevel.alphabet()
+        self.known = bool(end) and STAGES.items() <= stages.items() and all({c, c + end} <= vocabulary.keys() for c in letters)
+        self.added = [token["content"] for token in stages["added_tokens"]]
+        # Tokens that end a piece.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if end and token.endswith(end)]] = True
+
+    def _cut(self, text: str) -> bool:
+        return self.known and not FOREIGN.search(text) and not any(token in text for token in self.added)
+
+    def _learn(self, new: set[str]) -> None:
+        # The model reads bytes as printable characters, those of ASCII as themselves.
+        shown = [piece if piece.isascii() else BYTES.pre_tokenize_str(piece)[0][0] for piece in new]
+        ids = np.array(self.model.encode(" ".join(shown), add_special_tokens=False).ids, "<u4")
+        data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        self.update((piece, data[a:b]) for piece, a, b in zip(new, [0, *ends[:-1]], ends, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.split(" ") for text in texts]
-        if len(self) > REMEMBERED:
+        if len(self) + len(self.words) > REMEMBERED:
             self.clear()
-        new = list(set().union(*words).difference(self))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, found, strict=True))
-        return [b"".join(map(self.__getitem__, own)) for own in words]
+            self.words.clear()
+        cut = [self._cut(text) for text in texts]
+        parts = [PIECE.findall(text.lower()) if own else text.split(" ") for text, own in zip(texts, cut, strict=True)]
+        new = set().union(*(p for p, own in zip(parts, cut, strict=True) if own)).difference(self)
+        if new:
+            self._learn(new)
+        words = list(set().union(*(p for p, own in zip(parts, cut, strict=True) if not own)).difference(self.words))
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.words.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(words, found, strict=True))
+        return [b"".join(map((self if own else self.words).__getitem__, p)) for p, own in zip(parts, cut, strict=True)]
 
 
 def written(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
@@ -103,7 +157,7 @@ def written(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = _WordIds(Tokenizer.from_str(definition))
+        pieces = _PieceIds(definition)
         part, block = TaskContext.get().partitionId(), 0
         names: list[int] = []
         waiting: list[bytes] = []
@@ -121,7 +175,7 @@ def written(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str = "do
             for start in range(0, batch.num_rows, 200):
                 rows = batch.slice(start, 200)
                 names += rows.column(0).to_pylist()
-                own = [ids + end for ids in words.encode([text or "" for text in rows.column(1).to_pylist()])]
+                own = [ids + end for ids in pieces.encode([text or "" for text in rows.column(1).to_pylist()])]
                 waiting += own
                 held += sum(map(len, own)) // 4
                 if held >= BLOCK_IDS:

@@ -9,6 +9,7 @@ import base64
 import hashlib
 import itertools
 import math
+import json
 import os
 import random
 import re
@@ -416,6 +417,23 @@ def test_token_files_round_trip(spark, docs, texts, empty):
     assert (token_files.unpacked(token_files.packed(np.array([1]), np.array([len(wide)]), wide))[2] == wide).all()
 
 
+def test_each_distinct_piece_is_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, pieces = Tokenizer.from_str(definition), token_files._PieceIds(definition)
+    pieces.encode(["The the, THE."])
+    assert set(pieces) == {"the", ",", "."}
+    # Made-up texts with contractions, accents, other scripts, control characters and a special token.
+    odd = ["it's 'students ''S\tI'LL\r\n42", "Éÿß×", "e\u0301 ΑΣ \x1c\x85x", "a<|endoftext|>b", "中 ²µ\u00a0\xad", " ", ""]
+    for text, found in zip(odd, pieces.encode(odd), strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    other = json.loads(definition)
+    other["normalizer"]["normalizers"].pop()  # keeps upper case
+    other = json.dumps(other)
+    expected = Tokenizer.from_str(other).encode("The the, THE.", add_special_tokens=False).ids
+    assert np.frombuffer(token_files._PieceIds(other).encode(["The the, THE."])[0], "<u4").tolist() == expected
+
+
 def test_licenses(docs, spark, empty):
     notice = licenses.NOTICES["bsd"].replace("source and", "source or")
     rows = [(1, "The MIT License, or the mit\nLICENSE", None, 1), (2, None, None, 1), (3, f"Note: {notice}.", None, 1), (4, "license mit", None, 1)]
