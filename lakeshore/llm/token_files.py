@@ -17,6 +17,8 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,9 @@ from lakeshore.llm.storage import new_file, open_input, open_output, shared_fold
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-# Ids in a file, unless one document has more; and pieces whose ids a task remembers.
+# Ids in a file, unless one document has more; and pieces whose ids a worker remembers.
 BLOCK_IDS = 4_000_000
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 MAGIC = b"RANKIDS1"
 # The stages before the tokenizer's model that PIECE stands for, in texts without FOREIGN characters.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,8 +51,10 @@ STAGES = {
     },
 }
 FOREIGN = re.compile("[^\t\n\r -~À-ÖØ-öø-ÿ]")
-PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t\n\r 0-9a-zß-öø-ÿ]+")
+PIECE = re.compile("[a-zß-öø-ÿ]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\t\n\r 0-9a-zß-öø-ÿ]+")
+# The model reads bytes as printable characters, those of ASCII as themselves.
 BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+SHOWN = {c: BYTES.pre_tokenize_str(c)[0][0] for c in map(chr, range(ord("ß"), ord("ÿ") + 1))}
 # For each control byte, the bytes of its four ids.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -121,9 +125,12 @@ class _PieceIds(dict):
         return self.known and not FOREIGN.search(text) and not any(token in text for token in self.added)
 
     def _learn(self, new: set[str]) -> None:
-        # The model reads bytes as printable characters, those of ASCII as themselves.
-        shown = [piece if piece.isascii() else BYTES.pre_tokenize_str(piece)[0][0] for piece in new]
-        ids = np.array(self.model.encode(" ".join(shown), add_special_tokens=False).ids, "<u4")
+        text = " ".join(new)
+        for letter, shown in SHOWN.items():
+            text = text.replace(letter, shown)
+        # Encoding as a batch skips the positions of tokens in the text, which take most of the time.
+        found = self.model.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found[0].ids, "<u4")
         data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
         self.update((piece, data[a:b]) for piece, a, b in zip(new, [0, *ends[:-1]], ends, strict=True))
 
@@ -133,7 +140,8 @@ class _PieceIds(dict):
             self.words.clear()
         cut = [self._cut(text) for text in texts]
         parts = [PIECE.findall(text.lower()) if own else text.split(" ") for text, own in zip(texts, cut, strict=True)]
-        new = set().union(*(p for p, own in zip(parts, cut, strict=True) if own)).difference(self)
+        pieces = chain.from_iterable(p for p, own in zip(parts, cut, strict=True) if own)
+        new = set(filterfalse(self.__contains__, pieces))
         if new:
             self._learn(new)
         words = list(set().union(*(p for p, own in zip(parts, cut, strict=True) if not own)).difference(self.words))
@@ -142,6 +150,12 @@ class _PieceIds(dict):
         return [b"".join(map((self if own else self.words).__getitem__, p)) for p, own in zip(parts, cut, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def _piece_ids(definition: str) -> _PieceIds:
+    """The pieces that this worker has seen, kept from task to task."""
+    return _PieceIds(definition)
+
+
 def written(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
     """Encodes all texts into files in ``folder`` and returns their list.
 
@@ -157,7 +171,7 @@ def written(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        pieces = _PieceIds(definition)
+        pieces = _piece_ids(definition)
         part, block = TaskContext.get().partitionId(), 0
         names: list[int] = []
         waiting: list[bytes] = []

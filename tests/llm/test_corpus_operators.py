@@ -417,6 +417,13 @@ def test_token_files_round_trip(spark, docs, texts, empty):
     assert (token_files.unpacked(token_files.packed(np.array([1]), np.array([len(wide)]), wide))[2] == wide).all()
 
 
+def test_a_worker_keeps_its_pieces_for_the_next_task():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    token_files._piece_ids(definition).encode(["the cat"])
+    assert {"the", "cat"} <= set(token_files._piece_ids(definition))
+
+
 def test_each_distinct_piece_is_encoded_once():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
         definition = file.read()
