@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.hash_tables import HashTable, joined, split
 from lakeshore.llm.storage import mapped, new_file, open_output, shared_folder
-from lakeshore.llm.words import WordHashes, mix, texts
+from lakeshore.llm.words import hashed, mix, words_of
 
 ORDER = 3
 # N-grams held before they are reduced to distinct ones, and tokens scored at a time.
@@ -50,17 +50,30 @@ _ROW = (
 )
 
 
-class ShortHashes(WordHashes):
+class ShortHashes:
     """Word hashes of ``WORD_BYTES`` bytes."""
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = super().__missing__(word) >> 8 * (8 - WORD_BYTES)
-        return value
+    SHIFT = np.uint64(8 * (8 - WORD_BYTES))
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        sizes = np.array([len(word) for word in words])
+        return hashed(np.frombuffer(b"".join(words) + bytes(8), np.uint8), np.cumsum(sizes) - sizes, sizes) >> self.SHIFT
 
-def _tokens(text: bytes, hashes: ShortHashes, order: int) -> np.ndarray:
-    """Word hashes of a text with its end, after ``order - 1`` starts."""
-    return hashes.of([BEGIN] * (order - 1) + text.lower().split() + [END])
+    def grams(self, column: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The last ``order`` words up to each token, and the number of tokens in each text; some texts at a time.
+
+        A text's tokens are its words and its end. Before them, it has ``order - 1`` starts.
+        """
+        begin, end = self.of([BEGIN, END])
+        for words, counts in words_of(column):
+            lasts = np.cumsum(counts + order) - 1
+            tokens = np.full(lasts[-1] + 1, begin)
+            tokens[lasts] = end
+            at = np.arange(len(words) + len(counts)) + np.repeat(np.arange(1, len(counts) + 1) * (order - 1), counts + 1)
+            inner = np.ones(len(at), bool)
+            inner[np.cumsum(counts + 1) - 1] = False
+            tokens[at[inner]] = words >> self.SHIFT
+            yield np.stack([tokens[at - k] for k in range(order - 1, -1, -1)], 1), counts + 1
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
@@ -79,39 +92,53 @@ def _summed(grams: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[order[starts]], *(np.add.reduceat(c[order], starts) if len(starts) else c for c in counts)
 
 
+def _planes(columns: np.ndarray) -> bytes:
+    """Compressed rows of unsigned numbers, bytes of equal weight side by side: most of the high ones are zero."""
+    return zstandard.compress(columns.view(np.uint8).reshape(*columns.shape, -1).transpose(0, 2, 1).tobytes(), 3)
+
+
 def _packed(grams: np.ndarray, *counts: np.ndarray) -> dict[str, bytes]:
     """N-grams and their counts, with each distinct word once.
 
     Words used repeatedly have numbers from 1, short for frequent ones. The
-    others, most of a large vocabulary, have number 0 and follow in order of use.
+    others, most of a large vocabulary, have number 0 and follow in order of
+    use, column by column. Words are stored as differences, which are small
+    where they ascend: among those used equally often, and where n-grams are in their order.
     """
-    words, codes, uses = np.unique(grams, return_inverse=True, return_counts=True)
-    repeated = np.argsort(-uses)[: np.count_nonzero(uses > 1)]
-    numbers = np.zeros(len(words), np.uint64)
+    words, codes, uses = np.unique(grams.T, return_inverse=True, return_counts=True)
+    repeated = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses > 1)]
+    numbers = np.zeros(len(words), np.int64)
     numbers[repeated] = np.arange(1, len(repeated) + 1)
-    codes = codes.reshape(grams.shape)
-    order = np.lexsort(numbers[codes].T[1::-1])
-    codes = codes[order]
+    codes = codes.reshape(grams.shape[::-1])
+    # First those with a word used once, by column and word, then the others by their first two numbers.
+    key = numbers[codes[0]] * len(words) + (numbers[codes[1]] if len(codes) > 1 else 0) + len(codes) * len(words)
+    for k in reversed(range(len(codes))):
+        key = np.where(numbers[codes[k]] == 0, k * len(words) + codes[k], key)
+    order = np.argsort(key)
+    codes = codes[:, order]
     numbered = numbers[codes]
-    listed = np.concatenate([words[repeated], words[codes[numbered == 0]]]).astype("<u8")
-    columns = np.stack([*numbered.T, *(c[order].astype(np.uint64) for c in counts)])
-    # Bytes of equal weight side by side: most of them are zero.
-    planes = np.ascontiguousarray(columns, "<u8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    listed = np.concatenate([words[repeated], words[codes[numbered == 0]]])
+    steps = np.diff(listed, prepend=np.uint64(0)).astype("<u8")
+    kind = "<u4" if max(int(c.max()) for c in counts) < 2**32 else "<u8"
+    columns = np.stack([*numbered, *(c[order] for c in counts)]).astype(kind)
     return {
-        "words": listed.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes(),
-        "grams": zstandard.compress(planes.tobytes(), 3),
+        "words": zstandard.compress(steps.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].T.tobytes(), 1),
+        "grams": kind[2].encode() + _planes(columns),
     }
 
 
 def _unpacked(level: int, words: bytes, grams: bytes) -> tuple[np.ndarray, ...]:
-    planes = np.frombuffer(zstandard.decompress(grams), np.uint8).reshape(level + 2, 8, -1)
-    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u8")[:, :, 0].astype(np.int64)
-    short = np.frombuffer(words, np.uint8).reshape(-1, WORD_BYTES)
-    listed = np.pad(short, ((0, 0), (0, 8 - WORD_BYTES))).view("<u8")[:, 0]
-    places = columns[:level].T - 1
+    width = int(grams[:1])
+    planes = np.frombuffer(zstandard.decompress(grams[1:]), np.uint8).reshape(level + 2, width, -1)
+    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(f"<u{width}")[:, :, 0].astype(np.int64)
+    short = np.frombuffer(zstandard.decompress(words), np.uint8).reshape(WORD_BYTES, -1)
+    steps = np.zeros((short.shape[1], 8), np.uint8)
+    steps[:, :WORD_BYTES] = short.T
+    listed = np.cumsum(steps.view("<u8")[:, 0], dtype=np.uint64) & np.uint64(256**WORD_BYTES - 1)
+    places = columns[:level] - 1
     once = places < 0
     places[once] = np.arange(len(listed) - np.count_nonzero(once), len(listed))
-    return listed[places], columns[level], columns[level + 1]
+    return listed[places.T], columns[level], columns[level + 1]
 
 
 def _dealt(level: int, grams: np.ndarray, counts: np.ndarray, raw: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
@@ -140,13 +167,12 @@ def _counted(order: int, parts: int):
             yield from _dealt(order, grams, counts, counts, parts)
 
         for batch in batches:
-            for text in texts(batch.column(0)):
-                tokens = _tokens(text, hashes, order)
-                waiting.append(np.lib.stride_tricks.sliding_window_view(tokens, order))
-                held += len(tokens)
-                if held >= COUNTED:
+            for grams, _ in hashes.grams(batch.column(0), order):
+                if waiting and held + len(grams) > COUNTED:
                     yield from flush()
                     waiting, held = [], 0
+                waiting.append(grams)
+                held += len(grams)
         if waiting:
             yield from flush()
 
@@ -160,7 +186,8 @@ def _evidence(keys: np.ndarray) -> np.ndarray:
 
 def _tables(grams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The arrays of distinct n-grams: lone ones by context, the other contexts, and their n-grams."""
-    keys, context = _keys(grams), _keys(grams[:, :-1])
+    context = _keys(grams[:, :-1])
+    keys = mix(context, grams[:, -1])
     order = np.argsort(context)
     keys, context, counts = keys[order], context[order], counts[order]
     starts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
@@ -292,7 +319,8 @@ class Scorer:
         """
         chance, raw = self.words(tokens)
         for level, words in enumerate(grams, 2):
-            context, keys = _keys(words[:, :-1]), _keys(words)
+            context = _keys(words[:, :-1])
+            keys = mix(context, words[:, -1])
             order = np.argsort(context)
             seen = np.zeros(len(keys), np.int64)
             sums = np.zeros((len(keys), 4), np.int64)
@@ -314,7 +342,8 @@ class Scorer:
             discounts = self.levels[level - 1].discounts
             known = sums[:, 0] > 0
             total = np.maximum(sums[:, 0], 1)
-            spare = sums[:, 1:] @ discounts[1:] / total
+            # Not as a product of matrices, for which each worker would start threads.
+            spare = sum(sums[:, k] * discounts[k] for k in (1, 2, 3)) / total
             chance = np.where(known, (seen - discounts[np.minimum(seen, 3)]) / total + spare * chance, chance)
         return chance, raw
 
@@ -335,14 +364,9 @@ def scored(docs: DataFrame, levels: list[Level], id_col: str = "doc_id", text_co
         with ExitStack() as files:
             scorer = Scorer(levels, files)
 
-            def block(ids: pa.Array, waiting: list[np.ndarray]) -> pa.RecordBatch:
-                tokens = np.concatenate([t[order - 1 :] for t in waiting])
-                grams = [
-                    np.concatenate([np.lib.stride_tricks.sliding_window_view(t[order - n :], n) for t in waiting])
-                    for n in range(2, order + 1)
-                ]
-                chance, raw = scorer(tokens, grams)
-                sizes = np.array([len(t) - order + 1 for t in waiting])
+            def block(ids: pa.Array, waiting: list[np.ndarray], sizes: np.ndarray) -> pa.RecordBatch:
+                words = np.concatenate(waiting)
+                chance, raw = scorer(words[:, -1], [words[:, order - n :] for n in range(2, order + 1)])
                 starts = np.cumsum(sizes) - sizes
                 base = np.log10((raw + 1) / (levels[0].raw_total + levels[0].distinct + 1))
                 sums = [np.add.reduceat(x, starts) for x in ((raw > 0).astype(np.int64), base, np.log10(chance))]
@@ -350,13 +374,13 @@ def scored(docs: DataFrame, levels: list[Level], id_col: str = "doc_id", text_co
                 return pa.RecordBatch.from_arrays([ids, *columns], ["id", *(name for name, _ in fields)])
 
             for batch in batches:
-                start, held, waiting = 0, 0, []
-                for i, text in enumerate(texts(batch.column(1)), 1):
-                    waiting.append(_tokens(text, hashes, order))
-                    held += len(waiting[-1])
-                    if held >= SCORED or i == batch.num_rows:
-                        yield block(batch.column(0).slice(start, i - start), waiting)
-                        start, held, waiting = i, 0, []
+                start, waiting, sizes = 0, [], np.empty(0, np.int64)
+                for grams, own in hashes.grams(batch.column(1), order):
+                    waiting.append(grams)
+                    sizes = np.append(sizes, own)
+                    if sizes.sum() >= SCORED or start + len(sizes) == batch.num_rows:
+                        yield block(batch.column(0).slice(start, len(sizes)), waiting, sizes)
+                        start, waiting, sizes = start + len(sizes), [], np.empty(0, np.int64)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

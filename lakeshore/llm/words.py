@@ -16,6 +16,12 @@ import xxhash
 # Distinct words whose hashes a worker remembers; then it starts afresh.
 REMEMBERED = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# Bytes of text whose words are found at once, unless one text has more; and of words that are hashed one by one.
+BLOCK_BYTES, LONG = 2_000_000, 64
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# By number of bytes, what keeps the first ones of eight.
+_FIRST = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 class WordHashes(dict):
@@ -44,6 +50,50 @@ def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def hashed(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of many words at once; ``data`` has their bytes, and eight more at its end.
+
+    They are other hashes than those of :class:`WordHashes`.
+    """
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    found, rest, at = sizes.astype(np.uint64), slice(None), 0
+    while at < LONG:
+        left = np.minimum(sizes[rest] - at, 8)
+        found[rest] = mix(found[rest], eights[starts[rest] + at] & _FIRST[left])
+        at += 8
+        rest = np.flatnonzero(sizes > at)
+        if not len(rest):
+            return found
+    for i in rest:
+        found[i] = xxhash.xxh3_64_intdigest(data[starts[i] : starts[i] + sizes[i]])
+    return found
+
+
+def words_of(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all words by :func:`hashed`, and the number of words in each text; some texts at a time."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    if not len(column):
+        return
+    _, offsets, buffer = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
+        cuts = offsets[first : last + 1]
+        data = np.zeros(cuts[-1] - cuts[0] + 8, np.uint8)
+        if len(data) > 8:
+            np.take(_LOWER, np.frombuffer(buffer, np.uint8)[cuts[0] : cuts[-1]], out=data[:-8])
+        cuts = cuts - cuts[0]
+        inside = ~_SPACE[data[:-8]]
+        # A word starts after white space or with its text, and ends before either.
+        before, after = np.r_[False, inside], np.r_[inside, False]
+        before[cuts], after[cuts] = False, False
+        starts = np.flatnonzero(inside & ~before[:-1])
+        ends = np.flatnonzero(inside & ~after[1:]) + 1
+        yield hashed(data, starts, ends - starts), np.diff(np.searchsorted(starts, cuts))
+        first = last
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """The sorted distinct hashes of all runs of ``size`` words.
 

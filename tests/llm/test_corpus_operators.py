@@ -17,6 +17,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -36,6 +37,7 @@ from lakeshore.llm import (
     storage,
     token_files,
     warc,
+    words,
 )
 
 SCHEMA = "doc_id long, text string, id string, n long"
@@ -333,6 +335,30 @@ def test_hash_tables_find_all_of_their_hashes_and_no_others():
         assert not table.find(rnd.integers(0, 2**64, 1000, np.uint64)).any()
 
 
+def test_words_of_many_texts_are_those_of_each(monkeypatch):
+    rnd = random.Random(12)
+    # Made-up texts of short and long words, with all kinds of white space, other control characters and accents.
+    some = ["".join(rnd.choices("aB é\t\n\v\f\r\x1c\u00a0\0", k=rnd.randint(0, 30))) for _ in range(300)]
+    some += [None, "", "x" * 63, "x" * 64, "x" * 65, f"{'Y' * 500} {'y' * 500}", "same", "same", "12345678", "12345678\0"]
+    column = pa.array(["cut off", *some])[1:]
+    for block in (1, 40, 10**6):
+        monkeypatch.setattr(words, "BLOCK_BYTES", block)
+        found = [(h.tolist(), n.tolist()) for h, n in words.words_of(column)]
+        counts, hashes = [n for _, own in found for n in own], [h for own, _ in found for h in own]
+        split = [(text or "").encode().lower().split() for text in some]
+        assert counts == [len(own) for own in split]
+        known = dict(zip(itertools.chain(*split), hashes, strict=True))
+        assert [known[word] for own in split for word in own] == hashes
+        assert len(set(known.values())) == len(known)
+
+
+def test_ngrams_travel_in_few_bytes():
+    grams = np.random.default_rng(3).integers(0, 2**48, (30_000, 3)).astype(np.uint64)
+    ones = np.ones(len(grams), np.int64)
+    # Each word occurs once: of its six bytes, the leading ones are spared where words ascend.
+    assert sum(map(len, language_model._packed(grams, ones, ones).values())) < 17 * len(grams)
+
+
 def test_packed_ngrams_come_back_whole():
     rnd = np.random.default_rng(6)
     for level, size, vocabulary in ((1, 40, 60), (2, 1, 9), (3, 3000, 5), (3, 3000, 10**12)):
