same_stores: look up names on one side and addresses on the other

Symptom: the search for stores spelled alike shuffled far more than the stores themselves, as each spelling was sent out under about 360 keys. The comparison then ran twice.
Evidence: for 15,000 stores, each with a misspelled copy, 205 MB written to the shuffle and 390 MB read, 10.6 million rows into the join, 5,327 task seconds a GB. One side looked up both name and address, whose keys multiply. The grouping of links evaluated them once for each direction.
Fix: one side looks up addresses and is filed by name, the other one does the reverse, so each has up to 57 keys a spelling and matching ones still share one. Links are turned around in the same pass that finds them.
Effect: at 1 GB of input CPU 1420 -> 664 s, shuffle 5.01 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 80 -> 14 s, peak JVM execution memory of a task 270 -> 202 MB; at 6 GB of input CPU 5881 -> 2058 s, shuffle 29.29 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 281 -> 63 s, peak JVM execution memory of a task 640 -> 202 MB; with hot keys, at 1 GB of input CPU 1257 -> 657 s, shuffle 5.01 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 69 -> 15 s, peak JVM execution memory of a task 270 -> 202 MB.

@@ -9,7 +9,9 @@ from lakeshore.session import checkpoint_root
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    """Each link and its reverse; the links, often costly to find, are worked out once."""
+    a, b = F.col("a"), F.col("b")
+    return links.select(F.inline(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))))
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

@@ -21,16 +21,29 @@ def _keys(name: Column, address: Column) -> Column:
     return F.explode(F.array_distinct(both)).alias("key")
 
 
+def keyed_spellings(spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``spellings`` (node, name, address, city) twice, by keys of which matching ones share one.
+
+    A text is looked up under many more keys than it is filed under, and the
+    keys of names and addresses multiply. So one side looks up addresses and
+    the other one names, which takes far fewer keys than one side looking up both.
+    """
+    columns = ("node", "name", "address", "city")
+    name, address = F.col("name"), F.col("address")
+    return (
+        spellings.select(*columns, _keys(filing_keys(name), lookup_keys(address))),
+        spellings.select(*columns, _keys(lookup_keys(name), filing_keys(address))),
+    )
+
+
 def similar_spellings(spellings: DataFrame) -> DataFrame:
     """Pairs (a, b) of matching ``spellings`` (node, name, address, city), the smaller node first.
 
-    A spelling has hundreds of keys, which size estimates miss, so neither
-    side may be broadcast.
+    A spelling has dozens of keys on each side, which size estimates miss, so
+    neither side may be broadcast.
     """
-    columns = ("node", "name", "address", "city")
-    filed = spellings.select(*columns, _keys(filing_keys(F.col("name")), filing_keys(F.col("address"))))
-    sought = spellings.select(*columns, _keys(lookup_keys(F.col("name")), lookup_keys(F.col("address"))))
-    a, b = filed.alias("a"), sought.alias("b")
+    by_address, by_name = keyed_spellings(spellings)
+    a, b = by_address.alias("a"), by_name.alias("b")
     similar = (
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.node") < F.col("b.node"))

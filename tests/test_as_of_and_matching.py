@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.as_of import version_as_of
 from lakeshore.operators.components import linked_groups
 from lakeshore.operators.fuzzy import filing_keys, is_similar, lookup_keys
-from lakeshore.plans.same_stores import match_stores
+from lakeshore.plans.same_stores import keyed_spellings, match_stores
 
 
 def test_version_as_of_matches_a_search(spark):
@@ -61,6 +61,25 @@ def test_linked_groups(spark):
     assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_links_are_worked_out_once(spark):
+    """Also with links that repeat, lead back to their start or lack an end."""
+    links, seen = [(1, 2), (2, 1), (1, 2), (3, 3), (None, 1), (4, None), (2, 5)], spark.sparkContext.accumulator(0)
+
+    def noted(link):
+        seen.add(1)
+        return link
+
+    found = linked_groups(spark.createDataFrame(spark.sparkContext.parallelize(links).map(noted), "a long, b long"))
+    assert {r.member: r["head"] for r in found.collect()} == {1: 1, 2: 1, 5: 1}
+    assert seen.value == len(links)
+
+
+def test_no_side_of_the_store_match_has_hundreds_of_keys(spark):
+    row = ("a", "the corner grill and bar", "1250 north main street", None)
+    sides = keyed_spellings(spark.createDataFrame([row], "node string, name string, address string, city string"))
+    assert all(0 < side.count() <= 3 * 19 for side in sides)
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
